@@ -375,12 +375,13 @@ COMPONENT_INPUTS = {
     "financial_awareness": AWARENESS_INPUTS,
 }
 MODEL_INPUTS = PAYMENT_INPUTS + STABILITY_INPUTS + ASSET_INPUTS + DIGITAL_INPUTS + AWARENESS_INPUTS
+# Inputs taken from the profile itself: input name -> profile column.
 PROFILE_INPUTS = {
-    "aadhaar_linked_flag": F.col("aadhaar_linked").cast("int"),
-    "pan_verified_flag": F.col("pan_linked").cast("int"),
-    "bank_account_vintage_months": F.col("bank_account_vintage_months"),
-    "address_stability_years": F.col("address_stability_years"),
-    "account_age_months": F.col("bank_account_vintage_months"),
+    "aadhaar_linked_flag": "aadhaar_linked",
+    "pan_verified_flag": "pan_linked",
+    "bank_account_vintage_months": "bank_account_vintage_months",
+    "address_stability_years": "address_stability_years",
+    "account_age_months": "bank_account_vintage_months",
 }
 FLAGS = {
     "has_upi_data": "bill_payment_timeliness_score",
@@ -432,11 +433,10 @@ def feature_store(
     inputs = []
     for name in MODEL_INPUTS:
         if name in PROFILE_INPUTS:
-            src = PROFILE_INPUTS[name]
-            src = {"bank_account_vintage_months": F.col("_vintage"),
-                   "account_age_months": F.col("_vintage"),
-                   "address_stability_years": F.col("_address")}.get(name, src)
-            inputs.append(src.cast("double").alias(name))
+            src = {"bank_account_vintage_months": "_vintage", "address_stability_years": "_address"}.get(
+                PROFILE_INPUTS[name], PROFILE_INPUTS[name]
+            )
+            inputs.append(F.col(src).cast("int").cast("double").alias(name))
         else:
             inputs.append(F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name))
     cols = [

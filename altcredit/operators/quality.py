@@ -12,29 +12,31 @@ from pyspark.sql import functions as F
 from altcredit import config
 from altcredit.sources.schemas import RAW_SCHEMAS
 
-# Warn-only expectations: dataset -> [(rule name, predicate)].  Values are
-# compared as stored; a NULL operand fails.
-EXPECTATIONS: dict[str, list[tuple[str, Column]]] = {
+_SEGMENT_LIST = ", ".join(f"'{s}'" for s in config.SEGMENTS)
+
+# Warn-only expectations: dataset -> [(rule name, SQL predicate)].  Values
+# are compared as stored; a NULL operand fails.
+EXPECTATIONS: dict[str, list[tuple[str, str]]] = {
     "user_profiles": [
-        ("valid_user_id", F.col("user_id").isNotNull()),
-        ("valid_segment", F.col("segment").isin(*config.SEGMENTS)),
-        ("valid_age", F.col("age").between(18, 70)),
-        ("valid_income", F.col("monthly_income_actual") > 0),
+        ("valid_user_id", "user_id IS NOT NULL"),
+        ("valid_segment", f"segment IN ({_SEGMENT_LIST})"),
+        ("valid_age", "age BETWEEN 18 AND 70"),
+        ("valid_income", "monthly_income_actual > 0"),
     ],
     "upi_transactions": [
-        ("valid_txn_id", F.col("txn_id").isNotNull()),
-        ("valid_amount", F.col("amount") > 0),
-        ("valid_type", F.col("txn_type").isin("credit", "debit")),
+        ("valid_txn_id", "txn_id IS NOT NULL"),
+        ("valid_amount", "amount > 0"),
+        ("valid_type", "txn_type IN ('credit', 'debit')"),
     ],
     "bill_payments": [
-        ("valid_bill_id", F.col("bill_id").isNotNull()),
-        ("valid_amount", F.col("bill_amount") > 0),
+        ("valid_bill_id", "bill_id IS NOT NULL"),
+        ("valid_amount", "bill_amount > 0"),
     ],
-    "land_records": [("valid_record_id", F.col("record_id").isNotNull())],
-    "device_logs": [("valid_log_id", F.col("log_id").isNotNull())],
+    "land_records": [("valid_record_id", "record_id IS NOT NULL")],
+    "device_logs": [("valid_log_id", "log_id IS NOT NULL")],
     "literacy_engagement": [
-        ("valid_engagement_id", F.col("engagement_id").isNotNull()),
-        ("valid_quiz_score", F.col("quiz_score").between(0, 100)),
+        ("valid_engagement_id", "engagement_id IS NOT NULL"),
+        ("valid_quiz_score", "quiz_score BETWEEN 0 AND 100"),
     ],
 }
 
@@ -47,23 +49,23 @@ UNIQUE_KEYS = {
     "device_logs": "log_id",
     "literacy_engagement": "engagement_id",
 }
-DOMAIN_CHECKS: dict[str, list[tuple[str, Column]]] = {
+DOMAIN_CHECKS: dict[str, list[tuple[str, str]]] = {
     "user_profiles": [
-        ("valid_segment", F.col("segment").isin(*config.SEGMENTS)),
-        ("valid_income", F.col("monthly_income_actual") > 0),
-        ("valid_age", F.col("age").between(18, 70)),
+        ("valid_segment", f"segment IN ({_SEGMENT_LIST})"),
+        ("valid_income", "monthly_income_actual > 0"),
+        ("valid_age", "age BETWEEN 18 AND 70"),
     ],
     "upi_transactions": [
-        ("valid_amount", F.col("amount") > 0),
-        ("valid_type", F.col("txn_type").isin("credit", "debit")),
+        ("valid_amount", "amount > 0"),
+        ("valid_type", "txn_type IN ('credit', 'debit')"),
     ],
-    "bill_payments": [("valid_amount", F.col("bill_amount") > 0)],
-    "literacy_engagement": [("valid_quiz_score", F.col("quiz_score").between(0, 100))],
+    "bill_payments": [("valid_amount", "bill_amount > 0")],
+    "literacy_engagement": [("valid_quiz_score", "quiz_score BETWEEN 0 AND 100")],
 }
 
 
-def _fails(pred: Column) -> Column:
-    return F.count_if(~F.coalesce(pred, F.lit(False)))
+def _fails(pred: str) -> Column:
+    return F.count_if(~F.coalesce(F.expr(pred), F.lit(False)))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
