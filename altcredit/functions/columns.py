@@ -87,17 +87,18 @@ def parse_local_time(col: str | Column) -> dict[str, Column]:
     iso = s.rlike(_ISO)
     dmy = s.rlike(_DMY)
 
-    def part(i_iso: int, i_dmy: int | None) -> Column:
-        a = F.regexp_extract(s, _ISO, i_iso)
-        b = F.regexp_extract(s, _DMY, i_dmy) if i_dmy else F.lit("0")
-        return F.when(iso, a).when(dmy, b)
-
-    year = part(1, 3).cast("int")
-    month = part(2, 2).cast("int")
-    day = part(3, 1).cast("int")
-    hour = part(4, 4).cast("int")
-    minute = part(5, 5).cast("int")
-    sec = part(6, None).cast("decimal(16,6)")
+    # Both patterns are anchored with fixed-width fields, so once a text
+    # matches, every field sits at a known position (1-based).
+    def field(iso_pos: int, iso_len: int, dmy_pos: int, dmy_len: int) -> Column:
+        return F.when(iso, F.substring(s, iso_pos, iso_len)).when(dmy, F.substring(s, dmy_pos, dmy_len))
+
+    year = field(1, 4, 7, 4).cast("int")
+    month = field(6, 2, 4, 2).cast("int")
+    day = field(9, 2, 1, 2).cast("int")
+    hour = field(12, 2, 12, 2).cast("int")
+    minute = field(15, 2, 15, 2).cast("int")
+    iso_sec = F.substring(s, F.lit(18), F.length(s) - F.lit(17) - s.endswith("Z").cast("int"))
+    sec = F.when(iso, iso_sec).when(dmy, F.lit("0")).cast("decimal(16,6)")
     ts = F.try_make_timestamp(year, month, day, hour, minute, sec, F.lit("UTC"))
     ok = ts.isNotNull()
     date = F.when(ok, F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date"))

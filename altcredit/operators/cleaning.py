@@ -54,22 +54,25 @@ class CleanRule:
         """One row per id: ``row`` (the kept row), ``n`` (usable copies), ``same``.
 
         ``same`` is false when the copies of an id are not all equal; only
-        profiles treat that as a conflict.
+        profiles treat that as a conflict.  The kept row is the earliest by
+        ``earliest_by`` when set, else the smallest row.  Ids are near-unique,
+        so a map-side combine would not shrink anything: the rows are
+        shuffled once by id and sorted within the id (a window), which also
+        avoids an aggregate over whole-row structs.
         """
         df = self.usable(raw)
         row = F.struct(*[F.col(c) for c in df.columns])
-        if self.earliest_by:
-            pick = F.min_by(row, F.col(self.earliest_by))
-            aggs = [pick.alias("row"), F.count(F.lit(1)).alias("n"), F.lit(True).alias("same")]
-        elif self.whole_row_conflicts:
-            lo, hi = F.min(row), F.max(row)
-            aggs = [lo.alias("row"), F.count(F.lit(1)).alias("n"), hi.alias("_hi")]
-        else:
-            aggs = [F.min(row).alias("row"), F.count(F.lit(1)).alias("n"), F.lit(True).alias("same")]
-        out = df.groupBy(self.id_col).agg(*aggs)
-        if self.whole_row_conflicts:
-            out = out.withColumn("same", F.col("row").eqNullSafe(F.col("_hi"))).drop("_hi")
-        return out
+        order = [F.col(self.earliest_by), row] if self.earliest_by else [row]
+        by_id = Window.partitionBy(self.id_col).orderBy(*order)
+        whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = df.select(
+            F.col(self.id_col),
+            row.alias("row"),
+            F.row_number().over(by_id).alias("_rn"),
+            F.count(F.lit(1)).over(whole).alias("n"),
+            (F.last(row).over(whole).eqNullSafe(row) if self.whole_row_conflicts else F.lit(True)).alias("same"),
+        )
+        return ranked.filter(F.col("_rn") == 1).drop("_rn")
 
     def kept(self, settled: DataFrame) -> DataFrame:
         return settled.filter("same").select("row.*")

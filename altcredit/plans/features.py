@@ -63,6 +63,3 @@ def feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feature table computed straight from the raw tables (no writes)."""
     return features_from_clean(_clean_all(spark, source_dir))
 
-
-def completeness_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.completeness_distribution(feature_table(spark, source_dir))

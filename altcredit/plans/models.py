@@ -10,11 +10,6 @@ replaces exactly its own partition.
 
 from __future__ import annotations
 
-import os
-import uuid
-from dataclasses import dataclass, field
-from datetime import datetime, timezone
-
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,40 +18,18 @@ from altcredit import config
 from altcredit.functions.columns import confidence_level, score_band
 from altcredit.operators import attribution, changes, models, scoring
 from altcredit.operators.scoring import POINT_COLUMNS
-from altcredit.plans.batch import feature_path, write_feature_table
+from altcredit.plans import store
+from altcredit.plans.batch import feature_path
 from altcredit.plans.inputs import clean
 from altcredit.sources.tables import read_table, workspace, write_table
 
 
-@dataclass
-class _Session:
-    run_id: str
-    run_time: datetime
-    features: str | None = None
-    components: dict | None = None
-    component_metrics: DataFrame | None = None
-    segment_index: object | None = None
-    meta: dict = field(default_factory=dict)
-    meta_metrics: DataFrame | None = None
-
-
-_SESSIONS: dict[tuple[str, str], _Session] = {}
-
-
-def _state(spark: SparkSession, source_dir: str) -> _Session:
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
-    if key not in _SESSIONS:
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        _SESSIONS[key] = _Session(f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}", now)
-    return _SESSIONS[key]
+def _state(spark: SparkSession, source_dir: str):
+    return store.state(spark, source_dir)
 
 
 def model_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The feature table of ``source_dir``: built and written once per session, then read."""
-    st = _state(spark, source_dir)
-    if st.features is None:
-        st.features = write_feature_table(spark, source_dir)
-    return read_table(spark, st.features)
+    return store.stored_features(spark, source_dir)
 
 
 def _model_path(spark: SparkSession, source_dir: str, name: str) -> str:

@@ -1,20 +1,26 @@
 """Scoring and portfolio report jobs over a folder of raw tables.
 
 The reports read the segment-weighted scores table, built here from the
-feature table with the single-feature stand-in component points.
+stored feature table (written once per session, see
+:mod:`altcredit.plans.store`) with the single-feature stand-in component
+points.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from altcredit.operators import reports, scoring
-from altcredit.plans.features import feature_table
+from altcredit.operators import features, reports, scoring
+from altcredit.plans.store import stored_features
 from altcredit.plans.inputs import clean
 
 
 def weighted_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scoring.weighted_scores(feature_table(spark, source_dir))
+    return scoring.weighted_scores(stored_features(spark, source_dir))
+
+
+def completeness_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.completeness_distribution(stored_features(spark, source_dir))
 
 
 def band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
