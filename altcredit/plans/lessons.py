@@ -129,3 +129,89 @@ def module_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     return lessons.module_progress(graded, modules)
 
 
+
+
+# Reference SQL (DuckDB dialect, raw tables as views by name) for the jobs
+# above whose result SQL states exactly.
+
+# One row per lesson passage.
+LESSON_PASSAGES_SQL = """
+SELECT printf('%s_chunk_%02d', module_id, i - 1) AS chunk_id, module_id AS doc_id, title, topic,
+       CAST(difficulty AS INTEGER) AS difficulty, chunks[i] AS text, CAST(i - 1 AS INTEGER) AS chunk_index
+FROM (SELECT *, generate_subscripts(chunks, 1) AS i FROM lesson_modules)
+"""
+
+# One row per quiz question.
+QUIZ_BANK_SQL = """
+SELECT printf('%s_quiz_%02d', module_id, i - 1) AS quiz_id, module_id, quiz[i].question AS question,
+       CAST(to_json(quiz[i].options) AS VARCHAR) AS options, CAST(quiz[i].answer AS INTEGER) AS correct_answer_index
+FROM (SELECT *, generate_subscripts(quiz, 1) AS i FROM lesson_modules)
+"""
+
+# Graded quiz attempts.
+GRADED_ATTEMPTS_SQL = """
+WITH bank AS (
+  SELECT printf('%s_quiz_%02d', module_id, i - 1) AS quiz_id, module_id, quiz[i].answer AS correct_answer_index
+  FROM (SELECT *, generate_subscripts(quiz, 1) AS i FROM lesson_modules)
+), questions AS (
+  SELECT module_id, count(*) AS questions FROM bank GROUP BY module_id
+), answers AS (
+  SELECT DISTINCT user_id, quiz_id, attempt, answer_index, answered_at FROM quiz_answers
+), graded AS (
+  SELECT a.user_id, b.module_id, a.attempt,
+         count(*) FILTER (WHERE a.answer_index = b.correct_answer_index) AS correct,
+         max(a.answered_at) AS answered_at
+  FROM answers a JOIN bank b USING (quiz_id)
+  GROUP BY a.user_id, b.module_id, a.attempt
+)
+SELECT g.user_id, g.module_id, CAST(g.attempt AS INTEGER) AS attempt, CAST(q.questions AS INTEGER) AS questions,
+       CAST(g.correct AS INTEGER) AS correct,
+       CAST(floor(100 * g.correct / q.questions) AS INTEGER) AS quiz_score,
+       floor(100 * g.correct / q.questions) >= 60 AS passed,
+       m.topic AS topic_category, CAST(m.difficulty AS INTEGER) AS difficulty_level,
+       floor(100 * g.correct / q.questions) >= 60 AS completion_flag, g.answered_at
+FROM graded g JOIN questions q USING (module_id) JOIN lesson_modules m USING (module_id)
+"""
+
+# Learning progress per user with any graded attempt.
+MODULE_PROGRESS_SQL = """
+WITH graded AS (""" + GRADED_ATTEMPTS_SQL + """),
+users AS (SELECT DISTINCT user_id FROM graded),
+passed AS (SELECT DISTINCT user_id, module_id FROM graded WHERE passed),
+total AS (SELECT count(*) AS n FROM lesson_modules)
+SELECT u.user_id,
+       CAST((SELECT count(*) FROM passed p WHERE p.user_id = u.user_id) AS BIGINT) AS modules_passed,
+       CAST((SELECT n FROM total) AS BIGINT) AS total_modules,
+       (SELECT count(*) FROM passed p WHERE p.user_id = u.user_id) / (SELECT n FROM total) AS progress,
+       coalesce((SELECT list_sort(list(m.module_id)) FROM lesson_modules m
+                 WHERE m.module_id NOT IN (SELECT p.module_id FROM passed p WHERE p.user_id = u.user_id)),
+                CAST([] AS VARCHAR[])) AS open_modules
+FROM users u
+"""
+
+# Exact top three passages per message vector by cosine similarity.
+TOP_PASSAGES_SQL = """
+WITH q AS (
+  SELECT DISTINCT message_id, CAST(embedding AS DOUBLE[]) AS e FROM user_messages WHERE embedding IS NOT NULL
+), s AS (
+  SELECT q.message_id, v.chunk_id, list_cosine_similarity(q.e, CAST(v.embedding AS DOUBLE[])) AS similarity
+  FROM q CROSS JOIN lesson_vectors v
+)
+SELECT message_id, CAST(rank AS INTEGER) AS rank, chunk_id, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY similarity DESC, chunk_id) AS rank FROM s)
+WHERE rank <= 3
+"""
+
+# Extractive answer per distinct message.
+EXTRACTIVE_ANSWER_SQL = """
+WITH hits AS (""" + TOP_PASSAGES_SQL + """),
+passages AS (""" + LESSON_PASSAGES_SQL + """),
+per AS (
+  SELECT h.message_id, arg_min(p.text, h.rank) AS best, arg_max(p.text, h.rank) AS last
+  FROM hits h JOIN passages p USING (chunk_id) GROUP BY h.message_id
+)
+SELECT m.message_id,
+       coalesce(per.best, 'Sorry, no lesson matches this question yet.') AS answer,
+       CASE WHEN len(string_split(per.last, '.')) >= 2 THEN trim(string_split(per.last, '.')[-2]) END AS tip
+FROM (SELECT DISTINCT message_id FROM user_messages) m LEFT JOIN per USING (message_id)
+"""
