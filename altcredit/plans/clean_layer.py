@@ -68,3 +68,35 @@ def table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.rejected_rows(raw_many(spark, source_dir, CLEANED_TABLES))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views by name).
+
+# Clean borrower profiles: one row per unambiguous user.
+CLEAN_PROFILES_SQL = """
+WITH p AS (
+  SELECT DISTINCT
+    CASE WHEN trim(user_id) = '' THEN NULL ELSE trim(user_id) END AS user_id,
+    name, age, gender, state, district, language_pref, occupation, lower(trim(segment)) AS segment,
+    monthly_income_range, monthly_income_actual, education, aadhaar_linked, pan_linked,
+    bank_account_vintage_months, address_stability_years, shg_member, gig_platform, has_smartphone,
+    primary_device_os, savings_ratio, bill_payment_timeliness, income_cv, nighttime_txn_ratio,
+    default_flag, default_probability
+  FROM user_profiles
+), ok AS (
+  SELECT * FROM p WHERE user_id IS NOT NULL AND monthly_income_actual > 0
+), single AS (
+  SELECT user_id FROM ok GROUP BY user_id HAVING count(*) = 1
+)
+SELECT ok.*,
+  CASE WHEN monthly_income_actual < 10000 THEN 'low' WHEN monthly_income_actual < 25000 THEN 'medium'
+       WHEN monthly_income_actual < 50000 THEN 'high' ELSE 'very_high' END AS income_bucket,
+  (CAST(aadhaar_linked AS INTEGER) + CAST(pan_linked AS INTEGER)) / 2.0 AS kyc_completeness
+FROM ok JOIN single USING (user_id)
+"""
+
+# Borrower dimension: clean profiles without the self-declared behaviour columns.
+USER_DIMENSION_SQL = """
+SELECT * EXCLUDE (savings_ratio, bill_payment_timeliness, income_cv, nighttime_txn_ratio)
+FROM (""" + CLEAN_PROFILES_SQL + """)
+"""

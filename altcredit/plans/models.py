@@ -20,6 +20,7 @@ from altcredit.operators import attribution, changes, models, scoring
 from altcredit.operators.scoring import POINT_COLUMNS
 from altcredit.plans import store
 from altcredit.plans.batch import feature_path
+from altcredit.plans.clean_layer import CLEAN_PROFILES_SQL
 from altcredit.plans.inputs import clean
 from altcredit.sources.tables import read_table, workspace, write_table
 
@@ -274,3 +275,36 @@ __all__ = [
     "score_users", "explain_scores", "feature_importance", "top_factors", "segment_users", "cluster_profile",
     "feature_path",
 ]
+
+
+# Reference SQL (DuckDB dialect, raw tables as views by name) for the
+# stand-in prediction checks over clean profiles.
+_KNOWN_OUTCOMES = """
+SELECT 1 - default_probability AS score, CASE WHEN default_flag THEN 0 ELSE 1 END AS label, default_probability
+FROM (""" + CLEAN_PROFILES_SQL + """)
+WHERE default_flag IS NOT NULL AND default_probability IS NOT NULL
+"""
+
+# Accuracy of predicting no default when the prior default probability is below one half.
+PRIOR_ACCURACY_SQL = """
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE CAST(default_probability < 0.5 AS INTEGER) = label) AS correct,
+       count(*) FILTER (WHERE CAST(default_probability < 0.5 AS INTEGER) = label) / count(*) AS accuracy
+FROM (""" + _KNOWN_OUTCOMES + """)
+"""
+
+# Area under the ROC curve of 1 - prior default probability, by mid-ranks (ties count one half).
+PRIOR_AUC_SQL = """
+WITH r AS (""" + _KNOWN_OUTCOMES + """),
+ranked AS (
+  SELECT label, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2.0 AS mid FROM r
+),
+totals AS (
+  SELECT count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n,
+         sum(mid) FILTER (WHERE label = 1) AS rank_sum
+  FROM ranked
+)
+SELECT CASE WHEN p > 0 AND n > 0 THEN (rank_sum - p * (p + 1) / 2.0) / (p * n) END AS auc,
+       CAST(p AS BIGINT) AS positives, CAST(n AS BIGINT) AS negatives
+FROM totals
+"""
