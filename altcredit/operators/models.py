@@ -15,6 +15,8 @@ values that reach the driver are model parameters and scalar metrics.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -77,8 +79,19 @@ def component_pipeline(component: str) -> Pipeline:
     ])
 
 
+def fit_in_parallel(fits: dict) -> dict:
+    """Run independent fits (name -> zero-argument callable) as concurrent Spark jobs.
+
+    Each learner on its own runs many small jobs one after another; running
+    the independent ones side by side keeps the executors busy.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(fits))) as pool:
+        futures = {name: pool.submit(fit) for name, fit in fits.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def fit_component_models(train: DataFrame) -> dict[str, PipelineModel]:
-    return {c: component_pipeline(c).fit(train) for c in config.COMPONENTS}
+    return fit_in_parallel({c: (lambda c=c: component_pipeline(c).fit(train)) for c in config.COMPONENTS})
 
 
 def _drop_stage_columns(df: DataFrame, component: str) -> DataFrame:

@@ -120,8 +120,11 @@ def fit_meta(spark: SparkSession, source_dir: str) -> dict[str, GBTClassificatio
         labels = models.training_frame(model_features(spark, source_dir)).drop("default_flag")
         rows = _meta_rows(spark, source_dir).join(labels, "user_id").persist()
         train = models.training_partitions(rows.filter(~F.col("is_test"))).persist()
-        for variant in ("v1", "v2"):
-            gbt = models.meta_classifier(variant).fit(models.meta_assembler(variant).transform(train))
+        fitted = models.fit_in_parallel({
+            v: (lambda v=v: models.meta_classifier(v).fit(models.meta_assembler(v).transform(train)))
+            for v in ("v1", "v2")
+        })
+        for variant, gbt in fitted.items():
             gbt.write().overwrite().save(_model_path(spark, source_dir, f"meta_{variant}"))
             st.meta[variant] = gbt
         st.meta_metrics = models.meta_metrics(spark, rows.filter(F.col("is_test")), st.meta)
