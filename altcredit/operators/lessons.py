@@ -105,7 +105,7 @@ def graded_engagement_rows(graded: DataFrame) -> DataFrame:
 def module_ids(modules: DataFrame) -> list[str]:
     """Module ids of the library, sorted; the library size is checked first."""
     n = modules.count()
-    if n > config.BROADCAST_ROW_LIMIT:
+    if n > config.INLINE_ID_LIMIT:
         raise ValueError(f"lesson library of {n} modules is too large to inline")
     return sorted(r.module_id for r in modules.select("module_id").collect())
 

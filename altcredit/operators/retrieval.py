@@ -117,6 +117,7 @@ def retrieve(
     centroids: np.ndarray | None = None,
     nprobe: int | None = None,
     broadcast_limit: int = config.BROADCAST_ROW_LIMIT,
+    broadcast_bytes: int = config.BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
     """Top-k passages per query by cosine similarity; ties by ``chunk_id``.
 
@@ -124,12 +125,15 @@ def retrieve(
     embedding``.  With ``cells``/``centroids``/``nprobe`` only passages in
     the ``nprobe`` cells whose centroids are nearest the query (Euclidean,
     ties to the lower cell) are candidates; ``nprobe`` equal to the number
-    of cells is exact.  Fewer than ``k`` candidates give fewer rows.
+    of cells is exact.  Fewer than ``k`` candidates give fewer rows.  The
+    corpus is shipped to the tasks only when both its row count and its
+    size in bytes are under the limits; otherwise the co-grouped path runs.
     """
     probed = cells is not None and centroids is not None and nprobe is not None
     src = corpus.join(cells, "chunk_id") if probed else corpus
-    size = src.count()
-    if size > broadcast_limit:
+    stats = src.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("embedding")).alias("dim")).first()
+    size, dim = int(stats["n"]), int(stats["dim"] or 0)
+    if size > broadcast_limit or size * dim * 8 > broadcast_bytes:
         return _retrieve_by_cell(queries, src, k, centroids if probed else None, nprobe if probed else None)
     sc = queries.sparkSession.sparkContext
     ids, vecs, cell_of = _collect_corpus(src, probed)

@@ -17,17 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 from altcredit.sources.schemas import RAW_SCHEMAS
 
 
-def raw_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
+RAW_FORMATS = ("parquet", "csv")
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Scan one raw table with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(source_dir, name))
+def raw_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_raw_tables(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
-    return {n: read_raw(spark, source_dir, n) for n in (names or RAW_SCHEMAS)}
+def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Scan one raw table with its declared schema (no inference).
+
+    ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``,
+    a file or folder of files with a header line; only the flat tables can
+    be CSV).
+    """
+    if fmt not in RAW_FORMATS:
+        raise ValueError(f"unknown raw format {fmt!r}")
+    reader = spark.read.schema(RAW_SCHEMAS[name])
+    if fmt == "csv":
+        return reader.option("header", True).option("mode", "PERMISSIVE").csv(raw_path(source_dir, name, fmt))
+    return reader.parquet(raw_path(source_dir, name, fmt))
+
+
+def read_raw_tables(spark: SparkSession, source_dir: str, names=None, fmt: str = "parquet") -> dict[str, DataFrame]:
+    return {n: read_raw(spark, source_dir, n, fmt) for n in (names or RAW_SCHEMAS)}
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

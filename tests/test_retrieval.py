@@ -74,3 +74,14 @@ def test_probing_all_cells_is_exact(spark):
         i = int(r.query_id[1:])
         nearest = sorted(range(4), key=lambda j: (d[i, j], j))[:2]
         assert cell_of[r.chunk_id] in nearest
+
+
+def test_byte_limit_switches_to_split_path(spark):
+    rng = np.random.default_rng(9)
+    c = rng.normal(size=(20, 4))
+    ids = [f"c{i:02d}" for i in range(20)]
+    q = rng.normal(size=(5, 4))
+    queries, corpus = _frames(spark, q, c, ids)
+    small = _as_dict(retrieval.retrieve(queries, corpus, 2))
+    split = _as_dict(retrieval.retrieve(queries, corpus, 2, broadcast_bytes=10))
+    assert [[x[0] for x in small[k]] for k in sorted(small)] == [[x[0] for x in split[k]] for k in sorted(split)]
