@@ -4,9 +4,11 @@ Per micro-batch:
 
 1. the batch's rows are cleaned like the batch cleaning job; repeats of an
    engagement id across batches are dropped by the stream's state store;
-2. the clean rows are appended to the stream's clean-event table;
+2. the clean rows are appended to the stream's clean-event table, which is
+   partitioned by a hash bucket of the user and by batch;
 3. engagement metrics are recomputed, over all clean rows so far, for the
-   users of the batch only (a semi-join on the batch's users);
+   users of the batch only: only the buckets those users fall in are read
+   (partition pruning), then a semi-join keeps their rows;
 4. those users' awareness points are replaced and their score recomputed
    with the global weights (update-only merge onto the current scores);
 5. the changed rows become history version ``batch_id + 1``; version 0 is
@@ -21,7 +23,7 @@ the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,11 +52,24 @@ def write_starting_scores(scores: DataFrame, work_dir: str) -> None:
     write_table(changes.history_rows(base, 0, stamp), paths(work_dir)["history"], partition_by=["version"])
 
 
-def current_scores(spark: SparkSession, work_dir: str, up_to_version: int | None = None) -> DataFrame:
-    """Scores as of a history version (latest by default), with segment."""
+EVENT_BUCKETS = 64
+
+
+def user_bucket(user_id: Column) -> Column:
+    return F.pmod(F.xxhash64(user_id), F.lit(EVENT_BUCKETS)).cast("int")
+
+
+def current_scores(spark: SparkSession, work_dir: str, up_to_version: int | None = None,
+                   users: DataFrame | None = None) -> DataFrame:
+    """Scores as of a history version (latest by default), with segment.
+
+    With ``users`` only their history rows are aggregated.
+    """
     history = read_table(spark, paths(work_dir)["history"])
     if up_to_version is not None:
         history = history.filter(F.col("version") <= up_to_version)
+    if users is not None:
+        history = history.join(users, "user_id", "left_semi")
     latest = history.groupBy("user_id").agg(F.max("version").alias("_v"))
     top = latest.agg(F.max("_v")).first()[0] if up_to_version is None else up_to_version
     scores = changes.scores_as_of(history, int(top or 0))
@@ -72,16 +87,24 @@ def start_rescoring(stream: DataFrame, work_dir: str, available_now: bool = True
     def rescore_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
-        clean = finish_literacy(batch)
-        write_table(clean.withColumn("batch_id", F.lit(batch_id).cast("long")), p["events"], partition_by=["batch_id"])
+        clean = finish_literacy(batch).withColumns(
+            {"user_bucket": user_bucket(F.col("user_id")), "batch_id": F.lit(batch_id).cast("long")}
+        )
+        write_table(clean, p["events"], partition_by=["user_bucket", "batch_id"])
         events = read_table(spark, p["events"]).filter(F.col("batch_id") <= batch_id)
-        users = events.filter(F.col("batch_id") == batch_id).select("user_id").distinct()
-        if users.limit(1).count() == 0:
+        mine = events.filter(F.col("batch_id") == batch_id)
+        # At most EVENT_BUCKETS small values: which buckets this batch touched.
+        touched = mine.agg(F.collect_set("user_bucket").alias("b"), F.max("received_at").alias("t")).first()
+        if not touched["b"]:
             return
-        committed = events.filter(F.col("batch_id") == batch_id).agg(F.max("received_at")).first()[0]
-        metrics = summaries.engagement_metrics(events.join(users, "user_id", "left_semi").drop("batch_id"))
+        committed = touched["t"]
+        users = mine.select("user_id").distinct()
+        history_rows = events.filter(F.col("user_bucket").isin(*touched["b"]))
+        metrics = summaries.engagement_metrics(
+            history_rows.join(users, "user_id", "left_semi").drop("batch_id", "user_bucket")
+        )
         awareness = changes.rescore_awareness(metrics, users)
-        before = current_scores(spark, work_dir, up_to_version=version - 1)
+        before = current_scores(spark, work_dir, up_to_version=version - 1, users=users)
         rescored = changes.rescore(before, awareness)
         changed = rescored.filter("updated")
         write_table(changes.history_rows(changed, version, F.lit(committed)), p["history"], partition_by=["version"])
