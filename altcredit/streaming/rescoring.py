@@ -52,7 +52,7 @@ def write_starting_scores(scores: DataFrame, work_dir: str) -> None:
     write_table(changes.history_rows(base, 0, stamp), paths(work_dir)["history"], partition_by=["version"])
 
 
-EVENT_BUCKETS = 64
+EVENT_BUCKETS = 32
 
 
 def user_bucket(user_id: Column) -> Column:
@@ -90,7 +90,8 @@ def start_rescoring(stream: DataFrame, work_dir: str, available_now: bool = True
         clean = finish_literacy(batch).withColumns(
             {"user_bucket": user_bucket(F.col("user_id")), "batch_id": F.lit(batch_id).cast("long")}
         )
-        write_table(clean, p["events"], partition_by=["user_bucket", "batch_id"])
+        # One file per touched bucket and batch, not one per task and bucket.
+        write_table(clean.repartition("user_bucket"), p["events"], partition_by=["user_bucket", "batch_id"])
         events = read_table(spark, p["events"]).filter(F.col("batch_id") <= batch_id)
         mine = events.filter(F.col("batch_id") == batch_id)
         # At most EVENT_BUCKETS small values: which buckets this batch touched.
