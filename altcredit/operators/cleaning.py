@@ -54,25 +54,25 @@ class CleanRule:
         """One row per id: ``row`` (the kept row), ``n`` (usable copies), ``same``.
 
         ``same`` is false when the copies of an id are not all equal; only
-        profiles treat that as a conflict.  The kept row is the earliest by
-        ``earliest_by`` when set, else the smallest row.  Ids are near-unique,
-        so a map-side combine would not shrink anything: the rows are
-        shuffled once by id and sorted within the id (a window), which also
-        avoids an aggregate over whole-row structs.
+        profiles treat that as a conflict.  This is one aggregate per id with
+        a map-side partial step, so even an id whose copies make up a third
+        of the table is collapsed inside each input task before the shuffle
+        (a window over the id would send all those copies to one task).
         """
         df = self.usable(raw)
         row = F.struct(*[F.col(c) for c in df.columns])
-        order = [F.col(self.earliest_by), row] if self.earliest_by else [row]
-        by_id = Window.partitionBy(self.id_col).orderBy(*order)
-        whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = df.select(
-            F.col(self.id_col),
-            row.alias("row"),
-            F.row_number().over(by_id).alias("_rn"),
-            F.count(F.lit(1)).over(whole).alias("n"),
-            (F.last(row).over(whole).eqNullSafe(row) if self.whole_row_conflicts else F.lit(True)).alias("same"),
-        )
-        return ranked.filter(F.col("_rn") == 1).drop("_rn")
+        if self.earliest_by:
+            pick = F.min_by(row, F.col(self.earliest_by))
+            aggs = [pick.alias("row"), F.count(F.lit(1)).alias("n"), F.lit(True).alias("same")]
+        elif self.whole_row_conflicts:
+            lo, hi = F.min(row), F.max(row)
+            aggs = [lo.alias("row"), F.count(F.lit(1)).alias("n"), hi.alias("_hi")]
+        else:
+            aggs = [F.min(row).alias("row"), F.count(F.lit(1)).alias("n"), F.lit(True).alias("same")]
+        out = df.groupBy(self.id_col).agg(*aggs)
+        if self.whole_row_conflicts:
+            out = out.withColumn("same", F.col("row").eqNullSafe(F.col("_hi"))).drop("_hi")
+        return out
 
     def kept(self, settled: DataFrame) -> DataFrame:
         return settled.filter("same").select("row.*")
@@ -280,21 +280,26 @@ def clean_bills(raw: DataFrame) -> DataFrame:
 def running_on_time(bills: DataFrame) -> DataFrame:
     """Running count of on-time bills per user and bill type, month by month.
 
-    Bills of one month share a value (a RANGE frame over year * 12 + month),
-    December precedes the next January, and the count never resets after a
-    late bill.  Partitions are one user's bills of one type, so no partition
-    grows with the busiest account.
+    Bills of one month share a value, December precedes the next January,
+    and the count never resets after a late bill.  The bills are first
+    counted per (user, type, month) with a map-side partial aggregate, the
+    running sum is a window over that month table (a partition holds one
+    user's months of one type, however many bills they have), and the sums
+    are joined back to the bills on the null-safe month key.
     """
-    ym = F.col("year") * 12 + F.col("month")
-    w = (
-        Window.partitionBy("user_id", "bill_type")
-        .orderBy(ym)
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ym = (F.col("year") * 12 + F.col("month")).alias("_ym")
+    keys = ["user_id", "bill_type", "_ym"]
+    on_time = F.count_if(F.coalesce(F.col("is_on_time"), F.lit(False)))
+    months = bills.select("user_id", "bill_type", ym, "is_on_time").groupBy(*keys).agg(on_time.alias("_n"))
+    w = Window.partitionBy("user_id", "bill_type").orderBy("_ym").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    on_time = F.when(F.col("is_on_time"), 1).otherwise(0)
-    return bills.select(
+    running = months.select(*[F.col(k).alias(f"_r{k}") for k in keys], F.sum("_n").over(w).alias("_sum"))
+    cond = [bills[k].eqNullSafe(running[f"_r{k}"]) for k in ("user_id", "bill_type")]
+    cond.append((bills["year"] * 12 + bills["month"]).eqNullSafe(running["_r_ym"]))
+    return bills.join(running, cond, "left").select(
         "bill_id", "user_id", "bill_type", "year", "month", "is_on_time",
-        F.sum(on_time).over(w).cast("long").alias("on_time_cumsum"),
+        F.col("_sum").cast("long").alias("on_time_cumsum"),
     )
 
 
