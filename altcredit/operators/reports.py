@@ -184,6 +184,48 @@ def portfolio_analytics(scores: DataFrame) -> DataFrame:
     )
 
 
+# A score histogram: users per (segment, score, band, confidence).  It is at
+# most segments x 901 scores x bands x levels rows whatever the number of
+# users, and it can be updated from the changed users alone.
+HISTOGRAM_KEYS = ["segment", "score", "score_band", "confidence"]
+
+
+def score_histogram(scores: DataFrame, sign: int = 1) -> DataFrame:
+    """Users per histogram cell; ``sign=-1`` gives the counts to subtract."""
+    return scores.groupBy(*HISTOGRAM_KEYS).agg((F.count(F.lit(1)) * sign).alias("users"))
+
+
+def update_histogram(histogram: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Histogram after replacing the ``removed`` score rows with the ``added`` ones."""
+    parts = histogram.select(*HISTOGRAM_KEYS, "users").unionByName(score_histogram(removed, -1)).unionByName(
+        score_histogram(added)
+    )
+    return parts.groupBy(*HISTOGRAM_KEYS).agg(F.sum("users").alias("users")).filter(F.col("users") != 0)
+
+
+def portfolio_from_histogram(histogram: DataFrame) -> DataFrame:
+    """:func:`portfolio_analytics` computed from a score histogram, exactly."""
+    n = F.col("users")
+    scored = F.col("score").isNotNull()
+
+    def users_where(cond: Column) -> Column:
+        return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("long")
+
+    total = F.sum(n).cast("long")
+    return histogram.groupBy("segment").agg(
+        total.alias("users"),
+        ratio_half_up(F.sum(F.when(scored, F.col("score").cast("long") * n)), users_where(scored), 1).alias(
+            "avg_score"
+        ),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        *[users_where(F.col("score_band") == b).alias(f"{b.lower().replace(' ', '_')}_count")
+          for b in config.BAND_NAMES],
+        users_where(F.col("confidence") == "High").alias("high_confidence_count"),
+        ratio_half_up(users_where(F.col("score") >= config.APPROVAL_CUTOFF), total, 3).alias("approval_rate_at_500"),
+    )
+
+
 def list_scores(scores: DataFrame, profiles: DataFrame, n: int = 20, user_id: str | None = None) -> DataFrame:
     """The first ``n`` scored borrowers by id (a top-n report), or one named borrower."""
     joined = scores.select("user_id", "score", "score_band", "confidence", "default_flag").join(

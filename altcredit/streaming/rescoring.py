@@ -13,8 +13,10 @@ Per micro-batch:
    with the global weights (update-only merge onto the current scores);
 5. the changed rows become history version ``batch_id + 1``; version 0 is
    the starting scores table;
-6. module recommendations of the changed users and the per-segment
-   portfolio are refreshed.
+6. module recommendations of the changed users are written, and the
+   per-segment portfolio is refreshed from a score histogram (users per
+   segment, score, band and confidence) that is updated with the changed
+   users' old and new rows only, so a batch never rescans all scores.
 
 Every write is keyed by the batch (partition ``batch_id`` or ``version``,
 stamped with the batch's latest arrival time), so a retried batch rewrites
@@ -39,6 +41,7 @@ def paths(work_dir: str) -> dict[str, str]:
         "history": f"{root}/score_history",
         "recommendations": f"{root}/recommendations",
         "portfolio": f"{root}/portfolio",
+        "histogram": f"{root}/score_histogram",
         "checkpoint": f"{root}/_checkpoint",
     }
 
@@ -49,7 +52,18 @@ def write_starting_scores(scores: DataFrame, work_dir: str) -> None:
         F.col("score_method") if "score_method" in scores.columns else F.lit(None).cast("string"), F.lit("weighted")
     ))
     stamp = F.lit(None).cast("timestamp")
-    write_table(changes.history_rows(base, 0, stamp), paths(work_dir)["history"], partition_by=["version"])
+    p = paths(work_dir)
+    write_table(changes.history_rows(base, 0, stamp), p["history"], partition_by=["version"])
+    hist = reports.score_histogram(base).withColumn("version", F.lit(0).cast("long"))
+    write_table(hist, p["histogram"], partition_by=["version"])
+    write_table(reports.portfolio_from_histogram(hist), p["portfolio"])
+
+
+def latest_histogram(spark: SparkSession, work_dir: str, up_to_version: int) -> DataFrame:
+    """The score histogram as of the newest version not above ``up_to_version``."""
+    hist = read_table(spark, paths(work_dir)["histogram"]).filter(F.col("version") <= up_to_version)
+    top = hist.agg(F.max("version")).first()[0]
+    return hist.filter(F.col("version") == top).drop("version")
 
 
 EVENT_BUCKETS = 32
@@ -112,8 +126,10 @@ def start_rescoring(stream: DataFrame, work_dir: str, available_now: bool = True
         recs = changes.recommend_modules(changed, F.lit(committed))
         write_table(recs.withColumn("version", F.lit(version).cast("long")), p["recommendations"],
                     partition_by=["version"])
-        after = current_scores(spark, work_dir, up_to_version=version)
-        write_table(reports.portfolio_analytics(after), p["portfolio"])
+        removed = before.join(changed.select("user_id"), "user_id", "left_semi")
+        hist = reports.update_histogram(latest_histogram(spark, work_dir, version - 1), removed, changed)
+        write_table(hist.withColumn("version", F.lit(version).cast("long")), p["histogram"], partition_by=["version"])
+        write_table(reports.portfolio_from_histogram(latest_histogram(spark, work_dir, version)), p["portfolio"])
 
     usable = LITERACY.usable(stream).dropDuplicates(["engagement_id"])
     writer = usable.writeStream.foreachBatch(rescore_batch).option("checkpointLocation", p["checkpoint"])
@@ -121,6 +137,11 @@ def start_rescoring(stream: DataFrame, work_dir: str, available_now: bool = True
     return writer.start()
 
 
+def portfolio(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The portfolio table as of the last processed batch."""
+    return read_table(spark, paths(work_dir)["portfolio"])
+
+
 def final_scores(spark: SparkSession, work_dir: str) -> DataFrame:
     """The scores table after every processed batch, in the rescore layout."""
     return current_scores(spark, work_dir).select(*changes.SCORE_COLUMNS)

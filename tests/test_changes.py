@@ -9,7 +9,7 @@ SCHEMA = "user_id string, a int, b string"
 
 
 def _sorted(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple("" if v is None else str(v) for v in r))
 
 
 def test_table_changes_round_trip(spark):
@@ -63,3 +63,26 @@ def test_scores_as_of_and_change_history(spark):
     assert lines == {0: (2, 0), 1: (0, 1), 2: (1, 0)}
     journey = {(r.user_id, r.version): r.score_change for r in changes.score_journey(history).collect()}
     assert journey[("u1", 1)] == 50 and journey[("u1", 0)] is None
+
+
+def test_histogram_portfolio_equals_direct_portfolio(spark):
+    from altcredit.operators import reports
+
+    rows = [
+        ("u1", "gig", 900, "Excellent", "High"), ("u2", "gig", 499, "Needs Improvement", "Low"),
+        ("u3", "gig", 500, "Fair", "High"), ("u4", None, 120, "Insufficient Data", "Medium"),
+        ("u5", "farm", None, "Insufficient Data", "Low"), ("u6", "farm", 651, "Good", "High"),
+        ("u7", "farm", 652, "Good", "Low"),
+    ]
+    scores = spark.createDataFrame(rows, "user_id string, segment string, score int, score_band string, confidence string")
+    want = _sorted(reports.portfolio_analytics(scores))
+    assert _sorted(reports.portfolio_from_histogram(reports.score_histogram(scores))) == want
+    # Replace two users' rows through a delta and compare with the direct result again.
+    new_rows = spark.createDataFrame(
+        [("u2", "gig", 777, "Excellent", "Low"), ("u5", "farm", 300, "Needs Improvement", "Low")],
+        "user_id string, segment string, score int, score_band string, confidence string",
+    )
+    removed = scores.filter(F.col("user_id").isin("u2", "u5"))
+    after = scores.filter(~F.col("user_id").isin("u2", "u5")).unionByName(new_rows)
+    hist = reports.update_histogram(reports.score_histogram(scores), removed, new_rows)
+    assert _sorted(reports.portfolio_from_histogram(hist)) == _sorted(reports.portfolio_analytics(after))
