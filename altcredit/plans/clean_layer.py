@@ -100,3 +100,30 @@ USER_DIMENSION_SQL = """
 SELECT * EXCLUDE (savings_ratio, bill_payment_timeliness, income_cv, nighttime_txn_ratio)
 FROM (""" + CLEAN_PROFILES_SQL + """)
 """
+
+
+def _mean_half_up_sql(column: str, digits: int) -> str:
+    """Exact mean of ``column`` rounded half up, from a sum scaled to integers."""
+    s = f"CAST(sum(CAST({column} AS DECIMAL(38, 6))) * 1000000 AS HUGEINT)"
+    n = f"count({column})"
+    return (
+        f"CASE WHEN {n} = 0 THEN NULL ELSE CAST(sign({s}) * ((abs({s}) * {2 * 10 ** digits} + {n} * 1000000)"
+        f" // ({n} * 2000000)) AS DOUBLE) / {10 ** digits} END"
+    )
+
+
+# Per-segment risk profile of clean borrowers.
+SEGMENT_RISK_SQL = f"""
+SELECT segment,
+       count(*) AS user_count,
+       {_mean_half_up_sql('monthly_income_actual', 0)} AS avg_income,
+       {_mean_half_up_sql('default_probability', 4)} AS avg_default_prob,
+       count(*) FILTER (WHERE default_flag) AS default_count,
+       {_mean_half_up_sql('kyc_completeness', 3)} AS avg_kyc_completeness,
+       {_mean_half_up_sql('bank_account_vintage_months', 1)} AS avg_bank_vintage,
+       {_mean_half_up_sql('address_stability_years', 1)} AS avg_address_stability,
+       CAST((count(*) FILTER (WHERE default_flag) * 20000 + count(*)) // (2 * count(*)) AS DOUBLE) / 10000
+         AS default_rate
+FROM ({CLEAN_PROFILES_SQL})
+GROUP BY segment
+"""
