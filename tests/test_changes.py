@@ -13,6 +13,7 @@ def _sorted(df):
 
 
 def test_table_changes_round_trip(spark):
+    # Made-up snapshots with an insert, a delete, an update and NULL values.
     old = spark.createDataFrame(
         [("u1", 1, "x"), ("u2", 2, None), ("u3", 3, "z"), ("u4", None, None)], SCHEMA
     )

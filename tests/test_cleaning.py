@@ -25,6 +25,7 @@ def test_transactions_keep_earliest_delivery(spark):
         "txn_id string, user_id string, amount double, merchant_name string, merchant_category string, "
         "txn_type string, timestamp string, is_p2p boolean, received_at timestamp"
     )
+    # Made-up payments, including deliberately broken ids, amounts and times.
     rows = [
         (" T1 ", "U1", 50.0, "m", "food", "Credit", "2025-07-01 10:00:00", False, datetime(2025, 7, 2)),
         ("T1", "U1", 50.0, "m", "food", "credit", "2025-07-01 10:00:00", False, datetime(2025, 7, 1)),

@@ -15,6 +15,7 @@ def _question(answer):
 
 
 def _modules(spark):
+    # A made-up two-module library for this test.
     q = _question
     return spark.createDataFrame(
         [
@@ -37,6 +38,7 @@ def test_flatten(spark):
 
 def test_grade_quizzes_and_progress(spark):
     t = datetime(2025, 1, 1)
+    # Made-up quiz answers, with a repeated row, a NULL answer and an unknown question.
     answers = spark.createDataFrame(
         [
             ("U1", "M1_quiz_00", 1, 0, t), ("U1", "M1_quiz_00", 1, 0, t),  # repeated row counts once
