@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from altcredit.operators import cleaning, quality, summaries
 from altcredit.plans.features import features_from_clean
 from altcredit.sources.schemas import CLEANED_TABLES, RAW_TABLES
-from altcredit.sources.tables import read_raw, read_table, workspace, write_table
+from altcredit.sources.tables import read_raw, read_table, workspace, write_table, write_tables
 
 
 def _now() -> datetime:
@@ -37,11 +37,11 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str, out_dir: str | None
     """
     root = out_dir or f"{workspace(spark, source_dir)}/bronze"
     run_time = _now()
-    counts = []
-    for name in RAW_TABLES:
-        path = f"{root}/{name}"
-        write_table(read_raw(spark, source_dir, name).withColumn("ingested_at", F.lit(run_time)), path)
-        counts.append((name, read_table(spark, path).count()))
+    write_tables([
+        (read_raw(spark, source_dir, name).withColumn("ingested_at", F.lit(run_time)), f"{root}/{name}")
+        for name in RAW_TABLES
+    ])
+    counts = [(name, read_table(spark, f"{root}/{name}").count()) for name in RAW_TABLES]
     return _counts(spark, counts, "table_name string, rows_loaded bigint")
 
 
@@ -58,18 +58,21 @@ def write_clean_layer(spark: SparkSession, source_dir: str) -> dict[str, str]:
     """Validate, clean, quarantine and summarise; every table is replaced."""
     paths = clean_layer_paths(spark, source_dir)
     raw = {n: read_raw(spark, source_dir, n) for n in CLEANED_TABLES}
-    write_table(quality.validate_raw_tables(raw), paths["validation_report"])
-    write_table(quality.expectation_report(raw), paths["expectation_report"])
-    for name in CLEANED_TABLES:
-        write_table(cleaning.CLEANERS[name](raw[name]), paths[name])
-    write_table(cleaning.rejected_rows(raw), paths["rejected_rows"])
-    bills = read_table(spark, paths["bill_payments"])
-    write_table(cleaning.running_on_time(bills), paths["running_on_time"])
+    # Stage 1: reports, clean tables and quarantine, all from the raw tables.
+    write_tables([
+        (quality.validate_raw_tables(raw), paths["validation_report"]),
+        (quality.expectation_report(raw), paths["expectation_report"]),
+        *[(cleaning.CLEANERS[name](raw[name]), paths[name]) for name in CLEANED_TABLES],
+        (cleaning.rejected_rows(raw), paths["rejected_rows"]),
+    ])
+    # Stage 2: tables derived from the written clean tables.
     profiles = read_table(spark, paths["user_profiles"])
-    write_table(cleaning.user_dimension(profiles), paths["user_dimension"])
-    write_table(summaries.segment_risk_profile(profiles), paths["segment_risk_profile"])
-    write_table(summaries.engagement_metrics(read_table(spark, paths["literacy_engagement"])),
-                paths["engagement_metrics"])
+    write_tables([
+        (cleaning.running_on_time(read_table(spark, paths["bill_payments"])), paths["running_on_time"]),
+        (cleaning.user_dimension(profiles), paths["user_dimension"]),
+        (summaries.segment_risk_profile(profiles), paths["segment_risk_profile"]),
+        (summaries.engagement_metrics(read_table(spark, paths["literacy_engagement"])), paths["engagement_metrics"]),
+    ])
     return paths
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +61,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def write_tables(writes: list[tuple[DataFrame, str]], partition_by: list[str] | None = None,
+                 concurrency: int = 4) -> None:
+    """Replace several independent tables, submitting their jobs concurrently.
+
+    Each write is its own Spark job; small jobs leave most executors idle,
+    so independent ones run side by side.  Any failure is raised after the
+    others finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(writes)))) as pool:
+        futures = [pool.submit(write_table, df, path, partition_by) for df, path in writes]
+        for f in futures:
+            f.result()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
