@@ -119,17 +119,20 @@ def start_rescoring(stream: DataFrame, work_dir: str, available_now: bool = True
             history_rows.join(users, "user_id", "left_semi").drop("batch_id", "user_bucket")
         )
         awareness = changes.rescore_awareness(metrics, users)
-        before = current_scores(spark, work_dir, up_to_version=version - 1, users=users)
-        rescored = changes.rescore(before, awareness)
-        changed = rescored.filter("updated")
+        # The batch's users' rows before and after are small and feed four
+        # writes; keep them for the batch instead of recomputing each time.
+        before = current_scores(spark, work_dir, up_to_version=version - 1, users=users).persist()
+        changed = changes.rescore(before, awareness).filter("updated").persist()
         write_table(changes.history_rows(changed, version, F.lit(committed)), p["history"], partition_by=["version"])
         recs = changes.recommend_modules(changed, F.lit(committed))
         write_table(recs.withColumn("version", F.lit(version).cast("long")), p["recommendations"],
                     partition_by=["version"])
         removed = before.join(changed.select("user_id"), "user_id", "left_semi")
-        hist = reports.update_histogram(latest_histogram(spark, work_dir, version - 1), removed, changed)
+        hist = reports.update_histogram(latest_histogram(spark, work_dir, version - 1), removed, changed).persist()
         write_table(hist.withColumn("version", F.lit(version).cast("long")), p["histogram"], partition_by=["version"])
-        write_table(reports.portfolio_from_histogram(latest_histogram(spark, work_dir, version)), p["portfolio"])
+        write_table(reports.portfolio_from_histogram(hist), p["portfolio"])
+        for df in (hist, changed, before):
+            df.unpersist()
 
     usable = LITERACY.usable(stream).dropDuplicates(["engagement_id"])
     writer = usable.writeStream.foreachBatch(rescore_batch).option("checkpointLocation", p["checkpoint"])
