@@ -127,3 +127,71 @@ SELECT segment,
 FROM ({CLEAN_PROFILES_SQL})
 GROUP BY segment
 """
+
+
+def _ratio_half_up_sql(num: str, den: str, digits: int) -> str:
+    """num / den rounded half up to ``digits`` places, exactly (integer operands)."""
+    n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
+    return (
+        f"CASE WHEN {d} = 0 OR {d} IS NULL OR {n} IS NULL THEN NULL ELSE CAST(sign({n}) * sign({d})"
+        f" * ((abs({n}) * {2 * 10 ** digits} + abs({d})) // (abs({d}) * 2)) AS DOUBLE) / {10 ** digits} END"
+    )
+
+
+# Clean lesson sessions (the columns the engagement summary reads), one row
+# per engagement id: the smallest of its usable rows, NULLs first.
+_ISO_SQL = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d+)?)Z?$"
+_DMY_SQL = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+_LESSON_ROWS_SQL = f"""
+WITH r AS (
+  SELECT CASE WHEN trim(engagement_id) = '' THEN NULL ELSE trim(engagement_id) END AS engagement_id,
+         CASE WHEN trim(user_id) = '' THEN NULL ELSE trim(user_id) END AS user_id,
+         module_id, lower(trim(topic_category)) AS topic_category, quiz_score, completion_flag,
+         time_spent_seconds, attempts, difficulty_level, session_timestamp, language_used, received_at
+  FROM literacy_engagement
+), one AS (
+  SELECT * FROM r
+  WHERE engagement_id IS NOT NULL AND user_id IS NOT NULL AND quiz_score BETWEEN 0 AND 100
+  QUALIFY row_number() OVER (
+    PARTITION BY engagement_id
+    ORDER BY user_id NULLS FIRST, module_id NULLS FIRST, topic_category NULLS FIRST, quiz_score NULLS FIRST,
+             completion_flag NULLS FIRST, time_spent_seconds NULLS FIRST, attempts NULLS FIRST,
+             difficulty_level NULLS FIRST, session_timestamp NULLS FIRST, language_used NULLS FIRST,
+             received_at NULLS FIRST) = 1
+), parts AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(session_timestamp, '{_ISO_SQL}')
+         THEN [substr(session_timestamp, 1, 4), substr(session_timestamp, 6, 2), substr(session_timestamp, 9, 2),
+               substr(session_timestamp, 12, 2), substr(session_timestamp, 15, 2),
+               rtrim(substr(session_timestamp, 18), 'Z')]
+         WHEN regexp_full_match(session_timestamp, '{_DMY_SQL}')
+         THEN [substr(session_timestamp, 7, 4), substr(session_timestamp, 4, 2), substr(session_timestamp, 1, 2),
+               substr(session_timestamp, 12, 2), substr(session_timestamp, 15, 2), '0'] END AS p
+  FROM one
+)
+SELECT *,
+  CASE WHEN p IS NOT NULL AND CAST(p[1] AS INTEGER) >= 1
+            AND (CAST(p[6] AS DECIMAL(16, 6)) < 60 OR CAST(p[6] AS DECIMAL(16, 6)) = 60)
+            AND try_strptime(p[1] || '-' || p[2] || '-' || p[3] || ' ' || p[4] || ':' || p[5] || ':00',
+                             '%Y-%m-%d %H:%M:%S') IS NOT NULL
+       THEN make_date(CAST(p[1] AS INTEGER), CAST(p[2] AS INTEGER), CAST(p[3] AS INTEGER)) END AS session_date,
+  CASE WHEN quiz_score >= 80 THEN 10 WHEN quiz_score >= 60 THEN 7 WHEN quiz_score >= 40 THEN 4 ELSE 1 END AS tenths
+FROM parts
+"""
+
+# Per-borrower lesson engagement summary.
+ENGAGEMENT_METRICS_SQL = f"""
+SELECT user_id,
+       count(*) AS total_engagements,
+       count(DISTINCT module_id) AS modules_attempted,
+       count(*) FILTER (WHERE completion_flag) AS modules_completed,
+       {_ratio_half_up_sql('sum(quiz_score)', 'count(quiz_score)', 2)} AS avg_quiz_score,
+       {_ratio_half_up_sql("sum(quiz_score) FILTER (WHERE topic_category IN ('credit', 'loans', 'interest_rates'))",
+                           "count(quiz_score) FILTER (WHERE topic_category IN ('credit', 'loans', 'interest_rates'))",
+                           2)} AS credit_topic_avg_score,
+       {_ratio_half_up_sql('sum(time_spent_seconds)', '3600', 2)} AS total_hours_spent,
+       max(session_date) AS last_session_date,
+       {_ratio_half_up_sql('sum(tenths)', 'count(*) * 10', 3)} AS performance_index
+FROM ({_LESSON_ROWS_SQL})
+GROUP BY user_id
+"""
