@@ -142,6 +142,26 @@ def _ratio_half_up_sql(num: str, den: str, digits: int) -> str:
 # per engagement id: the smallest of its usable rows, NULLs first.
 _ISO_SQL = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d+)?)Z?$"
 _DMY_SQL = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+def time_parts_sql(col: str) -> str:
+    """[year, month, day, hour, minute, seconds] text of a time in either accepted layout, else NULL."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{_ISO_SQL}') THEN [substr({col}, 1, 4), substr({col}, 6, 2), "
+        f"substr({col}, 9, 2), substr({col}, 12, 2), substr({col}, 15, 2), rtrim(substr({col}, 18), 'Z')] "
+        f"WHEN regexp_full_match({col}, '{_DMY_SQL}') THEN [substr({col}, 7, 4), substr({col}, 4, 2), "
+        f"substr({col}, 1, 2), substr({col}, 12, 2), substr({col}, 15, 2), '0'] END"
+    )
+
+
+def valid_time_sql(parts: str) -> str:
+    """True when the parts name a real UTC time (seconds up to 60, as the parser allows)."""
+    return (
+        f"{parts} IS NOT NULL AND CAST({parts}[1] AS INTEGER) >= 1 "
+        f"AND CAST({parts}[6] AS DECIMAL(16, 6)) <= 60 "
+        f"AND try_strptime({parts}[1] || '-' || {parts}[2] || '-' || {parts}[3] || ' ' || {parts}[4] || ':' "
+        f"|| {parts}[5] || ':00', '%Y-%m-%d %H:%M:%S') IS NOT NULL"
+    )
+
+
 _LESSON_ROWS_SQL = f"""
 WITH r AS (
   SELECT CASE WHEN trim(engagement_id) = '' THEN NULL ELSE trim(engagement_id) END AS engagement_id,
@@ -159,21 +179,10 @@ WITH r AS (
              difficulty_level NULLS FIRST, session_timestamp NULLS FIRST, language_used NULLS FIRST,
              received_at NULLS FIRST) = 1
 ), parts AS (
-  SELECT *,
-    CASE WHEN regexp_full_match(session_timestamp, '{_ISO_SQL}')
-         THEN [substr(session_timestamp, 1, 4), substr(session_timestamp, 6, 2), substr(session_timestamp, 9, 2),
-               substr(session_timestamp, 12, 2), substr(session_timestamp, 15, 2),
-               rtrim(substr(session_timestamp, 18), 'Z')]
-         WHEN regexp_full_match(session_timestamp, '{_DMY_SQL}')
-         THEN [substr(session_timestamp, 7, 4), substr(session_timestamp, 4, 2), substr(session_timestamp, 1, 2),
-               substr(session_timestamp, 12, 2), substr(session_timestamp, 15, 2), '0'] END AS p
-  FROM one
+  SELECT *, {time_parts_sql('session_timestamp')} AS p FROM one
 )
 SELECT *,
-  CASE WHEN p IS NOT NULL AND CAST(p[1] AS INTEGER) >= 1
-            AND (CAST(p[6] AS DECIMAL(16, 6)) < 60 OR CAST(p[6] AS DECIMAL(16, 6)) = 60)
-            AND try_strptime(p[1] || '-' || p[2] || '-' || p[3] || ' ' || p[4] || ':' || p[5] || ':00',
-                             '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  CASE WHEN {valid_time_sql('p')}
        THEN make_date(CAST(p[1] AS INTEGER), CAST(p[2] AS INTEGER), CAST(p[3] AS INTEGER)) END AS session_date,
   CASE WHEN quiz_score >= 80 THEN 10 WHEN quiz_score >= 60 THEN 7 WHEN quiz_score >= 40 THEN 4 ELSE 1 END AS tenths
 FROM parts
@@ -195,3 +204,4 @@ SELECT user_id,
 FROM ({_LESSON_ROWS_SQL})
 GROUP BY user_id
 """
+

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from altcredit.operators import features as feat
+from altcredit.plans.clean_layer import time_parts_sql, valid_time_sql
 from altcredit.plans.inputs import clean
 
 
@@ -63,3 +64,32 @@ def feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feature table computed straight from the raw tables (no writes)."""
     return features_from_clean(_clean_all(spark, source_dir))
 
+
+# Reference SQL (DuckDB dialect, raw tables as views by name): money in, out
+# and net per borrower and calendar month from clean payments.
+MONTHLY_CASHFLOW_SQL = f"""
+WITH r AS (
+  SELECT CASE WHEN trim(txn_id) = '' THEN NULL ELSE trim(txn_id) END AS txn_id,
+         CASE WHEN trim(user_id) = '' THEN NULL ELSE trim(user_id) END AS user_id,
+         amount, lower(trim(txn_type)) AS txn_type, "timestamp" AS t, received_at
+  FROM upi_transactions
+), one AS (
+  SELECT * FROM r
+  WHERE txn_id IS NOT NULL AND user_id IS NOT NULL AND amount > 0
+  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY received_at) = 1
+), parts AS (
+  SELECT *, {time_parts_sql('t')} AS p FROM one
+), timed AS (
+  SELECT user_id, CAST(p[1] AS INTEGER) AS year, CAST(p[2] AS INTEGER) AS month, txn_type,
+         CAST(amount AS DECIMAL(18, 2)) AS amt
+  FROM parts WHERE {valid_time_sql('p')}
+)
+SELECT user_id, year, month,
+       CAST(sum(CASE WHEN txn_type = 'credit' THEN amt ELSE 0 END) AS DOUBLE) AS monthly_inflow,
+       CAST(sum(CASE WHEN txn_type IS NOT NULL AND txn_type <> 'credit' THEN amt ELSE 0 END) AS DOUBLE)
+         AS monthly_outflow,
+       CAST(sum(CASE WHEN txn_type = 'credit' THEN amt ELSE 0 END)
+            - sum(CASE WHEN txn_type IS NOT NULL AND txn_type <> 'credit' THEN amt ELSE 0 END) AS DOUBLE) AS monthly_net
+FROM timed
+GROUP BY user_id, year, month
+"""
