@@ -205,3 +205,71 @@ FROM ({_LESSON_ROWS_SQL})
 GROUP BY user_id
 """
 
+
+
+def _fails(predicate: str) -> str:
+    return f"count(*) FILTER (WHERE NOT coalesce({predicate}, false))"
+
+
+_SEGMENTS_SQL = "('salaried_urban', 'gig_worker', 'rural_farmer', 'shg_woman', 'small_vendor')"
+
+# Pass and fail counts of the thirteen warn-only expectations over raw rows.
+EXPECTATION_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS dataset, '{rule}' AS rule_name, CAST(count(*) - {_fails(pred)} AS BIGINT) AS passed, "
+    f"CAST({_fails(pred)} AS BIGINT) AS failed FROM {table}"
+    for table, rule, pred in [
+        ("user_profiles", "valid_user_id", "user_id IS NOT NULL"),
+        ("user_profiles", "valid_segment", f"segment IN {_SEGMENTS_SQL}"),
+        ("user_profiles", "valid_age", "age BETWEEN 18 AND 70"),
+        ("user_profiles", "valid_income", "monthly_income_actual > 0"),
+        ("upi_transactions", "valid_txn_id", "txn_id IS NOT NULL"),
+        ("upi_transactions", "valid_amount", "amount > 0"),
+        ("upi_transactions", "valid_type", "txn_type IN ('credit', 'debit')"),
+        ("bill_payments", "valid_bill_id", "bill_id IS NOT NULL"),
+        ("bill_payments", "valid_amount", "bill_amount > 0"),
+        ("land_records", "valid_record_id", "record_id IS NOT NULL"),
+        ("device_logs", "valid_log_id", "log_id IS NOT NULL"),
+        ("literacy_engagement", "valid_engagement_id", "engagement_id IS NOT NULL"),
+        ("literacy_engagement", "valid_quiz_score", "quiz_score BETWEEN 0 AND 100"),
+    ]
+)
+
+# The fourteen hard checks over raw rows.
+VALIDATION_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS dataset, '{check}' AS check_name, CAST({failing} AS BIGINT) AS failing_rows, "
+    f"({failing}) = 0 AS passed FROM {table}"
+    for table, check, failing in [
+        ("user_profiles", "unique_user_id", "count(*) - count(DISTINCT user_id)"),
+        ("user_profiles", "not_null_user_id", "count(*) FILTER (WHERE user_id IS NULL)"),
+        ("user_profiles", "valid_segment", _fails(f"segment IN {_SEGMENTS_SQL}")),
+        ("user_profiles", "valid_income", _fails("monthly_income_actual > 0")),
+        ("user_profiles", "valid_age", _fails("age BETWEEN 18 AND 70")),
+        ("upi_transactions", "unique_txn_id", "count(*) - count(DISTINCT txn_id)"),
+        ("upi_transactions", "valid_amount", _fails("amount > 0")),
+        ("upi_transactions", "valid_type", _fails("txn_type IN ('credit', 'debit')")),
+        ("bill_payments", "unique_bill_id", "count(*) - count(DISTINCT bill_id)"),
+        ("bill_payments", "valid_amount", _fails("bill_amount > 0")),
+        ("land_records", "unique_record_id", "count(*) - count(DISTINCT record_id)"),
+        ("device_logs", "unique_log_id", "count(*) - count(DISTINCT log_id)"),
+        ("literacy_engagement", "unique_engagement_id", "count(*) - count(DISTINCT engagement_id)"),
+        ("literacy_engagement", "valid_quiz_score", _fails("quiz_score BETWEEN 0 AND 100")),
+    ]
+)
+
+# Rows, distinct users and domain metrics per raw dataset, long form.
+DATASET_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS dataset, '{metric}' AS metric, CAST({value} AS DOUBLE) AS value FROM {table}"
+    for table, metric, value in [
+        *[(t, m, v) for t in ("user_profiles", "upi_transactions", "bill_payments", "land_records", "device_logs",
+                              "literacy_engagement")
+          for m, v in (("rows", "count(*)"), ("distinct_users", "count(DISTINCT user_id)"))],
+        ("user_profiles", "distinct_segments", "count(DISTINCT segment)"),
+        ("user_profiles", "default_rate",
+         "CASE WHEN count(default_flag) = 0 THEN NULL "
+         "ELSE count(*) FILTER (WHERE default_flag) / count(default_flag) END"),
+        ("bill_payments", "distinct_bill_types", "count(DISTINCT bill_type)"),
+        ("land_records", "property_share",
+         "CASE WHEN count(*) = 0 THEN NULL "
+         "ELSE count(*) FILTER (WHERE property_type IS NOT NULL AND property_type <> 'none') / count(*) END"),
+    ]
+)
