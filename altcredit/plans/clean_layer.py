@@ -273,3 +273,32 @@ DATASET_SUMMARY_SQL = " UNION ALL ".join(
          "ELSE count(*) FILTER (WHERE property_type IS NOT NULL AND property_type <> 'none') / count(*) END"),
     ]
 )
+
+# Clean land records: one row per record id (the smallest usable row, NULLs first).
+CLEAN_LAND_SQL = """
+WITH r AS (
+  SELECT CASE WHEN trim(record_id) = '' THEN NULL ELSE trim(record_id) END AS record_id,
+         CASE WHEN trim(user_id) = '' THEN NULL ELSE trim(user_id) END AS user_id,
+         lower(trim(property_type)) AS property_type, lower(trim(ownership_status)) AS ownership_status,
+         estimated_value_inr, location_district, registration_year, area_sqft_or_acres, encumbrance_flag
+  FROM land_records
+), one AS (
+  SELECT * FROM r
+  WHERE record_id IS NOT NULL AND user_id IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY record_id
+    ORDER BY user_id NULLS FIRST, property_type NULLS FIRST, ownership_status NULLS FIRST,
+             estimated_value_inr NULLS FIRST, location_district NULLS FIRST, registration_year NULLS FIRST,
+             area_sqft_or_acres NULLS FIRST, encumbrance_flag NULLS FIRST) = 1
+)
+SELECT record_id, user_id, property_type, ownership_status, estimated_value_inr, location_district,
+       CAST(trunc(registration_year) AS INTEGER) AS registration_year, area_sqft_or_acres, encumbrance_flag,
+       property_type <> 'none' AS has_property,
+       CASE WHEN estimated_value_inr = 0 THEN 'none' WHEN estimated_value_inr < 500000 THEN '0-5L'
+            WHEN estimated_value_inr < 1500000 THEN '5-15L' WHEN estimated_value_inr < 5000000 THEN '15-50L'
+            ELSE '50L+' END AS value_bucket,
+       CAST(CASE ownership_status WHEN 'owned' THEN 1.0 WHEN 'joint' THEN 0.7 WHEN 'family' THEN 0.4
+                                  WHEN 'leased' THEN 0.2 ELSE 0.0 END AS DOUBLE) AS ownership_score,
+       coalesce(2025 - CAST(trunc(registration_year) AS INTEGER), 0) AS property_age_years
+FROM one
+"""
