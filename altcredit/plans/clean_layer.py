@@ -302,3 +302,43 @@ SELECT record_id, user_id, property_type, ownership_status, estimated_value_inr,
        coalesce(2025 - CAST(trunc(registration_year) AS INTEGER), 0) AS property_age_years
 FROM one
 """
+
+
+def _day_sql(col: str) -> str:
+    """A yyyy-MM-dd or dd-MM-yyyy text as a date; other text gives NULL."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') "
+        f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) "
+        f"WHEN regexp_full_match({col}, '\\d{{2}}-\\d{{2}}-\\d{{4}}') "
+        f"THEN CAST(try_strptime({col}, '%d-%m-%Y') AS DATE) END"
+    )
+
+
+# Clean bill payments: one row per bill id (the smallest usable row, NULLs first).
+CLEAN_BILLS_SQL = f"""
+WITH r AS (
+  SELECT CASE WHEN trim(bill_id) = '' THEN NULL ELSE trim(bill_id) END AS bill_id,
+         CASE WHEN trim(user_id) = '' THEN NULL ELSE trim(user_id) END AS user_id,
+         lower(trim(bill_type)) AS bill_type, bill_amount, due_date, payment_date, payment_mode,
+         days_before_after_due, is_on_time, month, year
+  FROM bill_payments
+), one AS (
+  SELECT * FROM r
+  WHERE bill_id IS NOT NULL AND user_id IS NOT NULL AND bill_amount > 0
+  QUALIFY row_number() OVER (
+    PARTITION BY bill_id
+    ORDER BY user_id NULLS FIRST, bill_type NULLS FIRST, bill_amount NULLS FIRST, due_date NULLS FIRST,
+             payment_date NULLS FIRST, payment_mode NULLS FIRST, days_before_after_due NULLS FIRST,
+             is_on_time NULLS FIRST, month NULLS FIRST, year NULLS FIRST) = 1
+), days AS (
+  SELECT *, {_day_sql('due_date')} AS due, {_day_sql('payment_date')} AS paid FROM one
+)
+SELECT bill_id, user_id, bill_type, bill_amount, due AS due_date, paid AS payment_date, payment_mode,
+       days_before_after_due, is_on_time, month, year,
+       paid IS NOT NULL AS is_paid,
+       CASE WHEN paid IS NULL THEN 999 ELSE CAST(paid - due AS INTEGER) END AS days_late,
+       CASE WHEN paid IS NULL THEN 'unpaid' WHEN days_before_after_due <= -3 THEN 'early'
+            WHEN days_before_after_due <= 0 THEN 'on_time' WHEN days_before_after_due <= 7 THEN 'slightly_late'
+            ELSE 'very_late' END AS payment_category
+FROM days
+"""
