@@ -342,3 +342,12 @@ SELECT bill_id, user_id, bill_type, bill_amount, due AS due_date, paid AS paymen
             ELSE 'very_late' END AS payment_category
 FROM days
 """
+
+# Running count of on-time bills per borrower and bill type, month by month.
+RUNNING_ON_TIME_SQL = f"""
+SELECT bill_id, user_id, bill_type, year, month, is_on_time,
+       CAST(sum(CASE WHEN is_on_time THEN 1 ELSE 0 END) OVER (
+         PARTITION BY user_id, bill_type ORDER BY year * 12 + month NULLS FIRST
+         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS on_time_cumsum
+FROM ({CLEAN_BILLS_SQL})
+"""
