@@ -129,7 +129,7 @@ GROUP BY segment
 """
 
 
-def _ratio_half_up_sql(num: str, den: str, digits: int) -> str:
+def ratio_half_up_sql(num: str, den: str, digits: int) -> str:
     """num / den rounded half up to ``digits`` places, exactly (integer operands)."""
     n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
     return (
@@ -162,7 +162,7 @@ def valid_time_sql(parts: str) -> str:
     )
 
 
-_LESSON_ROWS_SQL = f"""
+CLEAN_LESSON_ROWS_SQL = f"""
 WITH r AS (
   SELECT CASE WHEN trim(engagement_id) = '' THEN NULL ELSE trim(engagement_id) END AS engagement_id,
          CASE WHEN trim(user_id) = '' THEN NULL ELSE trim(user_id) END AS user_id,
@@ -194,14 +194,14 @@ SELECT user_id,
        count(*) AS total_engagements,
        count(DISTINCT module_id) AS modules_attempted,
        count(*) FILTER (WHERE completion_flag) AS modules_completed,
-       {_ratio_half_up_sql('sum(quiz_score)', 'count(quiz_score)', 2)} AS avg_quiz_score,
-       {_ratio_half_up_sql("sum(quiz_score) FILTER (WHERE topic_category IN ('credit', 'loans', 'interest_rates'))",
+       {ratio_half_up_sql('sum(quiz_score)', 'count(quiz_score)', 2)} AS avg_quiz_score,
+       {ratio_half_up_sql("sum(quiz_score) FILTER (WHERE topic_category IN ('credit', 'loans', 'interest_rates'))",
                            "count(quiz_score) FILTER (WHERE topic_category IN ('credit', 'loans', 'interest_rates'))",
                            2)} AS credit_topic_avg_score,
-       {_ratio_half_up_sql('sum(time_spent_seconds)', '3600', 2)} AS total_hours_spent,
+       {ratio_half_up_sql('sum(time_spent_seconds)', '3600', 2)} AS total_hours_spent,
        max(session_date) AS last_session_date,
-       {_ratio_half_up_sql('sum(tenths)', 'count(*) * 10', 3)} AS performance_index
-FROM ({_LESSON_ROWS_SQL})
+       {ratio_half_up_sql('sum(tenths)', 'count(*) * 10', 3)} AS performance_index
+FROM ({CLEAN_LESSON_ROWS_SQL})
 GROUP BY user_id
 """
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from altcredit.operators import features as feat
-from altcredit.plans.clean_layer import time_parts_sql, valid_time_sql
+from altcredit.plans.clean_layer import CLEAN_LESSON_ROWS_SQL, ratio_half_up_sql, time_parts_sql, valid_time_sql
 from altcredit.plans.inputs import clean
 
 
@@ -93,3 +93,20 @@ SELECT user_id, year, month,
 FROM timed
 GROUP BY user_id, year, month
 """
+
+# Financial-awareness features per borrower from clean lesson sessions.
+AWARENESS_FEATURES_SQL = f"""
+SELECT user_id,
+       {ratio_half_up_sql('sum(quiz_score)', 'count(quiz_score)', 2)} AS overall_literacy_score,
+       {ratio_half_up_sql("sum(quiz_score) FILTER (WHERE topic_category IN ('credit', 'loans', 'interest_rates'))",
+                          "count(quiz_score) FILTER (WHERE topic_category IN ('credit', 'loans', 'interest_rates'))",
+                          2)} AS credit_topic_mastery,
+       count(*) FILTER (WHERE completion_flag) AS modules_completed_count,
+       {ratio_half_up_sql('sum(time_spent_seconds)', '3600', 2)} AS time_investment_hours,
+       {ratio_half_up_sql('sum(attempts)', 'count(attempts)', 2)} AS avg_attempts,
+       CAST(max(quiz_score) - min(quiz_score) AS INTEGER) AS score_range,
+       CASE WHEN max(quiz_score) - min(quiz_score) > 20 THEN 1.0 WHEN max(quiz_score) - min(quiz_score) > 10 THEN 0.5
+            ELSE 0.0 END::DOUBLE AS improvement_trajectory
+FROM ({CLEAN_LESSON_ROWS_SQL})
+GROUP BY user_id
+"""
