@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from altcredit.operators import features as feat
-from altcredit.plans.clean_layer import CLEAN_LESSON_ROWS_SQL, ratio_half_up_sql, time_parts_sql, valid_time_sql
+from altcredit.plans.clean_layer import (
+    CLEAN_LAND_SQL,
+    CLEAN_LESSON_ROWS_SQL,
+    CLEAN_PROFILES_SQL,
+    ratio_half_up_sql,
+    time_parts_sql,
+    valid_time_sql,
+)
 from altcredit.plans.inputs import clean
 
 
@@ -110,3 +117,20 @@ SELECT user_id,
 FROM ({CLEAN_LESSON_ROWS_SQL})
 GROUP BY user_id
 """
+
+# Asset and verification features from each borrower's most valuable land record and the profile.
+ASSET_FEATURES_SQL = f"""
+WITH best AS (
+  SELECT * FROM ({CLEAN_LAND_SQL})
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY estimated_value_inr DESC NULLS LAST, record_id) = 1
+)
+SELECT b.user_id,
+       CASE WHEN b.has_property THEN 1 ELSE 0 END AS land_ownership_flag,
+       b.value_bucket,
+       CAST(CASE b.value_bucket WHEN '50L+' THEN 1.0 WHEN '15-50L' THEN 0.75 WHEN '5-15L' THEN 0.5
+                                WHEN '0-5L' THEN 0.25 ELSE 0.0 END AS DOUBLE) AS property_value_score,
+       b.ownership_score, b.property_age_years, b.encumbrance_flag,
+       CAST(p.aadhaar_linked AS INTEGER) AS aadhaar_linked_flag, CAST(p.pan_linked AS INTEGER) AS pan_verified_flag,
+       p.bank_account_vintage_months, p.address_stability_years
+FROM best b LEFT JOIN ({CLEAN_PROFILES_SQL}) p USING (user_id)
+"""
