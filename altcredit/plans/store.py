@@ -30,6 +30,7 @@ class SessionState:
     segment_index: object | None = None
     meta: dict = field(default_factory=dict)
     meta_metrics: DataFrame | None = None
+    language_model: object | None = None
 
 
 _STATES: dict[tuple[str, str], SessionState] = {}
