@@ -12,7 +12,9 @@ Per micro-batch:
 4. those users' awareness points are replaced and their score recomputed
    with the global weights (update-only merge onto the current scores);
 5. the changed rows become history version ``batch_id + 1``; version 0 is
-   the starting scores table;
+   the starting scores table.  The history is partitioned by version and
+   user bucket, so finding the batch's users' current rows reads only
+   their buckets;
 6. module recommendations of the changed users are written, and the
    per-segment portfolio is refreshed from a score histogram (users per
    segment, score, band and confidence) that is updated with the changed
@@ -53,7 +55,7 @@ def write_starting_scores(scores: DataFrame, work_dir: str) -> None:
     ))
     stamp = F.lit(None).cast("timestamp")
     p = paths(work_dir)
-    write_table(changes.history_rows(base, 0, stamp), p["history"], partition_by=["version"])
+    write_table(_bucketed(changes.history_rows(base, 0, stamp)), p["history"], partition_by=["version", "user_bucket"])
     hist = reports.score_histogram(base).withColumn("version", F.lit(0).cast("long"))
     write_table(hist, p["histogram"], partition_by=["version"])
     write_table(reports.portfolio_from_histogram(hist), p["portfolio"])
@@ -73,13 +75,21 @@ def user_bucket(user_id: Column) -> Column:
     return F.pmod(F.xxhash64(user_id), F.lit(EVENT_BUCKETS)).cast("int")
 
 
+def _bucketed(rows: DataFrame) -> DataFrame:
+    """Rows with their user bucket, clustered so each bucket is one file per write."""
+    return rows.withColumn("user_bucket", user_bucket(F.col("user_id"))).repartition("user_bucket")
+
+
 def current_scores(spark: SparkSession, work_dir: str, up_to_version: int | None = None,
-                   users: DataFrame | None = None) -> DataFrame:
+                   users: DataFrame | None = None, buckets: list[int] | None = None) -> DataFrame:
     """Scores as of a history version (latest by default), with segment.
 
-    With ``users`` only their history rows are aggregated.
+    With ``users`` only their history rows are aggregated; with ``buckets``
+    only those user-bucket partitions of the history are read.
     """
     history = read_table(spark, paths(work_dir)["history"])
+    if buckets is not None:
+        history = history.filter(F.col("user_bucket").isin(*buckets))
     if up_to_version is not None:
         history = history.filter(F.col("version") <= up_to_version)
     if users is not None:
@@ -121,9 +131,12 @@ def start_rescoring(stream: DataFrame, work_dir: str, available_now: bool = True
         awareness = changes.rescore_awareness(metrics, users)
         # The batch's users' rows before and after are small and feed four
         # writes; keep them for the batch instead of recomputing each time.
-        before = current_scores(spark, work_dir, up_to_version=version - 1, users=users).persist()
+        before = current_scores(
+            spark, work_dir, up_to_version=version - 1, users=users, buckets=touched["b"]
+        ).persist()
         changed = changes.rescore(before, awareness).filter("updated").persist()
-        write_table(changes.history_rows(changed, version, F.lit(committed)), p["history"], partition_by=["version"])
+        write_table(_bucketed(changes.history_rows(changed, version, F.lit(committed))), p["history"],
+                    partition_by=["version", "user_bucket"])
         recs = changes.recommend_modules(changed, F.lit(committed))
         write_table(recs.withColumn("version", F.lit(version).cast("long")), p["recommendations"],
                     partition_by=["version"])
