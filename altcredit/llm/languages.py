@@ -61,42 +61,58 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     return train(Words(texts), labels, names)
 
 
+def _labels(model: Model | None, text: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """Language, score and words by language of every text."""
+    rows = len(text)
+    known = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    if model is None:
+        return pa.array([UNKNOWN] * rows), np.zeros(rows), pa.array([{}] * rows, pa.map_(pa.string(), pa.int64()))
+    chains, names = Words(text), pa.array(model.labels)
+    found = model.probabilities(chains)
+    count = np.diff(chains.bounds)
+    owner, best = np.repeat(np.arange(rows), count), found.argmax(axis=1)
+    sums = np.stack([np.bincount(owner, found[:, k], rows) for k in range(len(names))], axis=1)
+    words = np.stack([np.bincount(owner[best == k], minlength=rows) for k in range(len(names))], axis=1)
+    lang = pc.if_else(pa.array(known), names.take(pa.array(sums.argmax(axis=1))), UNKNOWN)
+    score = np.where(known, np.clip(sums.max(axis=1) / np.maximum(1, count), 0, 1), 0.0)
+    used = known[:, None] & (words > 0)
+    ends = pa.array(np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32))
+    return lang, score, pa.MapArray.from_arrays(ends, names.take(pa.array(np.nonzero(used)[1])), pa.array(words[used].astype(np.int64)))
+
+
 def label_languages(documents: DataFrame, model: Model | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``words`` (how many words each language has)."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
             for part in slices(batch):
-                text = part.column("text")
-                known = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-                if model is None:
-                    known[:] = False
-                    names, shares, words = [UNKNOWN], np.zeros((part.num_rows, 1)), np.zeros((part.num_rows, 1), np.int64)
-                else:
-                    chains = Words(text)
-                    found = model.probabilities(chains)
-                    owner = np.repeat(np.arange(part.num_rows), np.diff(chains.bounds))
-                    count = np.maximum(1, np.diff(chains.bounds))[:, None]
-                    names = model.labels
-                    shares = np.stack([np.bincount(owner, found[:, k], part.num_rows) for k in range(len(names))], axis=1) / count
-                    best = found.argmax(axis=1)
-                    words = np.stack([np.bincount(owner[best == k], minlength=part.num_rows) for k in range(len(names))], axis=1)
-                winner = shares.argmax(axis=1)
-                lang = pc.if_else(pa.array(known), pa.array(names).take(pa.array(winner)), UNKNOWN)
-                score = np.where(known, np.clip(shares.max(axis=1), 0, 1), 0.0)
-                used = known[:, None] & (words > 0)
-                offsets = pa.array(np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32))
-                switched = pa.MapArray.from_arrays(
-                    offsets, pa.array(names).take(pa.array(np.nonzero(used)[1])), pa.array(words[used].astype(np.int64)))
+                lang, score, words = _labels(shared.value, part.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), lang, pa.array(score), switched], names=["doc_id", "lang_pred", "score", "words"])
+                    [part.column("doc_id"), lang, pa.array(score), words], names=["doc_id", "lang_pred", "score", "words"])
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(label, "doc_id long, lang_pred string, score double, words map<string,long>")
 
 
+def keep_known_languages(documents: DataFrame, model: Model | None, text_col: str = "text", min_score: float = 0.0) -> DataFrame:
+    """``documents`` without texts of language ``und`` or a score under ``min_score``, columns unchanged.
+
+    Without a model only texts that have no letter go.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text_col):
+                lang, score, _ = _labels(shared.value, part.column(text_col))
+                yield part.filter(pc.and_(pc.not_equal(lang, UNKNOWN), pa.array(score >= min_score)))
+
+    if model is None:
+        return documents.filter(F.col(text_col).rlike(r"\p{L}"))
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's language, learned from the documents outside the held-out fold."""
     documents = read_documents(spark, source_dir)

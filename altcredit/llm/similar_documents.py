@@ -192,6 +192,16 @@ def link_similar(
         F.when(has_id, F.coalesce("links", F.lit(0))).otherwise(0).cast("long").alias("links"))
 
 
+def drop_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``documents`` with one document (id) of every linked group, the one with the smallest id; columns unchanged."""
+    linked = link_similar(documents, id_col, text_col)
+    gone = (
+        linked.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("class_id")).alias("stays")).filter("NOT stays")
+        .select(F.col("doc_id").alias("_gone"))
+    )
+    return documents.join(gone, documents[id_col].cast("long") == F.col("_gone"), "left_anti")
+
+
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of near copies and the number of documents it is linked to."""
     return link_similar(read_documents(spark, source_dir))
