@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from altcredit.llm.inputs import read_corpus_table, read_documents, stored
-from altcredit.llm.ngrams import mixed, odd_numbers, slices
+from altcredit.llm.ngrams import mixed, odd_numbers, slices, split_words
 
 WINDOW = 8
 #: Ordinary words that a window needs to tell anything.
@@ -55,20 +55,16 @@ class Templates:
     """Template words of a column of texts, laid end to end."""
 
     def __init__(self, texts: pa.Array):
-        texts = pc.utf8_trim_whitespace(pc.fill_null(texts, ""))
-        split = pc.utf8_split_whitespace(texts)
-        counts = pc.list_value_length(split).to_numpy()
-        self.bounds = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-        words = split.flatten().dictionary_encode()
+        words, self.bounds = split_words(texts)
         self.at, raw = words.indices.to_numpy(), words.dictionary
         self.values = pc.utf8_lower(pc.utf8_trim(raw, characters=PUNCTUATION))
         flag = lambda found: found.to_numpy(zero_copy_only=False)[self.at]
         number = flag(pc.or_(pc.match_substring_regex(self.values, NUMBER), pc.is_in(self.values, pa.array(NUMBER_WORDS))))
         unit = flag(pc.is_in(self.values, pa.array(UNITS)))
-        capital = flag(pc.match_substring_regex(raw, r"^[\"'(\[«“]*\p{Lu}"))
+        capital = flag(pc.match_substring_regex(raw, r"^[\"'(\[«“]*\p{Lu}(\p{Ll}|\P{L}|$)"))
         ends = flag(pc.match_substring_regex(raw, r"[.!?:][\"')\]»”]*$"))
         first = np.zeros(len(self.at) + 1, bool)
-        first[self.bounds[:-1]] = True
+        first[self.bounds] = True
         opens = first[:-1] | np.concatenate([[True], ends[:-1]])[: len(self.at)]
         after_number = np.concatenate([[False], number[:-1]])[: len(self.at)] & ~first[:-1]
         self.kinds = np.select([number, unit & after_number, capital & ~opens], [NUMBER_SLOT, UNIT_SLOT, NAME_SLOT], PLAIN)

@@ -1,7 +1,7 @@
 """A linear-chain conditional random field over the words of a text.
 
 A word's labels are scored from hashed features: the word itself, its first
-and last letters and its runs of three letters.  Learned transitions tie
+and last letters, its runs of three letters, and one that all words share.  Learned transitions tie
 neighbouring words together, and the forward-backward algorithm gives every
 word's label probabilities.  Training runs on a bounded sample; the model has a
 fixed size.
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from altcredit.llm.ngrams import mixed
+from altcredit.llm.ngrams import mixed, split_words
 
 PUNCTUATION = ".,;:!?\"'`()[]{}<>*_|&%$#«»“”‘’…-+="
 FEATURES = 2**18
@@ -47,10 +47,7 @@ class Words:
     """The words of a column of texts end to end, and the different ones among them."""
 
     def __init__(self, texts: pa.Array):
-        texts = pc.utf8_trim_whitespace(pc.fill_null(texts, ""))
-        split = pc.utf8_split_whitespace(texts)
-        self.bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64)])
-        words = split.flatten().dictionary_encode()
+        words, self.bounds = split_words(texts)
         folded = pc.utf8_lower(pc.utf8_trim(words.dictionary, characters=PUNCTUATION)).dictionary_encode()
         self.different = folded.dictionary
         self.at = folded.indices.to_numpy()[words.indices.to_numpy()]
@@ -62,7 +59,7 @@ def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
     ends = np.cumsum(lengths)
     starts, every = ends - lengths, np.arange(len(lengths))
-    owners, features = [every], []
+    owners, features = [every, every], [np.full(len(lengths), 9, np.uint64)]  # one feature that all words share
 
     place = np.arange(len(letters)) - np.repeat(starts, lengths)
     spread = np.concatenate([[0], np.cumsum(mixed(letters + (place.astype(np.uint64) << np.uint64(32))), dtype=np.uint64)]).astype(np.uint64)

@@ -35,19 +35,22 @@ def slices(batch: pa.RecordBatch, text_col: str = "text", size: int = SLICE_BYTE
         start = stop
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all texts, and where each text's words start and the last ends."""
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of all texts end to end, and each text's bounds; null has none."""
     texts = pc.utf8_trim_whitespace(pc.fill_null(texts, ""))
     split = pc.utf8_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
+    words, counts = split.flatten(), pc.list_value_length(split).to_numpy()
+    full = pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    if not full.all():  # an empty text splits into one empty word
+        words, counts = words.filter(pa.array(np.repeat(full, counts))), np.where(full, counts, 0)
+    return words.dictionary_encode(), np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts, and each text's bounds."""
+    words, bounds = split_words(texts)
     values = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
-    hashes = values[words.indices.to_numpy()] if len(values) else np.zeros(0, np.uint64)
-    counts = pc.list_value_length(split).to_numpy()
-    empty = pc.equal(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    if empty.any():  # an empty text splits into one empty word
-        hashes = hashes[~np.repeat(empty, counts)]
-        counts = np.where(empty, 0, counts)
-    return hashes, np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    return (values[words.indices.to_numpy()] if len(values) else np.zeros(0, np.uint64)), bounds
 
 
 def hashed_ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:

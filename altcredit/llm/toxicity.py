@@ -35,6 +35,8 @@ TEXTS_PER_LABEL = 2500
 STEMS = (4, 5, 6, 7)
 #: Times as frequent in toxic texts, and toxic texts it occurs in, for a word to count as toxic.
 MIN_LIFT, MIN_TEXTS = 8.0, 5
+#: Words under this probability count as plain, or a long text's many words would add up.
+NOISE = 0.05
 FOLDS, HELD_OUT_FOLD = 5, 0
 
 
@@ -54,6 +56,7 @@ def evidence(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """What a text's score rests on: its toxic words' expected number and share, and the clearest one."""
     count = np.diff(bounds)
     owner = np.repeat(np.arange(len(count)), count)
+    found = np.where(found >= NOISE, found, 0.0)
     expected = np.bincount(owner, found, len(count))
     clearest = np.zeros(len(count))
     np.maximum.at(clearest, owner, found)
