@@ -133,5 +133,3 @@ INDEX_PROBES = 2
 BROADCAST_ROW_LIMIT = 200_000
 # Largest vector corpus (bytes of float64 values) that retrieval ships to every task.
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
-# Largest lesson library whose module ids are written into a plan as a literal list.
-INLINE_ID_LIMIT = 10_000

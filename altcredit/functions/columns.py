@@ -38,8 +38,8 @@ def ratio_half_up(num: Column, den: Column, digits: int) -> Column:
     denominator is zero or NULL.
     """
     scale = 10**digits
-    n = num.cast("long")
-    d = den.cast("long")
+    n = num.cast("decimal(28,0)")
+    d = den.cast("decimal(28,0)")
     a = F.abs(n) * F.lit(2 * scale) + F.abs(d)
     b = F.when(d != 0, F.abs(d) * 2)
     # Exact integer floor division: (a - a mod b) is a multiple of b.

@@ -33,13 +33,12 @@ from pyspark.sql.window import Window
 
 from altcredit import config
 
-MAX_TREE_NODES = 1_000_000
 BLOCK_ROWS = 256
 
 
 def read_tree_nodes(spark: SparkSession, model_path: str) -> pd.DataFrame:
-    """Node table of a saved tree-ensemble model (size checked before collecting)."""
-    nodes = spark.read.parquet(f"{model_path}/data").select(
+    """Node table of a saved tree-ensemble model; the model's rounds and depth bound its size."""
+    return spark.read.parquet(f"{model_path}/data").select(
         "treeID",
         F.col("nodeData.id").alias("id"),
         F.col("nodeData.prediction").alias("prediction"),
@@ -49,11 +48,7 @@ def read_tree_nodes(spark: SparkSession, model_path: str) -> pd.DataFrame:
         F.col("nodeData.split.featureIndex").alias("feature"),
         F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"),
         F.col("nodeData.split.numCategories").alias("categories"),
-    )
-    n = nodes.count()
-    if n > MAX_TREE_NODES:
-        raise ValueError(f"model of {n} nodes is too large to ship to the tasks")
-    return nodes.toPandas()
+    ).toPandas()
 
 
 def leaf_table(nodes: pd.DataFrame, tree_weights, slots: int = config.GBT_DEPTH):

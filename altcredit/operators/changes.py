@@ -248,3 +248,19 @@ def score_journey(history: DataFrame) -> DataFrame:
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def score_drift(history: DataFrame) -> DataFrame:
+    """Per history version and segment: users, mean score and the share of each band.
+
+    A version covers every user: each one's row holds until the user's next
+    version, so the history is expanded once instead of read per version.
+    """
+    later = F.lead("version").over(Window.partitionBy("user_id").orderBy("version"))
+    last = history.agg(F.max("version").alias("_last"))
+    rows = history.select("user_id", "segment", "score", "score_band", "version", later.alias("_next")).join(last)
+    until = F.coalesce(F.col("_next") - 1, F.col("_last"))
+    standing = rows.select("segment", "score", "score_band", F.explode(F.sequence("version", until)).alias("version"))
+    share = lambda band: F.avg((F.col("score_band") == band).cast("double")).alias(f"{band.lower().replace(' ', '_')}_share")
+    return standing.groupBy("version", "segment").agg(
+        F.count(F.lit(1)).alias("users"), F.avg("score").alias("avg_score"), *(share(band) for band in config.BAND_NAMES))

@@ -436,7 +436,7 @@ def feature_store(
             src = {"bank_account_vintage_months": "_vintage", "address_stability_years": "_address"}.get(
                 PROFILE_INPUTS[name], PROFILE_INPUTS[name]
             )
-            inputs.append(F.col(src).cast("int").cast("double").alias(name))
+            inputs.append(F.col(src).cast("double").alias(name))
         else:
             inputs.append(F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name))
     cols = [

@@ -39,14 +39,6 @@ def flatten_quiz_bank(modules: DataFrame) -> DataFrame:
     )
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Broadcast hint for a lookup table whose row count is checked first."""
-    n = df.count()
-    if n > config.BROADCAST_ROW_LIMIT:
-        return df
-    return F.broadcast(df)
-
-
 def grade_quizzes(answers: DataFrame, modules: DataFrame) -> DataFrame:
     """Grade every quiz attempt against the answer key.
 
@@ -57,11 +49,11 @@ def grade_quizzes(answers: DataFrame, modules: DataFrame) -> DataFrame:
     """
     bank = flatten_quiz_bank(modules)
     per_module = bank.groupBy("module_id").agg(F.count(F.lit(1)).alias("questions"))
-    key = _small(
+    key = (
         bank.select("quiz_id", "module_id", "correct_answer_index")
         .join(per_module, "module_id")
         .join(modules.select("module_id", F.col("topic").alias("topic_category"),
-                             F.col("difficulty").cast("int").alias("difficulty_level")), "module_id"),
+                             F.col("difficulty").cast("int").alias("difficulty_level")), "module_id")
     )
     once = answers.dropDuplicates(["user_id", "quiz_id", "attempt"])
     graded = once.join(key, "quiz_id").groupBy("user_id", "module_id", "attempt").agg(
@@ -102,28 +94,21 @@ def graded_engagement_rows(graded: DataFrame) -> DataFrame:
     )
 
 
-def module_ids(modules: DataFrame) -> list[str]:
-    """Module ids of the library, sorted; the library size is checked first."""
-    n = modules.count()
-    if n > config.INLINE_ID_LIMIT:
-        raise ValueError(f"lesson library of {n} modules is too large to inline")
-    return sorted(r.module_id for r in modules.select("module_id").collect())
-
-
 def module_progress(graded: DataFrame, modules: DataFrame) -> DataFrame:
     """Per user: modules passed, share of the library passed, modules still open.
 
-    The per-user set of passed modules is bounded by the library size.
+    The per-user set of passed modules is bounded by the library size.  The
+    library's ids join every user as the one row of an aggregate.
     """
-    all_ids = module_ids(modules)
-    library = F.array(*[F.lit(m) for m in all_ids]) if all_ids else F.array().cast("array<string>")
+    library = modules.agg(F.array_sort(F.collect_list("module_id")).alias("_library"))
     per_user = graded.groupBy("user_id").agg(
         F.collect_set(F.when(F.col("passed"), F.col("module_id"))).alias("_passed")
     )
-    return per_user.select(
+    total = F.size("_library").cast("long")
+    return per_user.join(library).select(
         "user_id",
         F.size("_passed").cast("long").alias("modules_passed"),
-        F.lit(len(all_ids)).cast("long").alias("total_modules"),
-        F.try_divide(F.size("_passed").cast("double"), F.lit(float(len(all_ids)))).alias("progress"),
-        F.array_sort(F.array_except(library, F.col("_passed"))).alias("open_modules"),
+        total.alias("total_modules"),
+        F.try_divide(F.size("_passed").cast("double"), total.cast("double")).alias("progress"),
+        F.array_sort(F.array_except("_library", "_passed")).alias("open_modules"),
     )

@@ -156,16 +156,9 @@ def segment_index_table(spark: SparkSession, features: DataFrame, index: StringI
     return table
 
 
-def training_partitions(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Repartition training rows to about ``rows_per_partition`` each.
-
-    Iterative learners run several jobs per round; on few rows the task
-    count, not the data, sets the time, while on many rows this still
-    spreads the work over every executor.
-    """
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    return df.repartition(parts)
+def training_partitions(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread training rows over ``partitions`` tasks, by default one for each of the cluster's cores."""
+    return df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)
 
 
 def meta_assembler(variant: str) -> VectorAssembler:
@@ -204,19 +197,24 @@ def meta_probability(rows: DataFrame, gbt, variant: str = "v2") -> DataFrame:
     ).drop(f"_m_{variant}", f"_mp_{variant}", f"_mr_{variant}", f"_my_{variant}")
 
 
-def cluster_users(features: DataFrame, k: int = config.KMEANS_K, seed: int = config.SEED) -> DataFrame:
+def cluster_users(features: DataFrame, k: int = config.KMEANS_K, seed: int = config.SEED, starts: int = 10) -> DataFrame:
     """``user_id, cluster_id``: k-means on the centred, unit-deviation cluster inputs.
 
-    k-means runs until no centre moves, so the result is a fixed point:
+    The tightest clusters of ``starts`` runs from different centres count.
+    Each run goes on until no centre moves, so the result is a fixed point:
     every user sits with the nearest of the means of the final clusters.
     """
-    pipe = Pipeline(stages=[
+    scale = Pipeline(stages=[
         VectorAssembler(inputCols=CLUSTER_INPUTS, outputCol="_c_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_c_raw", outputCol="_c_std", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, featuresCol="_c_std", predictionCol="cluster_id", maxIter=1000, tol=0.0),
     ])
-    model = pipe.fit(features)
-    return model.transform(features).select("user_id", F.col("cluster_id").cast("int"))
+    points = scale.fit(features).transform(features).select("user_id", "_c_std").persist()
+    runs = [
+        KMeans(k=k, seed=seed + i, featuresCol="_c_std", predictionCol="cluster_id", maxIter=1000, tol=0.0).fit(points)
+        for i in range(starts)
+    ]
+    best = min(runs, key=lambda run: run.summary.trainingCost)
+    return best.transform(points).select("user_id", F.col("cluster_id").cast("int"))
 
 
 def cluster_profile(clusters: DataFrame, features: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from altcredit.operators import changes, reports, summaries
 from altcredit.operators.scoring import POINT_COLUMNS
 from altcredit.plans.inputs import clean
 from altcredit.plans.reports import weighted_scores
-from altcredit.sources.tables import read_table, workspace, write_table
+from altcredit.sources.tables import read_table, replaced, workspace, write_table
 
 SNAPSHOT_CUTOFF = datetime(2025, 11, 1, tzinfo=timezone.utc)
 
@@ -50,10 +50,12 @@ def rescore_awareness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def update_matched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the component table by one with the changed users' awareness, and return it."""
     target = weighted_scores(spark, source_dir).select("user_id", *POINT_COLUMNS)
-    return changes.update_matched(
+    merged = changes.update_matched(
         target, _awareness(spark, source_dir), "user_id", {"financial_awareness_score": "financial_awareness_score"}
     )
+    return replaced(merged, f"{workspace(spark, source_dir)}/updated_components")
 
 
 def _rescored(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,11 +63,22 @@ def _rescored(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rescore(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _rescored(spark, source_dir).select(*changes.SCORE_COLUMNS)
+    """Merge new scores into the scores table, write them as a history version, return the table.
+
+    Scores are always computed from the state before the change, as version
+    1, so a second run writes the same tables again.
+    """
+    out = f"{workspace(spark, source_dir)}/rescored"
+    scores = replaced(_rescored(spark, source_dir), f"{out}/scores")
+    version = changes.history_rows(scores.filter("updated"), 1, F.current_timestamp())
+    write_table(version, f"{out}/score_history", partition_by=["version"])
+    return scores.select(*changes.SCORE_COLUMNS)
 
 
 def recommend_modules(spark: SparkSession, source_dir: str) -> DataFrame:
-    return changes.recommend_modules(_rescored(spark, source_dir).filter("updated"))
+    """Replace the recommendations table and return it."""
+    found = changes.recommend_modules(_rescored(spark, source_dir).filter("updated"))
+    return replaced(found, f"{workspace(spark, source_dir)}/recommendations")
 
 
 def score_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,6 +103,11 @@ def score_journey(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.score_journey(score_history(spark, source_dir))
 
 
+def score_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean score and band shares per segment, as the scores stood at each history version."""
+    return changes.score_drift(score_history(spark, source_dir))
+
+
 def engagement_rescore_cycle(
     spark: SparkSession,
     source_dir: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from altcredit.operators import cleaning, quality, summaries
 from altcredit.plans.inputs import clean, raw, raw_many
 from altcredit.sources.schemas import CLEANED_TABLES, RAW_TABLES
+from altcredit.sources.tables import replaced, workspace
 
 
 def clean_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,7 +56,9 @@ def expectation_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.validate_raw_tables(raw_many(spark, source_dir, CLEANED_TABLES))
+    """Replace the validation report and return it."""
+    found = quality.validate_raw_tables(raw_many(spark, source_dir, CLEANED_TABLES))
+    return replaced(found, f"{workspace(spark, source_dir)}/validation_report")
 
 
 def dataset_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +70,9 @@ def table_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.rejected_rows(raw_many(spark, source_dir, CLEANED_TABLES))
+    """Replace the quarantine table and return it."""
+    found = cleaning.rejected_rows(raw_many(spark, source_dir, CLEANED_TABLES))
+    return replaced(found, f"{workspace(spark, source_dir)}/quarantine")
 
 
 # Reference SQL (DuckDB dialect, raw tables as views by name).

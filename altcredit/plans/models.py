@@ -10,6 +10,9 @@ replaces exactly its own partition.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,27 +219,29 @@ def blend_score(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every borrower, replace the scores and component tables, add a history version."""
-    st = _state(spark, source_dir)
+    run_time = F.lit(datetime.now(timezone.utc))
     out = workspace(spark, source_dir)
     blended = _blended(spark, source_dir)
     scores = blended.select(
         "user_id", "score", score_band(F.col("score")).alias("score_band"),
         confidence_level(F.col("data_completeness")).alias("confidence"), *POINT_COLUMNS, "segment",
-        "data_completeness", F.lit("model").alias("score_method"), F.lit(st.run_time).alias("scored_at"),
+        "data_completeness", F.lit("model").alias("score_method"), run_time.alias("scored_at"),
     )
     write_table(scores, f"{out}/model_scores")
     stored = read_table(spark, f"{out}/model_scores")
     write_table(stored.select("user_id", *POINT_COLUMNS), f"{out}/component_scores")
     hist = f"{out}/model_score_history"
     version = _next_version(spark, hist)
-    write_table(changes.history_rows(stored, version, F.lit(st.run_time)), hist, partition_by=["version"])
+    write_table(changes.history_rows(stored, version, run_time), hist, partition_by=["version"])
     return stored
 
 
 def _next_version(spark: SparkSession, path: str) -> int:
     try:
         top = read_table(spark, path).agg(F.max("version")).first()[0]
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0
     return 0 if top is None else int(top) + 1
 

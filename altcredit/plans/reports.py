@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from altcredit.operators import features, reports, scoring
 from altcredit.plans.store import stored_features
 from altcredit.plans.inputs import clean
+from altcredit.sources.tables import replaced, workspace
 
 
 def weighted_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,7 +65,9 @@ def segment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def portfolio_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.portfolio_analytics(weighted_scores(spark, source_dir))
+    """Replace the portfolio table and return it."""
+    found = reports.portfolio_analytics(weighted_scores(spark, source_dir))
+    return replaced(found, f"{workspace(spark, source_dir)}/portfolio")
 
 
 def list_scores(spark: SparkSession, source_dir: str) -> DataFrame:

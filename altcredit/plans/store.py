@@ -9,7 +9,6 @@ tables once.  Fitted models are kept here too.  Pass ``rebuild=True`` to
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -17,7 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from altcredit.plans.batch import write_feature_table
-from altcredit.sources.tables import read_table
+from altcredit.sources.tables import absolute, read_table
 
 
 @dataclass
@@ -37,7 +36,7 @@ _STATES: dict[tuple[str, str], SessionState] = {}
 
 
 def state(spark: SparkSession, source_dir: str) -> SessionState:
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    key = (spark.sparkContext.applicationId, absolute(source_dir))
     if key not in _STATES:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         _STATES[key] = SessionState(f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}", now)

@@ -61,6 +61,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def replaced(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return the stored table."""
+    write_table(df, path)
+    return read_table(df.sparkSession, path)
+
+
 def write_tables(writes: list[tuple[DataFrame, str]], partition_by: list[str] | None = None,
                  concurrency: int = 4) -> None:
     """Replace several independent tables, submitting their jobs concurrently.
@@ -83,6 +89,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -90,7 +98,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def absolute(path: str) -> str:
+    """The same name for a folder from anywhere; an address with a scheme has one already."""
+    return path.rstrip("/") if "://" in path else os.path.abspath(path)
+
+
 def workspace(spark: SparkSession, source_dir: str) -> str:
     """Folder for the layered tables built from one source folder."""
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    key = hashlib.sha1(absolute(source_dir).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/altcredit/{key}"
