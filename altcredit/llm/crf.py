@@ -9,6 +9,7 @@ fixed size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,8 @@ FEATURES = 2**18
 PREFIXES, SUFFIXES = range(1, 8), range(1, 5)
 #: Words handled as one stretch; longer texts are joined from several.
 STRETCH = 256
+#: Words worked on at once; whole texts, so a longer text is a block of its own.
+BLOCK_WORDS = 400_000
 
 
 def bounded_sample(rows: DataFrame, label: str, text: str, per_label: int, longest: int = 100_000) -> DataFrame:
@@ -53,8 +56,12 @@ class Words:
         self.at = folded.indices.to_numpy()[words.indices.to_numpy()]
 
 
-def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_features(words: pa.Array, at_once: int = 50_000) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of word number and feature number."""
+    if len(words) > at_once:
+        starts = range(0, len(words), at_once)
+        parts = [word_features(words.slice(start, at_once), at_once) for start in starts]
+        return np.concatenate([own + start for start, (own, _) in zip(starts, parts)]), np.concatenate([f for _, f in parts])
     letters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
     lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
     ends = np.cumsum(lengths)
@@ -94,7 +101,19 @@ class Model:
 
     def probabilities(self, words: Words) -> np.ndarray:
         """Label probabilities of every word, given its whole text."""
-        return forward_backward(self.word_scores(words.different)[words.at], words.bounds, self.transitions)[0]
+        scores, found = self.word_scores(words.different), np.empty((len(words.at), len(self.labels)))
+        for at, bounds in blocks(words.bounds):
+            found[at] = forward_backward(scores[words.at[at]], bounds, self.transitions)[0]
+        return found
+
+
+def blocks(bounds: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Consecutive texts of about ``BLOCK_WORDS`` words: where their words lie, and their bounds from there."""
+    first = 0
+    while first < len(bounds) - 1:
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + BLOCK_WORDS, "right")) - 1)
+        yield slice(int(bounds[first]), int(bounds[last])), bounds[first : last + 1] - bounds[first]
+        first = last
 
 
 def _normal(x: np.ndarray) -> np.ndarray:
@@ -183,15 +202,17 @@ def train(words: Words, labels: np.ndarray, names: list, rounds: int = 40, rate:
     inner[words.bounds[:-1][np.diff(words.bounds) > 0]] = False
     seen = np.flatnonzero(inner)
     true_moves = np.bincount(labels[seen - 1] * len(names) + labels[seen], minlength=len(names) ** 2).reshape(len(names), -1)
-    target = np.eye(len(names))[labels]
+    count = len(words.different)
+    true = np.stack([np.bincount(words.at[labels == k], minlength=count) for k in range(len(names))], axis=1)
     means = [np.zeros_like(model.weights), np.zeros_like(model.transitions)]
     squares = [np.zeros_like(m) for m in means]
     for i in range(1, rounds + 1):
-        scores = model.scores(owners, features, len(words.different))[words.at]
-        found, moves = forward_backward(scores, words.bounds, model.transitions, count_moves=True)
-        missing = target - found
-        by_word = [np.bincount(words.at, missing[:, k], len(words.different)) for k in range(len(names))]
-        up = np.stack([np.bincount(features, w[owners], FEATURES) for w in by_word], axis=1) / len(labels)
+        scores, missing, moves = model.scores(owners, features, count), true.astype(np.float64), 0.0
+        for at, bounds in blocks(words.bounds):
+            found, moved = forward_backward(scores[words.at[at]], bounds, model.transitions, count_moves=True)
+            missing -= np.stack([np.bincount(words.at[at], found[:, k], count) for k in range(len(names))], axis=1)
+            moves = moves + moved
+        up = np.stack([np.bincount(features, missing[owners, k], FEATURES) for k in range(len(names))], axis=1) / len(labels)
         for value, gradient, mean, square in zip(
                 (model.weights, model.transitions), (up - shrink * model.weights, (true_moves - moves) / len(labels)), means, squares):
             mean += 0.1 * (gradient - mean)

@@ -138,7 +138,9 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labels outside the held-out fold."""
     documents = read_documents(spark, source_dir)
     held_out = in_fold(F.col("doc_id"), FOLDS, HELD_OUT_FOLD)
-    labels = read_corpus_table(spark, source_dir, "labels").select("doc_id", "toxic")
-    labelled = documents.select("doc_id", "text").join(labels.filter(~held_out), "doc_id")
+    labels = read_corpus_table(spark, source_dir, "labels").select("doc_id", "toxic").filter("toxic IN (0, 1)")
+    # Twice the texts that training takes, as some are copies or too long; a bounded number, so they can be broadcast.
+    sample = bounded_sample(labels.filter(~held_out), "toxic", "doc_id", 2 * TEXTS_PER_LABEL)
+    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     scored = score_toxicity(documents, fit_toxicity(labelled))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_at")
