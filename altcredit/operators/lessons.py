@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from altcredit import config
+from altcredit.functions.columns import clean_key, clean_label
+from altcredit.operators.cleaning import score_category
 
 
 def flatten_corpus(modules: DataFrame) -> DataFrame:
@@ -94,6 +96,24 @@ def graded_engagement_rows(graded: DataFrame) -> DataFrame:
     )
 
 
+#: Time that a quiz attempt counts for, as answers carry none.
+QUIZ_SECONDS = 600
+
+
+def with_quiz_attempts(literacy: DataFrame, graded: DataFrame) -> DataFrame:
+    """Clean lesson events and graded quiz attempts as one engagement table.
+
+    Every attempt is a row of its own, failed ones too.  Columns that a quiz
+    doesn't fill are null; attempts without user are left out.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("answered_at") / 86400).cast("int"))  # in UTC
+    attempts = graded.select(
+        clean_key("user_id").alias("user_id"), "module_id", clean_label("topic_category").alias("topic_category"),
+        "quiz_score", "completion_flag", F.lit(QUIZ_SECONDS).alias("time_spent_seconds"), day.alias("session_date"),
+        score_category(F.col("quiz_score")).alias("score_category"))
+    return literacy.unionByName(attempts.filter("user_id IS NOT NULL"), allowMissingColumns=True)
+
+
 def module_progress(graded: DataFrame, modules: DataFrame) -> DataFrame:
     """Per user: modules passed, share of the library passed, modules still open.
 

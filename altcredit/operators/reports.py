@@ -253,3 +253,25 @@ def component_breakdown(scores: DataFrame) -> DataFrame:
         ratio_half_up(hundred_x, maxp, 1).alias("pct_of_max"),
         F.when(hundred_x > maxp * 70, "green").when(hundred_x > maxp * 40, "amber").otherwise("red").alias("tier"),
     )
+
+
+def approval_fairness(scores: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Approval rate of every gender, state and language group, against the best-placed group of its attribute.
+
+    ``approval_ratio`` is null where nobody of the attribute is approved,
+    ``good_approval_rate`` (among borrowers who repaid) where nobody repaid.
+    """
+    attributes = ("gender", "state", "language_pref")
+    groups = F.explode(F.array(*(F.struct(F.lit(a).alias("attribute"), F.col(a).alias("group_value")) for a in attributes)))
+    rows = scores.select("user_id", (F.col("score") >= config.APPROVAL_CUTOFF).alias("approved")).join(
+        profiles.select("user_id", "default_flag", groups.alias("g")), "user_id")
+    good = ~F.col("default_flag")
+    counted = rows.groupBy("g.attribute", "g.group_value").agg(
+        F.count(F.lit(1)).alias("users"),
+        (F.count_if("approved") / F.count(F.lit(1))).alias("approval_rate"),
+        F.count_if(good).alias("good_users"),
+        F.try_divide(F.count_if(good & F.col("approved")).cast("double"), F.count_if(good).cast("double")).alias("good_approval_rate"),
+    )
+    best = F.max("approval_rate").over(Window.partitionBy("attribute"))  # one row per group: few
+    return counted.select("attribute", "group_value", "users", "approval_rate",
+                          F.try_divide("approval_rate", best).alias("approval_ratio"), "good_users", "good_approval_rate")

@@ -15,8 +15,9 @@ from altcredit import config
 from altcredit.operators import lessons, retrieval
 from altcredit.operators.messages import distinct_messages
 from altcredit.functions.text import classify_intent
-from altcredit.plans.inputs import raw
-from altcredit.sources.tables import workspace
+from altcredit.operators.summaries import engagement_metrics
+from altcredit.plans.inputs import clean, raw
+from altcredit.sources.tables import replaced, workspace
 
 
 def flatten_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,6 +124,13 @@ def append_graded_rows(spark: SparkSession, graded: DataFrame, path: str) -> Non
     rows.write.mode("append").parquet(path)
 
 
+def quiz_engagement_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Engagement metrics over lesson events and quiz attempts together; replaces the merged table."""
+    graded = lessons.grade_quizzes(raw(spark, source_dir, "quiz_answers"), raw(spark, source_dir, "lesson_modules"))
+    merged = lessons.with_quiz_attempts(clean(spark, source_dir, "literacy_engagement"), graded)
+    return engagement_metrics(replaced(merged, f"{workspace(spark, source_dir)}/merged_engagement"))
+
+
 def module_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     modules = raw(spark, source_dir, "lesson_modules")
     graded = lessons.grade_quizzes(raw(spark, source_dir, "quiz_answers"), modules)

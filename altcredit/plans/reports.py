@@ -76,3 +76,7 @@ def list_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def component_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.component_breakdown(weighted_scores(spark, source_dir))
+
+
+def approval_fairness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approval_fairness(weighted_scores(spark, source_dir), clean(spark, source_dir, "user_profiles"))

@@ -15,7 +15,8 @@ Per micro-batch:
    the starting scores table.  The history is partitioned by version and
    user bucket, so finding the batch's users' current rows reads only
    their buckets;
-6. module recommendations of the changed users are written, and the
+6. module recommendations of the changed users are written, their current
+   ones are replaced or withdrawn in a table of their own, and the
    per-segment portfolio is refreshed from a score histogram (users per
    segment, score, band and confidence) that is updated with the changed
    users' old and new rows only, so a batch never rescans all scores.
@@ -42,6 +43,7 @@ def paths(work_dir: str) -> dict[str, str]:
         "events": f"{root}/clean_events",
         "history": f"{root}/score_history",
         "recommendations": f"{root}/recommendations",
+        "current_recommendations": f"{root}/current_recommendations",
         "portfolio": f"{root}/portfolio",
         "histogram": f"{root}/score_histogram",
         "checkpoint": f"{root}/_checkpoint",
@@ -101,6 +103,37 @@ def current_scores(spark: SparkSession, work_dir: str, up_to_version: int | None
     return scores.join(segments, "user_id", "left")
 
 
+def _latest_recommendations(spark: SparkSession, work_dir: str, before_version: int | None = None) -> DataFrame:
+    """Each user bucket as its newest version (below ``before_version``) left it."""
+    rows = read_table(spark, paths(work_dir)["current_recommendations"])
+    if before_version is not None:
+        rows = rows.filter(F.col("version") < before_version)
+    newest = rows.groupBy("user_bucket").agg(F.max("version").alias("version"))
+    return rows.join(F.broadcast(newest), ["user_bucket", "version"])  # a row per bucket
+
+
+def update_recommendations(spark: SparkSession, work_dir: str, changed: DataFrame, recommended: DataFrame,
+                           version: int, buckets: list[int]) -> None:
+    """Write the buckets of the ``changed`` users anew: theirs from ``recommended``, the others' as they were.
+
+    A user who needs no modules any more stays as a row without modules, so a
+    bucket's newest version always exists.  A repeated batch starts from the
+    versions before it and writes the same rows.
+    """
+    rows = changed.select("user_id").join(recommended, "user_id", "left")
+    if version > 1:
+        others = _latest_recommendations(spark, work_dir, version).filter(F.col("user_bucket").isin(*buckets))
+        rows = rows.unionByName(others.join(changed, "user_id", "left_anti").select(*rows.columns))
+    write_table(_bucketed(rows).withColumn("version", F.lit(version).cast("long")),
+                paths(work_dir)["current_recommendations"], partition_by=["user_bucket", "version"])
+
+
+def current_recommendations(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Modules recommended to each borrower now."""
+    return _latest_recommendations(spark, work_dir).filter("recommended_modules IS NOT NULL").select(
+        "user_id", "segment", "current_awareness_score", "recommended_modules", "estimated_improvement", "priority")
+
+
 def start_rescoring(stream: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
     """Start the rescoring stream over raw ``literacy_engagement`` rows.
 
@@ -140,6 +173,7 @@ def start_rescoring(stream: DataFrame, work_dir: str, available_now: bool = True
         recs = changes.recommend_modules(changed, F.lit(committed))
         write_table(recs.withColumn("version", F.lit(version).cast("long")), p["recommendations"],
                     partition_by=["version"])
+        update_recommendations(spark, work_dir, changed, recs, version, touched["b"])
         removed = before.join(changed.select("user_id"), "user_id", "left_semi")
         hist = reports.update_histogram(latest_histogram(spark, work_dir, version - 1), removed, changed).persist()
         write_table(hist.withColumn("version", F.lit(version).cast("long")), p["histogram"], partition_by=["version"])

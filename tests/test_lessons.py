@@ -1,8 +1,10 @@
 """Quiz grading and progress on hand-made answers."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from altcredit.operators import lessons
+from altcredit.operators.lessons import with_quiz_attempts
+from altcredit.operators.summaries import engagement_metrics
 
 MODULE_SCHEMA = (
     "module_id string, title string, topic string, difficulty int, score_component string, chunks array<string>, "
@@ -54,3 +56,15 @@ def test_grade_quizzes_and_progress(spark):
     prog = {r.user_id: r for r in lessons.module_progress(graded, _modules(spark)).collect()}
     assert prog["U1"].modules_passed == 1 and prog["U1"].open_modules == ["M2"]
     assert prog["U2"].progress == 0.5 and prog["U2"].open_modules == ["M1"]
+
+
+def test_quiz_attempts_count_as_engagement(spark):
+    event = spark.createDataFrame(
+        [("u", "LIT_001", "savings", 80, True, 1200, "excellent", date(2025, 8, 1))],
+        "user_id string, module_id string, topic_category string, quiz_score int, completion_flag boolean, "
+        "time_spent_seconds int, score_category string, session_date date")
+    failed = spark.createDataFrame(
+        [(" u", "LIT_002", "credit", 50, False, datetime(2025, 8, 2, 23, 59)), (None, "LIT_002", "credit", 50, False, None)],
+        "user_id string, module_id string, topic_category string, quiz_score int, completion_flag boolean, answered_at timestamp")
+    row = engagement_metrics(with_quiz_attempts(event, failed)).collect()
+    assert [tuple(r) for r in row] == [("u", 2, 2, 1, 65.0, 50.0, 0.5, date(2025, 8, 2), 0.7)]

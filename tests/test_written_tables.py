@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from altcredit.functions.columns import ratio_half_up
 from altcredit.operators.changes import score_drift
+from altcredit.operators.reports import approval_fairness
 from altcredit.plans import changes, clean_layer, reports
 from altcredit.plans.store import stored_features
 from altcredit.sources.tables import read_table, workspace
@@ -52,3 +53,14 @@ def test_drift_counts_users_that_were_not_rescored(spark):
     got = {(r.version, r.segment): (r.users, r.avg_score, r.excellent_share, r.good_share, r.fair_share, r.insufficient_data_share) for r in found.collect()}
     assert got == {(0, "s"): (2, 700.0, 0.5, 0.0, 0.5, 0.0), (1, "s"): (2, 750.0, 0.5, 0.5, 0.0, 0.0),
                    (0, None): (1, 100.0, 0.0, 0.0, 0.0, 1.0), (1, None): (1, 100.0, 0.0, 0.0, 0.0, 1.0)}
+
+
+def test_approval_is_compared_with_the_best_placed_group(spark):
+    scores = spark.createDataFrame([("a", 500), ("b", 499), ("c", 900), ("d", 0)], "user_id string, score int")
+    profiles = spark.createDataFrame(
+        [("a", "F", "X", None, False), ("b", "F", "X", None, True), ("c", "M", "X", None, False), ("d", None, "X", None, None)],
+        "user_id string, gender string, state string, language_pref string, default_flag boolean")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in approval_fairness(scores, profiles).collect()}
+    assert got == {
+        ("gender", "F"): (2, 0.5, 0.5, 1, 1.0), ("gender", "M"): (1, 1.0, 1.0, 1, 1.0), ("gender", None): (1, 0.0, 0.0, 0, None),
+        ("state", "X"): (4, 0.5, 1.0, 2, 1.0), ("language_pref", None): (4, 0.5, 1.0, 2, 1.0)}
