@@ -12,11 +12,12 @@ ordered in rounds: calls that wait for nothing come first, then those that
 waited for them.  A conversation of any size is spread over all tasks.
 
 Defined cases: an id that a conversation uses for several calls means the
-first; the same holds for results.  A call without result, or a result
-without call, is returned with that problem named.  References to unknown
-calls are problems too and don't wait; calls that wait for each other have no
-``stage``.  Rows without conversation or call id link to nothing and are
-returned alone.  Empty tables give an empty result.
+first; the same holds for results.  Later calls and results of that id are
+rows of their own, with that problem named.  A call without result, or a
+result without call, is returned with that problem named too.  References to
+unknown calls are problems and don't wait; calls that wait for each other have
+no ``stage``.  Rows without conversation or call id link to nothing and are
+returned one by one.  Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -96,52 +97,70 @@ def _serialise(schemas: dict[str, dict]):
 
 
 def _stages(waits: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``stage`` of calls that wait (for ``needs``); null for those in a circle."""
+    """``row`` and ``stage`` of calls that wait (for the row in ``needs``); null for those in a circle."""
     left, done, stage = stored(waits), None, 0
     while not left.isEmpty():
         stage += 1
-        open_calls = left.select(*KEY).distinct()
-        still = stored(left.join(open_calls.withColumnRenamed("call_id", "needs"), ["conv_id", "needs"], "left_semi").select(*left.columns))
+        open_calls = left.select("row").distinct()
+        still = stored(left.join(open_calls.withColumnRenamed("row", "needs"), "needs", "left_semi").select(*left.columns))
         circle = still.count() == left.count()
-        free = open_calls if circle else open_calls.join(still.select(*KEY).distinct(), KEY, "left_anti")
+        free = open_calls if circle else open_calls.join(still.select("row").distinct(), "row", "left_anti")
         free = free.withColumn("stage", F.lit(None if circle else stage).cast("int"))
         done = free if done is None else done.unionByName(free)
         if circle:
             break
         left = still
-    return done if done is not None else waits.select(*KEY, F.lit(None).cast("int").alias("stage"))
+    return done if done is not None else waits.select("row", F.lit(None).cast("int").alias("stage"))
+
+
+def _numbered(rows: DataFrame, *columns: str) -> DataFrame:
+    return stored(rows.select(*KEY, *columns, F.monotonically_increasing_id().alias("row")))
+
+
+def _first(rows: DataFrame, *columns: str) -> DataFrame:
+    """The row that each id means.  Copies of an id meet as one row per task."""
+    first = F.min(F.struct(*columns, "row")).alias("first")
+    return rows.dropna(subset=KEY).groupBy(*KEY).agg(first).select(*KEY, "first.*")
 
 
 def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per call or lone result: ``conv_id``, ``call_id``, ``turn``, ``stage``, ``problems``, ``linked``.
+    """One row per call and lone result: ``conv_id``, ``call_id``, ``turn``, ``stage``, ``problems``, ``linked``.
 
     ``calls`` has conv_id, call_id, turn, name and arguments (JSON text);
     ``results`` has conv_id, call_id, turn and result.  ``schemas`` maps tool
     names to JSON schemas.  Within a conversation, calls can run in the order
     of ``stage`` and then ``turn``.
     """
-    first_call = F.min(F.struct("turn", "name", "arguments")).alias("call")
-    called = stored(calls.groupBy(*KEY).agg(first_call).select(*KEY, "call.*"))
-    answered = results.groupBy(*KEY).agg(F.min(F.struct("turn", "result")).alias("answer"))
+    calls = _numbered(calls, "turn", "name", "arguments")
+    results = _numbered(results, "turn", "result")
+    meant = stored(_first(calls, "turn", "name", "arguments").select(*KEY, "turn", "row"))
+    answers = _first(results, "turn", "result").select(*KEY, "result", F.col("row").alias("result_row"))
+    links = meant.select(*KEY, "row").join(answers, KEY, "full")
 
     needs = F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))
-    references = called.select(*KEY, "turn", F.explode(needs).alias("needs"))
-    targets = called.select("conv_id", F.col("call_id").alias("needs"), F.col("turn").alias("needs_turn"))
-    references = stored(references.join(targets, ["conv_id", "needs"], "left"))
-    unknown = references.filter("needs_turn IS NULL").groupBy(*KEY).agg(
-        F.array_sort(F.transform(F.collect_set("needs"), lambda n: F.concat(F.lit("no such call: "), n))).alias("unknown"))
+    references = calls.select("row", "conv_id", "turn", F.explode(needs).alias("id"))
+    targets = meant.select("conv_id", F.col("call_id").alias("id"), F.col("turn").alias("needs_turn"), F.col("row").alias("needs"))
+    references = stored(references.join(targets, ["conv_id", "id"], "left"))
+    unknown = references.filter("needs IS NULL").groupBy("row").agg(
+        F.array_sort(F.transform(F.collect_set("id"), lambda n: F.concat(F.lit("no such call: "), n))).alias("unknown"))
     ahead = references.filter("needs_turn >= turn").select("conv_id").distinct()
-    waits = references.filter("needs_turn IS NOT NULL").join(ahead, "conv_id", "left_semi").select(*KEY, "needs")
+    waits = references.filter("needs IS NOT NULL").join(ahead, "conv_id", "left_semi").select("row", "needs")
     stages = _stages(waits).withColumn("circle", F.col("stage").isNull())
 
-    linked = called.withColumn("is_call", F.lit(True)).join(answered, KEY, "full").join(unknown, KEY, "left").join(stages, KEY, "left")
     problem = lambda when, text: F.when(when, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
+    again = problem(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull() & F.col("is_first").isNull(), "id used before")
     circle = F.coalesce("circle", F.lit(False))
-    rows = linked.select(
-        *KEY, F.coalesce("turn", "answer.turn").alias("turn"),
-        F.when(~circle & F.col("is_call"), F.coalesce("stage", F.lit(0))).alias("stage"),
-        "name", "arguments", F.col("answer.result").alias("result"),
-        F.concat(problem(F.col("is_call").isNull(), "no call"), problem(F.col("answer").isNull(), "no result"),
-                 problem(circle, "waits for itself"), F.coalesce("unknown", F.array().cast("array<string>"))).alias("problems"))
+    linked = links.filter("row IS NOT NULL").select("row", "result", "result_row", F.lit(True).alias("is_first"))
+    called = calls.join(linked, "row", "left").join(unknown, "row", "left").join(stages, "row", "left").select(
+        *KEY, "turn", F.when(~circle, F.coalesce("stage", F.lit(0))).alias("stage"), "name", "arguments", "result",
+        F.concat(problem(F.col("result_row").isNull(), "no result"), again, problem(circle, "waits for itself"),
+                 F.coalesce("unknown", F.array().cast("array<string>"))).alias("problems"))
+    answered = links.filter("result_row IS NOT NULL").select(
+        F.col("result_row").alias("row"), F.col("row").isNotNull().alias("has_call"), F.lit(True).alias("is_first"))
+    text = F.lit(None).cast("string")
+    alone = results.join(answered, "row", "left").filter(~F.coalesce("has_call", F.lit(False))).select(
+        *KEY, "turn", F.lit(None).cast("int").alias("stage"), text.alias("name"), text.alias("arguments"), "result",
+        F.concat(F.array(F.lit("no call")), again).alias("problems"))
+    rows = called.unionByName(alone)
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name in (*KEY, "turn", "stage"))
     return rows.mapInArrow(_serialise(schemas), f"{kept}, problems array<string>, linked string")

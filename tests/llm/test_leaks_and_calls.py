@@ -43,10 +43,16 @@ SCHEMAS = {"add": {"type": "object", "required": ["a", "b"], "additionalProperti
                    "properties": {"a": {"type": "number"}, "b": {"type": ["number", "null"]}, "unit": {"enum": ["m", "km"]}}}}
 
 
-def _linked(spark, calls, results):
+def _rows(spark, calls, results):
     calls = spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, arguments string")
     results = spark.createDataFrame(results, "conv_id long, call_id string, turn long, result string")
-    return {(r.conv_id, r.call_id): r for r in link_calls(calls, results, SCHEMAS).collect()}
+    return link_calls(calls, results, SCHEMAS).collect()
+
+
+def _linked(spark, calls, results):
+    """The row that each id means."""
+    later_first = sorted(_rows(spark, calls, results), key=lambda r: "id used before" not in r.problems)
+    return {(r.conv_id, r.call_id): r for r in later_first}
 
 
 def test_calls_are_linked_ordered_and_checked(spark):
@@ -74,6 +80,23 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert _linked(spark, [], []) == {}
 
 
+def test_no_call_or_result_is_lost(spark):
+    # Conversations made up for this test.
+    one = '{"a": 1, "b": 1}'
+    calls = [(None, "x", 1, "add", one), (None, "x", 1, "add", one), (None, "x", 2, "add", one), (5, None, 1, "add", one), (5, None, 2, "add", one),
+             (1, "x", 1, "add", one), (1, "x", 3, "add", '{"a": "${y}", "b": "${z}"}'), (1, "x", 3, "add", one), (1, "x", 3, "add", one),
+             (1, "y", 5, "add", one)]
+    results = [(None, None, 1, "p"), (None, None, 1, "p"), (1, "x", 2, "q"), (1, "x", 4, "r"), (7, "x", 1, "s"), (7, "x", 2, "t")]
+    rows = _rows(spark, calls, results)
+    assert len(rows) == len(calls) + len(results) - 1  # one pair
+    assert sum(r.problems == ["no result"] for r in rows) == 6
+    assert sum(r.problems == ["no call"] for r in rows) == 3
+    assert sum(r.problems == ["no call", "id used before"] for r in rows) == 2
+    again = [r for r in rows if (r.conv_id, r.call_id) == (1, "x") and r.turn == 3]
+    assert sorted((r.stage, r.problems) for r in again) == [
+        (0, ["no result", "id used before"])] * 2 + [(1, ["no result", "id used before", "no such call: z"])]
+
+
 def test_nested_arguments():
     schema = {"type": "object", "properties": {"to": {"type": "array", "items": {"type": "string"}}}}
     assert argument_problems({"to": ["a", 1, "${x}"]}, schema) == ["to[1]: not string"]
