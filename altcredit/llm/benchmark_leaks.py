@@ -10,8 +10,9 @@ question says 5 twice, a copy may say 7 twice, but not 7 and 8.
 Each document is read once.  A bitmap of fixed size, made from the
 questions' window hashes, keeps windows that no question has out of the join;
 what passes it is joined exactly, so the bitmap's size affects speed only.
-Questions with the same template and equal places count as one, under the
-smallest id.
+Questions with the same template and equal places are in the same documents.
+They are searched for as one, under the smallest id, and the others are named
+with it, so the result doesn't grow with questions times documents.
 
 Defined cases: a question of fewer than eight words is too short to tell from
 common wording and is never reported, and neither are windows that are mostly
@@ -117,11 +118,16 @@ def hash_sequence(words: np.ndarray, numbers: np.ndarray) -> int:
 
 
 def question_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """``item_id``, ``windows`` (in the question), ``item_at``, ``hash``, ``item_slots``: once per template."""
+    """``item_id``, ``template``, ``windows`` (in the question), ``item_at``, ``hash``, ``item_slots`` of every question's windows."""
     items = benchmark.select(F.col(id_col).cast("long").alias("item_id"), F.col(text_col).alias("text"))
-    schema = "item_id long, template long, windows int, item_at int, hash long, item_slots array<string>"
-    key = ["template", "windows", "item_at", "hash", "item_slots"]
-    return items.mapInArrow(_question_windows, schema).groupBy(*key).agg(F.min("item_id").alias("item_id")).drop("template")
+    return items.mapInArrow(_question_windows, "item_id long, template long, windows int, item_at int, hash long, item_slots array<string>")
+
+
+def same_questions(benchmark: DataFrame) -> DataFrame:
+    """``item_id`` of each question that is searched for under another's id, ``same_as``."""
+    items = question_windows(benchmark).select("template", "item_id").distinct()
+    smallest = items.groupBy("template").agg(F.min("item_id").alias("same_as"))
+    return items.join(smallest, "template").filter("item_id != same_as").select("item_id", "same_as").distinct()
 
 
 def _bitmap(hashes: DataFrame) -> bytes:
@@ -142,7 +148,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     part of its windows found there.
     """
     spark = documents.sparkSession
-    questions = stored(question_windows(benchmark))
+    windows = question_windows(benchmark)
+    key = [c for c in windows.columns if c != "item_id"]
+    questions = stored(windows.groupBy(*key).agg(F.min("item_id").alias("item_id")).drop("template"))
     bitmap = spark.sparkContext.broadcast(_bitmap(questions))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +195,18 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     return keyed.join(leaks, keyed["_row"].eqNullSafe(leaks["_leak"]), "left_anti").drop("_row")
 
 
+def name_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id``, ``item_id``, ``first_word``, ``share`` and ``same_as``: every question found is named.
+
+    A question with ``same_as`` is in all documents of that question, and is
+    listed with the one that holds most of it.
+    """
+    found = stored(find_leaks(documents, benchmark).select("doc_id", "item_id", "first_word", "share"))
+    most = found.groupBy(F.col("item_id").alias("same_as")).agg(F.max(F.struct("share", "doc_id", "first_word")).alias("most"))
+    others = same_questions(benchmark).join(most, "same_as").select("most.doc_id", "item_id", "most.first_word", "most.share", "same_as")
+    return found.withColumn("same_as", F.lit(None).cast("long")).unionByName(others)
+
+
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a benchmark question, with the question and its place."""
-    found = find_leaks(read_documents(spark, source_dir), read_corpus_table(spark, source_dir, "benchmark"))
-    return found.select("doc_id", "item_id", "first_word", "share")
+    return name_leaks(read_documents(spark, source_dir), read_corpus_table(spark, source_dir, "benchmark"))

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from altcredit.llm.benchmark_leaks import drop_leaks, find_leaks
+from altcredit.llm.benchmark_leaks import drop_leaks, find_leaks, name_leaks
 from altcredit.llm.tool_calls import argument_problems, link_calls
 
 QUESTION = "Yesterday Tom had 12 apples and gave 5 apples to his friend Ann before lunch, then ate 5 more on the way. How many are left?"
@@ -34,6 +34,14 @@ def test_reworded_questions_are_found(table, benchmark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 5, 6, 7, 8, 9]
 
 
+def test_every_question_found_is_named(spark, table):
+    other_numbers = QUESTION.replace("12", "30").replace("5", "9")
+    items = spark.createDataFrame([(2, QUESTION), (5, other_numbers), (6, QUESTION), (7, OTHER), (8, OTHER)], "item_id long, text string")
+    found = name_leaks(table([(1, other_numbers), (3, "So: " + QUESTION[:90])]), items).collect()
+    assert {(r.doc_id, r.item_id, r.same_as) for r in found} == {(1, 2, None), (3, 2, None), (1, 5, 2), (1, 6, 2)}
+    assert len(found) == 4
+
+
 def test_leaks_of_empty_tables(table, benchmark):
     assert find_leaks(table([]), benchmark).count() == 0
     assert drop_leaks(table([(1, OTHER)]), benchmark.limit(0)).count() == 1
