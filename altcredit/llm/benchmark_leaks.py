@@ -5,7 +5,9 @@ placeholders, other words lose case and punctuation.  Every eight template
 words form a window.  Windows that a document shares with a question are
 joined by their hash, and lined up by their distance.  The values in the
 question's places must then map to the document's consistently: where a
-question says 5 twice, a copy may say 7 twice, but not 7 and 8.
+question says 5 twice, a copy may say 7 twice.  If it says 7 more often than 8,
+the windows with 8 don't count; if both as often, no window with either does.
+What is left decides.
 
 Each document is read once.  A bitmap of fixed size, made from the
 questions' window hashes, keeps windows that no question has out of the join;
@@ -22,6 +24,7 @@ apart by their text.  Empty tables give an empty result.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -141,6 +144,16 @@ def _bitmap(hashes: DataFrame) -> bytes:
     return bytes(whole)
 
 
+def agreeing_windows(windows: list) -> int:
+    """How many windows have, in each place, the value that most windows have there."""
+    counts = Counter(pair for w in windows for pair in {tuple(p) for p in w["pairs"]})
+    most: dict[str, int] = {}
+    for (place, _), n in counts.items():
+        most[place] = max(n, most.get(place, 0))
+    tops = Counter(place for (place, _), n in counts.items() if n == most[place])
+    return sum(all(counts[tuple(p)] == most[p["place"]] and tops[p["place"]] == 1 for p in w["pairs"]) for w in windows)
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document and question that match: ``doc_id``, ``text_hash``, ``item_id``, ``first_word``, ``share``.
 
@@ -176,13 +189,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     lined_up = (
         hits.join(questions, "hash").withColumn("pairs", pairs)
         .groupBy("doc_id", "text_hash", "item_id", "windows", (F.col("at") - F.col("item_at")).alias("first_word"))
-        .agg(F.count_distinct("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+        .agg(F.collect_set(F.struct("item_at", "pairs")).alias("matches"))
     )
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["place"])))
-    enough = F.col("found") >= F.least(F.lit(MIN_WINDOWS), F.ceil(F.col("windows") / 2))
+    least = F.least(F.lit(MIN_WINDOWS), F.ceil(F.col("windows") / 2))
+    lined_up = lined_up.filter(F.size("matches") >= least).withColumn("found", F.udf(lambda w: agreeing_windows(w), "int")("matches"))
     best = F.max(F.struct((F.col("found") / F.col("windows")).alias("share"), (-F.col("first_word")).alias("before")))
     return (
-        lined_up.filter(consistent & enough).groupBy("doc_id", "text_hash", "item_id").agg(best.alias("best"))
+        lined_up.filter(F.col("found") >= least).groupBy("doc_id", "text_hash", "item_id").agg(best.alias("best"))
         .select("doc_id", "text_hash", "item_id", (-F.col("best.before")).alias("first_word"), F.col("best.share").alias("share"))
     )
 

@@ -34,6 +34,16 @@ def test_reworded_questions_are_found(table, benchmark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 5, 6, 7, 8, 9]
 
 
+def test_one_changed_value_does_not_hide_a_copy(spark, table):
+    twice = "Ann paid 5 coins for the bread. " + OTHER + " Later she paid 5 coins for the milk."
+    often = " ".join(f"Then Tom {did} with some of his friends near the lake." for did in ("swam", "sang", "read", "ran", "ate"))
+    items = spark.createDataFrame([(1, twice), (2, often)], "item_id long, text string")
+    rows = [(1, twice.replace("paid 5 coins for the milk", "paid 8 coins for the milk")), (2, often.replace("Tom sang", "Max sang")), (3, often)]
+    found = {(r.doc_id, r.item_id): r.share for r in find_leaks(table(rows), items).collect()}
+    assert set(found) == {(1, 1), (2, 2), (3, 2)}
+    assert found[2, 2] < found[3, 2] == 1
+
+
 def test_every_question_found_is_named(spark, table):
     other_numbers = QUESTION.replace("12", "30").replace("5", "9")
     items = spark.createDataFrame([(2, QUESTION), (5, other_numbers), (6, QUESTION), (7, OTHER), (8, OTHER)], "item_id long, text string")
