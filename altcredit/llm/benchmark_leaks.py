@@ -16,9 +16,11 @@ Questions with the same template and equal places are in the same documents.
 They are searched for as one, under the smallest id, and the others are named
 with it, so the result doesn't grow with questions times documents.
 
-Defined cases: a question of fewer than eight words is too short to tell from
-common wording and is never reported, and neither are windows that are mostly
-placeholders.  Null texts count as empty.  Rows that repeat an id are told
+Defined cases: windows that are mostly placeholders tell nothing.  A question
+without any other window, such as one of fewer than eight words or a list of
+names, is found where a document holds all its words as they are, in any case
+and punctuation; a question of one word is found wherever that word stands.
+Null texts and those of punctuation only count as empty.  Rows that repeat an id are told
 apart by their text.  Empty tables give an empty result.
 """
 
@@ -73,21 +75,29 @@ class Templates:
         after_number = np.concatenate([[False], number[:-1]])[: len(self.at)] & ~first[:-1]
         self.kinds = np.select([number, unit & after_number, capital & ~opens], [NUMBER_SLOT, UNIT_SLOT, NAME_SLOT], PLAIN)
         hashes = pd.util.hash_array(self.values.to_numpy(zero_copy_only=False).astype(object), categorize=False)
-        self.words = np.where(self.kinds == PLAIN, hashes[self.at], self.kinds.astype(np.uint64)) if len(raw) else np.zeros(0, np.uint64)
+        self.literal = hashes[self.at] if len(raw) else np.zeros(0, np.uint64)
+        self.words = np.where(self.kinds == PLAIN, self.literal, self.kinds.astype(np.uint64))
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Start and hash of every window that holds enough plain words."""
-        n = len(self.words) - WINDOW + 1
+    def windows(self, literal: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of every window that holds enough plain words, or of every run of ``literal`` words as they are."""
+        words, size, seed = (self.literal, literal, 37) if literal else (self.words, WINDOW, 29)
+        n = len(words) - size + 1
         if n <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         hashes = np.zeros(n, np.uint64)
-        for k, weight in enumerate(odd_numbers(WINDOW, 29)):
-            hashes += self.words[k : k + n] * weight
-        plain = np.concatenate([[0], np.cumsum(self.kinds == PLAIN)])
-        ends = np.repeat(self.bounds[1:], np.diff(self.bounds))[:n]
-        starts = np.flatnonzero((np.arange(n) + WINDOW <= ends) & (plain[WINDOW:] - plain[:-WINDOW] >= MIN_PLAIN))
+        for k, weight in enumerate(odd_numbers(size, seed)):
+            hashes += words[k : k + n] * weight
+        whole = np.arange(n) + size <= np.repeat(self.bounds[1:], np.diff(self.bounds))[:n]
+        if not literal:
+            plain = np.concatenate([[0], np.cumsum(self.kinds == PLAIN)])
+            whole &= plain[WINDOW:] - plain[:-WINDOW] >= MIN_PLAIN
+        starts = np.flatnonzero(whole)
         return starts, mixed(hashes[starts])
 
+    def owners(self, starts: np.ndarray) -> np.ndarray:
+        """The text that each start lies in."""
+        return np.searchsorted(self.bounds, starts, "right") - 1
+
     def slots(self, start: int) -> list[str]:
         """Values in the places of one window, each with its distance from the window's start."""
         places = np.flatnonzero(self.kinds[start : start + WINDOW])
@@ -99,8 +109,20 @@ def _question_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for part in slices(batch):
             t = Templates(part.column("text"))
             starts, hashes = t.windows()
-            owner = np.searchsorted(t.bounds, starts, "right") - 1
+            owner = t.owners(starts)
             rows = []
+            said = np.unique(t.owners(np.flatnonzero(pc.not_equal(t.values, "").to_numpy(zero_copy_only=False)[t.at])))
+            bare = np.setdiff1d(said, owner)
+            sizes = np.minimum(np.diff(t.bounds), WINDOW)
+            for size in np.unique(sizes[bare]).tolist():
+                runs, run_hashes = t.windows(literal=size)
+                of = t.owners(runs)
+                for i in bare[sizes[bare] == size].tolist():
+                    a, b = t.bounds[i], t.bounds[i + 1]
+                    template = hash_sequence(t.literal[a:b], np.zeros(b - a))
+                    first, last = np.searchsorted(of, [i, i + 1])
+                    for s, h in zip(runs[first:last].tolist(), run_hashes[first:last].view(np.int64).tolist()):
+                        rows.append((part.column("item_id")[i].as_py(), template, size, int(last - first), int(s - a), h, []))
             for i in np.unique(owner).tolist():
                 a, b = t.bounds[i], t.bounds[i + 1]
                 numbers: dict[int, int] = {}
@@ -109,10 +131,10 @@ def _question_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 own = owner == i
                 for s, h in zip(starts[own].tolist(), hashes[own].view(np.int64).tolist()):
                     places = [f"{p} {n}" for p, n in enumerate(names[s - a : s - a + WINDOW]) if n >= 0]
-                    rows.append((part.column("item_id")[i].as_py(), template, int(own.sum()), int(s - a), h, places))
+                    rows.append((part.column("item_id")[i].as_py(), template, 0, int(own.sum()), int(s - a), h, places))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.string())))],
-                names=["item_id", "template", "windows", "item_at", "hash", "item_slots"])
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.string())))],
+                names=["item_id", "template", "literal", "windows", "item_at", "hash", "item_slots"])
 
 
 def hash_sequence(words: np.ndarray, numbers: np.ndarray) -> int:
@@ -121,9 +143,13 @@ def hash_sequence(words: np.ndarray, numbers: np.ndarray) -> int:
 
 
 def question_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """``item_id``, ``template``, ``windows`` (in the question), ``item_at``, ``hash``, ``item_slots`` of every question's windows."""
+    """``item_id``, ``template``, ``literal``, ``windows`` (in the question), ``item_at``, ``hash``, ``item_slots`` of every window.
+
+    ``literal`` is the size of windows that hold words as they are, 0 for those of template words.
+    """
     items = benchmark.select(F.col(id_col).cast("long").alias("item_id"), F.col(text_col).alias("text"))
-    return items.mapInArrow(_question_windows, "item_id long, template long, windows int, item_at int, hash long, item_slots array<string>")
+    schema = "item_id long, template long, literal int, windows int, item_at int, hash long, item_slots array<string>"
+    return items.mapInArrow(_question_windows, schema)
 
 
 def same_questions(benchmark: DataFrame) -> DataFrame:
@@ -165,22 +191,24 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     key = [c for c in windows.columns if c != "item_id"]
     questions = stored(windows.groupBy(*key).agg(F.min("item_id").alias("item_id")).drop("template"))
     bitmap = spark.sparkContext.broadcast(_bitmap(questions))
+    sizes = [0, *(r.literal for r in questions.filter("literal > 0").select("literal").distinct().collect())]  # 8 at most
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(bitmap.value, np.uint8)
         for batch in batches:
             for part in slices(batch):
                 t = Templates(part.column("text"))
-                starts, hashes = t.windows()
-                bit = (hashes.view(np.int64) % BITMAP_BITS).astype(np.int64)
-                hit = np.flatnonzero((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1)
-                starts, hashes = starts[hit], hashes[hit]
-                owner = np.searchsorted(t.bounds, starts, "right") - 1
-                taken = part.select(["doc_id", "text_hash"]).take(pa.array(owner))
-                slots = pa.array([t.slots(s) for s in starts.tolist()], pa.list_(pa.string()))
-                yield pa.RecordBatch.from_arrays(
-                    [*taken.columns, pa.array((starts - t.bounds[owner]).astype(np.int32)), pa.array(hashes.view(np.int64)), slots],
-                    names=["doc_id", "text_hash", "at", "hash", "slots"])
+                for size in sizes:
+                    starts, hashes = t.windows(literal=size)
+                    bit = (hashes.view(np.int64) % BITMAP_BITS).astype(np.int64)
+                    hit = np.flatnonzero((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1)
+                    starts, hashes = starts[hit], hashes[hit]
+                    owner = t.owners(starts)
+                    taken = part.select(["doc_id", "text_hash"]).take(pa.array(owner))
+                    slots = pa.array([[] if size else t.slots(s) for s in starts.tolist()], pa.list_(pa.string()))
+                    yield pa.RecordBatch.from_arrays(
+                        [*taken.columns, pa.array((starts - t.bounds[owner]).astype(np.int32)), pa.array(hashes.view(np.int64)), slots],
+                        names=["doc_id", "text_hash", "at", "hash", "slots"])
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     hits = rows.mapInArrow(search, "doc_id long, text_hash long, at int, hash long, slots array<string>")
@@ -188,10 +216,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     pairs = F.zip_with("item_slots", "slots", lambda a, b: F.struct(F.substring_index(a, " ", -1).alias("place"), b.substr(F.lit(3), F.length(b)).alias("value")))
     lined_up = (
         hits.join(questions, "hash").withColumn("pairs", pairs)
-        .groupBy("doc_id", "text_hash", "item_id", "windows", (F.col("at") - F.col("item_at")).alias("first_word"))
+        .groupBy("doc_id", "text_hash", "item_id", "literal", "windows", (F.col("at") - F.col("item_at")).alias("first_word"))
         .agg(F.collect_set(F.struct("item_at", "pairs")).alias("matches"))
     )
-    least = F.least(F.lit(MIN_WINDOWS), F.ceil(F.col("windows") / 2))
+    least = F.when(F.col("literal") > 0, F.col("windows")).otherwise(F.least(F.lit(MIN_WINDOWS), F.ceil(F.col("windows") / 2)))
     lined_up = lined_up.filter(F.size("matches") >= least).withColumn("found", F.udf(lambda w: agreeing_windows(w), "int")("matches"))
     best = F.max(F.struct((F.col("found") / F.col("windows")).alias("share"), (-F.col("first_word")).alias("before")))
     return (

@@ -44,6 +44,15 @@ def test_one_changed_value_does_not_hide_a_copy(spark, table):
     assert found[2, 2] < found[3, 2] == 1
 
 
+def test_questions_without_a_usable_window_are_found_word_for_word(spark, table):
+    names = "Anna Bert Carl Dora Emil Fritz Gerd Hans Ida Jan Karl"
+    items = [(1, "Who wrote Hamlet?"), (2, names), (3, "Who wrote Faust?"), (4, "- ?"), (5, "Osmium"), (6, "who wrote hamlet")]
+    rows = [(1, "They asked: who wrote Hamlet? Nobody knew."), (2, "In class: " + names + "."), (3, names.replace("Dora", "Dina")),
+            (4, "Who wrote - ? Hamlet"), (5, "One metal is osmium."), (6, "Who wrote"), (7, "Hamlet? who wrote")]
+    found = name_leaks(table(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.share) for r in found} == {(1, 1, 2, 1), (1, 6, 2, 1), (2, 2, 2, 1), (5, 5, 3, 1)}
+
+
 def test_every_question_found_is_named(spark, table):
     other_numbers = QUESTION.replace("12", "30").replace("5", "9")
     items = spark.createDataFrame([(2, QUESTION), (5, other_numbers), (6, QUESTION), (7, OTHER), (8, OTHER)], "item_id long, text string")
