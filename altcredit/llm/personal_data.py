@@ -2,15 +2,19 @@
 
 Addresses, IP numbers, card and phone numbers are found by format.  These
 seeds then teach the words that introduce personal data: the two words before
-a seed are a pattern, and patterns and the values they introduce form a
-graph.  Scores pass along it for a few rounds: a pattern is as good as the
-values it introduces, a value as good as the patterns that introduce it.
+a seed are a pattern, and so is the last of them alone, for labels such as
+"Phone:" that follow changing words or start a text.  Patterns and the values
+they introduce form a graph.  Scores pass along it for a few rounds: a pattern
+is as good as the values it introduces, a value as good as the patterns that
+introduce it.  Patterns of one and of two words are scored apart, so that no
+mention counts twice.  A single word must also introduce a value nearly every
+time it is written: "Phone:" does, "the" does not.
 Patterns that score high mark further values that no format covers, such as a
 phone number without its country code.
 
 Patterns only mark values written like their kind: digits with separators, or
-two parts around an "at" sign.  Each text is read once; the graph holds
-mentions, not texts.
+two parts around an "at" sign.  Each text is read once for its mentions and
+once to count such single words; the graph holds mentions, not texts.
 
 Defined cases: a null or empty text has no spans.  Rows are told apart by a
 number of their own, so repeated ids don't mix.  An empty table gives an empty
@@ -64,13 +68,13 @@ def _is_valid(kind: str, span: Column) -> Column:
 
 
 def _spans(kind: str, matches: Column, gaps: Column) -> Column:
-    """Spans of all matches, given the texts between them; ``wording`` is the two words before each."""
+    """Spans of all matches, given the texts between them; ``wording`` is the two words before each, or the only one."""
 
     def add(state: Column, i: Column) -> Column:
         gap, value = F.get(gaps, i), F.get(matches, i)
         start = state["at"] + F.char_length(gap)
         end = start + F.char_length(value)
-        wording = F.lower(F.regexp_extract(F.right(gap, F.lit(60)), r"(\S+\s+\S+)\s*$", 1))
+        wording = F.lower(F.regexp_extract(F.right(gap, F.lit(60)), r"((?:\S+\s+)?\S+)\s*$", 1))
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"),
                         wording.alias("wording"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
@@ -98,8 +102,13 @@ def find_mentions(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     return rows.withColumn("possible", free)
 
 
+def _patterns(wording: Column) -> Column:
+    """The wording itself and its last word."""
+    return F.filter(F.array_distinct(F.array(wording, F.regexp_extract(wording, r"\S+$", 0))), lambda w: w != "")
+
+
 def _edges(mentions: DataFrame) -> DataFrame:
-    """Patterns (``kind``, ``wording``) and the values they introduce, once each."""
+    """Patterns (``kind``, ``wording``) and the values they introduce, once each; ``pair`` tells patterns of two words."""
     seeds = mentions.select(F.explode("known").alias("s")).select(
         F.col("s.kind").alias("kind"), F.col("s.wording").alias("wording"), F.col("s.value").alias("value"), F.lit(1.0).alias("seed"))
     kinds = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), F.lit(f).alias("form")) for k, f in FORM_OF_KIND.items())))
@@ -107,7 +116,9 @@ def _edges(mentions: DataFrame) -> DataFrame:
         mentions.select(F.explode("possible").alias("p")).select("p", kinds.alias("k")).filter("p.kind = k.form")
         .select("k.kind", "p.wording", "p.value", F.lit(0.0).alias("seed"))
     )
-    return seeds.unionByName(others).filter("wording != ''").groupBy("kind", "wording", "value").agg(F.max("seed").alias("seed"))
+    worded = seeds.unionByName(others).withColumn("wording", F.explode(_patterns(F.col("wording"))))
+    edges = worded.groupBy("kind", "wording", "value").agg(F.max("seed").alias("seed"))
+    return edges.withColumn("pair", F.col("wording").rlike(r"\s"))
 
 
 def score_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -120,12 +131,22 @@ def score_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         patterns = scored.groupBy("kind", "wording").agg(F.first("seeds").alias("seeds"), F.avg("score").alias("confidence"))
         if left:
             doubt = F.log1p(-F.least(F.col("confidence"), F.lit(0.999)))
-            values = edges.join(patterns.drop("seeds"), ["kind", "wording"]).groupBy("kind", "value").agg(
+            values = edges.join(patterns.drop("seeds"), ["kind", "wording"]).groupBy("kind", "value", "pair").agg(
                 (1 - F.exp(F.sum(doubt))).alias("score"))
-            scored = edges.join(values, ["kind", "value"]).withColumn("score", F.greatest("seed", "score"))
+            scored = edges.join(values, ["kind", "value", "pair"]).withColumn("score", F.greatest("seed", "score"))
     return patterns
 
 
+def _common_words(words: DataFrame, texts: DataFrame, mentions: DataFrame, min_share: float) -> DataFrame:
+    """Those ``words`` (``wording``) that are mostly written without a value behind them."""
+    written = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("wording")).join(words, "wording", "left_semi")
+    last = lambda s: F.struct(s["start"].alias("start"), F.regexp_extract(s["wording"], r"\S+$", 0).alias("wording"))
+    introducing = mentions.select(F.explode(F.array_distinct(F.transform(F.concat("known", "possible"), last))).alias("s")).select("s.wording")
+    counts = written.groupBy("wording").agg(F.count(F.lit(1)).alias("written"))
+    values = introducing.groupBy("wording").agg(F.count(F.lit(1)).alias("introducing"))
+    return counts.join(values, "wording").filter(F.col("introducing") < min_share * F.col("written")).select("wording")
+
+
 def find_personal_data(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     min_seeds: int = MIN_SEEDS, min_confidence: float = MIN_CONFIDENCE,
@@ -133,15 +154,20 @@ def find_personal_data(
     """``doc_id``, ``known`` and ``discovered`` spans of every row.
 
     A pattern counts once it has introduced ``min_seeds`` different seeds and
-    scores ``min_confidence``.  A value that several kinds claim goes to the
-    best scored one.
+    scores ``min_confidence``.  A value that several patterns or kinds claim goes
+    to the best scored one.
     """
     mentions = stored(find_mentions(documents, id_col, text_col))
-    good = score_patterns(mentions).filter((F.col("seeds") >= min_seeds) & (F.col("confidence") >= min_confidence))
+    good = stored(score_patterns(mentions).filter((F.col("seeds") >= min_seeds) & (F.col("confidence") >= min_confidence)))
+    words = good.filter(~F.col("wording").rlike(r"\s")).select("wording").distinct()
+    texts = documents.select(F.col(text_col).alias("text"))
+    good = good.join(_common_words(words, texts, mentions, min_confidence), "wording", "left_anti")
     best = good.groupBy("wording", _form(F.col("kind")).alias("form")).agg(F.max(F.struct("confidence", "kind")).alias("best"))
     discovered = (
         mentions.select("row", F.explode("possible").alias("p"))
-        .join(best, (F.col("p.wording") == F.col("wording")) & (F.col("p.kind") == F.col("form")))
+        .select("row", "p", F.explode(_patterns(F.col("p.wording"))).alias("pattern"))
+        .join(best, (F.col("pattern") == F.col("wording")) & (F.col("p.kind") == F.col("form")))
+        .groupBy("row", "p").agg(F.max("best").alias("best"))
         .groupBy("row")
         .agg(F.array_sort(F.collect_list(F.struct(
             F.col("best.kind").alias("kind"), F.col("p.start").alias("start"), F.col("p.end").alias("end"),

@@ -64,6 +64,21 @@ def test_wording_marks_values_that_no_format_covers(table):
     assert not any(v for k, v in found.items() if k != 100)
 
 
+def test_a_label_of_one_word_marks_values(table):
+    # Names and numbers made up for this test.
+    seeds = [(i, f"Name{i} Phone: +1 (212) 555-{1000 + i} today") for i in range(20)]
+    others = [(100, "Jones Phone: 212-555-0199, thanks"), (101, "Phone: 212-555-0198"), (102, "Jones Parts: 212-555-0199"), (103, "212-555-0199")]
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.discovered] for r in find_personal_data(table(seeds + others)).collect()}
+    assert {k: v for k, v in found.items() if v} == {100: [("phone", 13, 25)], 101: [("phone", 7, 19)]}
+
+
+def test_a_common_word_is_no_label(table):
+    # Numbers made up for this test.
+    seeds = [(i, f"The end{i} of the +1 (212) 555-{1000 + i} and the rest of the day") for i in range(20)]
+    found = find_personal_data(table([*seeds, (100, "All the 212-555-0199 parts")])).collect()
+    assert not any(r.discovered for r in found)
+
+
 def test_odd_tables(table, monkeypatch):
     assert find_personal_data(table([])).count() == 0
     rows = [(1, "a@b.cc"), (1, "10.0.0.1"), (None, "a@b.cc")]
