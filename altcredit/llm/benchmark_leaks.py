@@ -7,7 +7,10 @@ joined by their hash, and lined up by their distance.  The values in the
 question's places must then map to the document's consistently: where a
 question says 5 twice, a copy may say 7 twice.  If it says 7 more often than 8,
 the windows with 8 don't count; if both as often, no window with either does.
-What is left decides.
+What is left decides.  A window that several questions share, as in a common
+instruction, counts for each in part only: one of n questions gets 1/n of it.
+So a question is found by words of its own.  Only pairs of document and question
+that share such words are lined up, however many questions begin alike.
 
 Each document is read once.  A bitmap of fixed size, made from the
 questions' window hashes, keeps windows that no question has out of the join;
@@ -35,6 +38,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from altcredit.llm.inputs import read_corpus_table, read_documents, stored
 from altcredit.llm.ngrams import mixed, odd_numbers, slices, split_words
@@ -42,8 +46,10 @@ from altcredit.llm.ngrams import mixed, odd_numbers, slices, split_words
 WINDOW = 8
 #: Ordinary words that a window needs to tell anything.
 MIN_PLAIN = 4
-#: Windows in a row that make a leak (13 words), or half of a short question's windows.
+#: Windows of its own that make a question a leak (13 words in a row), or half of a short question's.
 MIN_WINDOWS = 6
+#: What a window counts that only one question has.
+WHOLE = 10**9
 BITMAP_BITS = 2**26
 
 PUNCTUATION = ".,;:!?\"'`()[]{}<>*_|«»“”‘’…-"
@@ -170,14 +176,33 @@ def _bitmap(hashes: DataFrame) -> bytes:
     return bytes(whole)
 
 
-def agreeing_windows(windows: list) -> int:
-    """How many windows have, in each place, the value that most windows have there."""
-    counts = Counter(pair for w in windows for pair in {tuple(p) for p in w["pairs"]})
+def agreeing_windows(windows: list) -> tuple[int, int]:
+    """How many windows have, in each place, the value that most windows have there, and what they count."""
+    counts = Counter((p["place"], p["value"]) for w in windows for p in {tuple(p.values()): p for p in w["pairs"]}.values())
     most: dict[str, int] = {}
     for (place, _), n in counts.items():
         most[place] = max(n, most.get(place, 0))
     tops = Counter(place for (place, _), n in counts.items() if n == most[place])
-    return sum(all(counts[tuple(p)] == most[p["place"]] and tops[p["place"]] == 1 for p in w["pairs"]) for w in windows)
+    agree = [w["worth"] for w in windows if all(counts[p["place"], p["value"]] == most[p["place"]] and tops[p["place"]] == 1 for p in w["pairs"])]
+    return len(agree), sum(agree)
+
+
+def _agreeing(matches: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([agreeing_windows(m) for m in matches], columns=["found", "worth"])
+
+
+def weigh_windows(windows: DataFrame) -> DataFrame:
+    """Windows with their ``worth``, what their question ``needs`` in all, and whether they are ``telling``.
+
+    A document that holds enough of a question holds at least one telling
+    window: the others, its most common ones, don't add up to what it needs.
+    """
+    shared = windows.groupBy("hash").agg(F.floor(F.lit(WHOLE) / F.count_distinct("item_id")).alias("worth"))
+    question = Window.partitionBy("item_id", "literal", "windows")
+    total = F.sum("worth").over(question)
+    needs = F.when(F.col("literal") > 0, total).otherwise(F.least(F.lit(MIN_WINDOWS * WHOLE), F.ceil(total / 2)))
+    so_far = F.sum("worth").over(question.orderBy("worth", "item_at", "hash").rowsBetween(Window.unboundedPreceding, 0))
+    return windows.join(shared, "hash").withColumn("needs", needs).withColumn("telling", so_far >= F.col("needs"))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -189,7 +214,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     spark = documents.sparkSession
     windows = question_windows(benchmark)
     key = [c for c in windows.columns if c != "item_id"]
-    questions = stored(windows.groupBy(*key).agg(F.min("item_id").alias("item_id")).drop("template"))
+    questions = stored(weigh_windows(windows.groupBy(*key).agg(F.min("item_id").alias("item_id")).drop("template")))
     bitmap = spark.sparkContext.broadcast(_bitmap(questions))
     sizes = [0, *(r.literal for r in questions.filter("literal > 0").select("literal").distinct().collect())]  # 8 at most
 
@@ -212,19 +237,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     hits = rows.mapInArrow(search, "doc_id long, text_hash long, at int, hash long, slots array<string>")
+    hits = stored(hits.select(F.struct("doc_id", "text_hash").alias("document"), "at", "hash", "slots"))
+    candidates = hits.join(questions.filter("telling"), "hash").select("document", "item_id").distinct()
     # A window's places agree by position and kind, so its values pair up in order.
     pairs = F.zip_with("item_slots", "slots", lambda a, b: F.struct(F.substring_index(a, " ", -1).alias("place"), b.substr(F.lit(3), F.length(b)).alias("value")))
     lined_up = (
-        hits.join(questions, "hash").withColumn("pairs", pairs)
-        .groupBy("doc_id", "text_hash", "item_id", "literal", "windows", (F.col("at") - F.col("item_at")).alias("first_word"))
-        .agg(F.collect_set(F.struct("item_at", "pairs")).alias("matches"))
+        hits.join(candidates, "document").join(questions, ["item_id", "hash"])
+        .withColumn("pairs", pairs)
+        .groupBy("document", "item_id", "literal", "windows", "needs", (F.col("at") - F.col("item_at")).alias("first_word"))
+        .agg(F.collect_set(F.struct("item_at", "worth", "pairs")).alias("matches"))
     )
-    least = F.when(F.col("literal") > 0, F.col("windows")).otherwise(F.least(F.lit(MIN_WINDOWS), F.ceil(F.col("windows") / 2)))
-    lined_up = lined_up.filter(F.size("matches") >= least).withColumn("found", F.udf(lambda w: agreeing_windows(w), "int")("matches"))
-    best = F.max(F.struct((F.col("found") / F.col("windows")).alias("share"), (-F.col("first_word")).alias("before")))
+    in_all = F.aggregate("matches", F.lit(0).cast("long"), lambda total, m: total + m["worth"])
+    agreeing = lined_up.filter(in_all >= F.col("needs")).withColumn("agreeing", F.pandas_udf(_agreeing, "found int, worth long")("matches")).filter("agreeing.worth >= needs")
+    best = F.max(F.struct((F.col("agreeing.found") / F.col("windows")).alias("share"), (-F.col("first_word")).alias("before")))
     return (
-        lined_up.filter(F.col("found") >= least).groupBy("doc_id", "text_hash", "item_id").agg(best.alias("best"))
-        .select("doc_id", "text_hash", "item_id", (-F.col("best.before")).alias("first_word"), F.col("best.share").alias("share"))
+        agreeing.groupBy("document", "item_id").agg(best.alias("best"))
+        .select("document.*", "item_id", (-F.col("best.before")).alias("first_word"), F.col("best.share").alias("share"))
     )
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import random
+from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -61,6 +64,41 @@ def test_every_question_found_is_named(spark, table):
     assert len(found) == 4
 
 
+def test_a_shared_instruction_is_no_leak(spark, table):
+    start = "read the following short story with care and then answer the question below in one or two plain sentences : "
+    words = [f"w{i}" for i in range(40)]
+    own = lambda i: " ".join(words[(i * k + k * k // 7) % 40] for k in range(1, 21))
+    items = spark.createDataFrame([(i, start + own(i)) for i in range(60)], "item_id long, text string")
+    rows = [(i, f"text {i} says : {start} nothing of note {i}") for i in range(30)] + [(100, start + own(7)), (101, own(8))]
+    assert {(r.doc_id, r.item_id) for r in find_leaks(table(rows), items).collect()} == {(100, 7), (101, 8)}
+
+
+def test_equal_to_comparing_every_document_with_every_question(spark, table):
+    draw = random.Random(5)
+    some = lambda n: [draw.choice("abcdefghijklmnopqrstuvwxyz") * 3 for _ in range(n)]
+    parts = [some(draw.randint(4, 14)) for _ in range(12)]
+    items = {i: sum(draw.sample(parts, draw.randint(1, 3)), some(draw.randint(0, 9))) for i in range(25)}
+    rows = {i: some(3) + sum(draw.sample(parts, 3), []) + some(3) + draw.choice(list(items.values()))[: draw.randint(1, 30)] for i in range(80)}
+    windows = lambda words: [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+    holders = Counter(w for words in items.values() for w in set(windows(words)))
+    want = set()
+    for doc, words in rows.items():
+        for item, question in items.items():
+            own = windows(question)
+            if not own:
+                if any(words[i : i + len(question)] == question for i in range(len(words))):
+                    want.add((doc, item))
+                continue
+            worth = [Fraction(1, holders[w]) for w in own]
+            for offset in range(-len(question), len(words)):
+                same = sum(v for i, (w, v) in enumerate(zip(own, worth)) if offset + i >= 0 and tuple(words[offset + i : offset + i + 8]) == w)
+                if same and same >= min(6, sum(worth) / 2):
+                    want.add((doc, item))
+    table_of = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(table([(i, " ".join(w)) for i, w in rows.items()]), table_of).collect()}
+    assert found == want and 20 < len(want) < 1000
+
+
 def test_leaks_of_empty_tables(table, benchmark):
     assert find_leaks(table([]), benchmark).count() == 0
     assert drop_leaks(table([(1, OTHER)]), benchmark.limit(0)).count() == 1
