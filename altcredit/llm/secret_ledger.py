@@ -63,6 +63,8 @@ RULES = (
     Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", shortest=40, cue=r"\.eyJ"),
 )
 
+#: Paths of one content are dealt to so many tasks when its findings are joined back.
+SPREAD = 32
 LEDGER = "blob binary, scanned array<string>, findings array<struct<rule:string,start:int,end:int>>"
 
 
@@ -135,7 +137,9 @@ def find_secrets(
     )
     secrets = F.transform("found", lambda s: F.struct(F.substring_index(s["rule"], "@", 1).alias("rule"), s["start"].alias("start"), s["end"].alias("end")))
     none = F.array().cast("array<struct<rule:string,start:int,end:int>>")
-    return contents.join(found, "blob", "left").select("path", F.coalesce(secrets, none).alias("secrets"))
+    dealt = contents.withColumn("spread", F.pmod(F.xxhash64("path"), F.lit(SPREAD)).cast("int"))
+    found = found.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return dealt.join(found, ["blob", "spread"], "left").select("path", F.coalesce(secrets, none).alias("secrets"))
 
 
 def _is_of(rule: str, span: Column) -> Column:
