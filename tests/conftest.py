@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(name: str) -> str:
+def _folder(name: str) -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
@@ -44,11 +44,17 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_dir():
+    """Find a table folder by name; skips the test where there is none."""
+    return _folder
+
+
 @pytest.fixture(scope="session")
 def tiny():
-    return data_dir("sf0.001")
+    return _folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def odd():
-    return data_dir("odd")
+    return _folder("odd")
