@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from altcredit import config
 from altcredit.functions.columns import score_band
 from altcredit.operators.scoring import POINT_COLUMNS, global_weighted_score
+from altcredit.sources.history import latest_rows
 
 SCORE_COLUMNS = [
     "user_id", "score", "score_band", "confidence", *POINT_COLUMNS, "score_method",
@@ -190,25 +191,18 @@ def recommend_modules(rescored: DataFrame, generated_at: Column | None = None) -
 # ------------------------------------------------------------------ history
 
 
-def history_rows(scores: DataFrame, version: int, committed_at: Column) -> DataFrame:
+def history_rows(scores: DataFrame, committed_at: Column) -> DataFrame:
     """Score rows stamped for the history table."""
-    return scores.select(
-        *SCORE_COLUMNS, "segment", F.lit(version).cast("long").alias("version"),
-        committed_at.alias("committed_at"), F.lit("upsert").alias("_change_type"),
-    )
+    return scores.select(*SCORE_COLUMNS, "segment", committed_at.alias("committed_at"), F.lit("upsert").alias("_change_type"))
 
 
 def scores_as_of(history: DataFrame, version: int) -> DataFrame:
     """Each user's row from the highest history version not above ``version``.
 
     Users first written later are absent; a user whose latest row is a
-    delete marker is dropped.  ``max_by`` is a mergeable aggregate, so this
-    never sorts the history.
+    delete marker is dropped.
     """
-    upto = history.filter(F.col("version") <= version)
-    payload = [c for c in history.columns if c not in ("user_id", "version")]
-    latest = upto.groupBy("user_id").agg(F.max_by(F.struct(*payload), F.col("version")).alias("r"))
-    return latest.select("user_id", "r.*").filter(F.col("_change_type") != "delete").select(*SCORE_COLUMNS)
+    return latest_rows(history, version).filter(F.col("_change_type") != "delete").select(*SCORE_COLUMNS)
 
 
 def change_history(history: DataFrame) -> DataFrame:
@@ -253,14 +247,24 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
 def score_drift(history: DataFrame) -> DataFrame:
     """Per history version and segment: users, mean score and the share of each band.
 
-    A version covers every user: each one's row holds until the user's next
-    version, so the history is expanded once instead of read per version.
+    A version's change is what its rows add, less the users' rows before them.
+    The changes are summed per version and segment; running totals over the
+    versions then give each version's state without listing its users.
     """
-    later = F.lead("version").over(Window.partitionBy("user_id").orderBy("version"))
-    last = history.agg(F.max("version").alias("_last"))
-    rows = history.select("user_id", "segment", "score", "score_band", "version", later.alias("_next")).join(last)
-    until = F.coalesce(F.col("_next") - 1, F.col("_last"))
-    standing = rows.select("segment", "score", "score_band", F.explode(F.sequence("version", until)).alias("version"))
-    share = lambda band: F.avg((F.col("score_band") == band).cast("double")).alias(f"{band.lower().replace(' ', '_')}_share")
-    return standing.groupBy("version", "segment").agg(
-        F.count(F.lit(1)).alias("users"), F.avg("score").alias("avg_score"), *(share(band) for band in config.BAND_NAMES))
+    before = F.lag(F.struct("segment", "score", "score_band")).over(Window.partitionBy("user_id").orderBy("version"))
+    rows = history.select("version", F.struct("segment", "score", "score_band").alias("now"), before.alias("before"))
+    part = lambda row, sign: F.struct(F.col(row).alias("row"), F.lit(sign).alias("sign"))
+    moves = rows.select("version", F.explode(F.array(part("now", 1), part("before", -1))).alias("m")).filter("m.row IS NOT NULL")
+    counts = {"users": F.lit(1), "_scored": F.col("m.row.score").isNotNull().cast("int"), "_total": F.coalesce("m.row.score", F.lit(0)),
+              **{band: F.coalesce((F.col("m.row.score_band") == band).cast("int"), F.lit(0)) for band in config.BAND_NAMES}}
+    changed = moves.groupBy("version", F.col("m.row.segment").alias("segment")).agg(
+        *(F.sum(F.col("m.sign") * value.cast("long")).alias(name) for name, value in counts.items()))
+    by_version = Window.partitionBy("segment").orderBy("version")
+    last = history.agg(F.max("version")).first()[0]
+    until = F.coalesce(F.lead("version").over(by_version) - 1, F.lit(last).cast("long"))
+    totals = changed.select("segment", "version", until.alias("until"), *(F.sum(name).over(by_version).alias(name) for name in counts))
+    standing = totals.withColumn("version", F.explode(F.sequence("version", "until"))).join(
+        history.select("version").distinct(), "version", "left_semi")
+    share = lambda band: (F.col(band) / F.col("users")).alias(f"{band.lower().replace(' ', '_')}_share")
+    return standing.filter("users > 0").select(
+        "version", "segment", "users", F.try_divide("_total", "_scored").alias("avg_score"), *(share(band) for band in config.BAND_NAMES))

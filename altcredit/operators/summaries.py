@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from altcredit import config
 from altcredit.functions.columns import mean_half_up, ratio_half_up
 
 
-def engagement_metrics(literacy: DataFrame) -> DataFrame:
-    """Per-user lesson engagement over clean lesson sessions.
+def engagement_metrics(literacy: DataFrame, also: dict[str, Column] | None = None) -> DataFrame:
+    """Per-user lesson engagement over clean lesson sessions, a table or a stream.
 
     Sessions, distinct modules tried, completions (not distinct), mean quiz
     score (2 dp), mean quiz score over credit topics (NULL if none), hours
     spent (2 dp), last session date and a performance index (3 dp mean of
     1.0 / 0.7 / 0.4 / 0.1 by score category).  All rounding is exact half-up
-    on integer sums, so results do not depend on partitioning.
+    on integer sums, so results do not depend on partitioning.  ``also`` holds
+    further named aggregates to return.  A user's different modules are a few
+    dozen at most, so they are kept as a set.
     """
     q = F.col("quiz_score")
     credit = F.col("topic_category").isin(*config.CREDIT_TOPICS)
@@ -28,7 +30,7 @@ def engagement_metrics(literacy: DataFrame) -> DataFrame:
     )
     agg = literacy.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_engagements"),
-        F.countDistinct("module_id").alias("modules_attempted"),
+        F.size(F.collect_set("module_id")).cast("long").alias("modules_attempted"),
         F.count_if(F.col("completion_flag")).alias("modules_completed"),
         F.sum(q).alias("_q_sum"),
         F.count(q).alias("_q_n"),
@@ -37,6 +39,7 @@ def engagement_metrics(literacy: DataFrame) -> DataFrame:
         F.sum("time_spent_seconds").alias("_secs"),
         F.max("session_date").alias("last_session_date"),
         F.sum(tenths).alias("_tenths"),
+        *(aggregate.alias(name) for name, aggregate in (also or {}).items()),
     )
     return agg.select(
         "user_id",
@@ -48,6 +51,7 @@ def engagement_metrics(literacy: DataFrame) -> DataFrame:
         ratio_half_up(F.col("_secs"), F.lit(3600), 2).alias("total_hours_spent"),
         "last_session_date",
         ratio_half_up(F.col("_tenths"), F.col("total_engagements") * 10, 3).alias("performance_index"),
+        *(also or {}),
     )
 
 

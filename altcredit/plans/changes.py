@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from altcredit.operators import changes, reports, summaries
 from altcredit.operators.scoring import POINT_COLUMNS
 from altcredit.plans.inputs import clean
 from altcredit.plans.reports import weighted_scores
-from altcredit.sources.tables import read_table, replaced, workspace, write_table
+from altcredit.plans.store import state
+from altcredit.sources.history import changed_rows, latest_rows, newest_version, write_version
+from altcredit.sources.tables import exists, read_table, replaced, workspace, write_table
 
 SNAPSHOT_CUTOFF = datetime(2025, 11, 1, tzinfo=timezone.utc)
 
@@ -62,16 +64,39 @@ def _rescored(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.rescore(weighted_scores(spark, source_dir), _awareness(spark, source_dir))
 
 
-def rescore(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge new scores into the scores table, write them as a history version, return the table.
+def history_path(spark: SparkSession, source_dir: str) -> str:
+    """Where this session keeps its history, unless a caller names a lasting place."""
+    return f"{workspace(spark, source_dir)}/score_history/{state(spark, source_dir).run_id}"
 
-    Scores are always computed from the state before the change, as version
-    1, so a second run writes the same tables again.
+
+def start_history(scores: DataFrame, path: str, committed_at: Column) -> None:
+    """Write ``scores`` as version 0, unless the history at ``path`` has one."""
+    if not exists(scores.sparkSession, f"{path}/version=0"):
+        write_version(changes.history_rows(scores.withColumn("score_method", F.lit("weighted")), committed_at), path, 0)
+
+
+def append_changes(scores: DataFrame, path: str, committed_at: Column) -> None:
+    """Append the rows of ``scores`` that differ from the history's latest ones as a new version, if there are any."""
+    spark = scores.sparkSession
+    history = read_table(spark, path)
+    newest = newest_version(history)
+    same = [*changes.SCORE_COLUMNS, "segment"]
+    known = latest_rows(history, newest).select("user_id", F.struct(*same).alias("_known"))
+    different = scores.join(known, "user_id", "left").filter(~F.struct(*same).eqNullSafe(F.col("_known"))).drop("_known")
+    if not different.isEmpty():
+        write_version(changes.history_rows(different, committed_at), path, newest + 1)
+
+
+def rescore(spark: SparkSession, source_dir: str, history: str | None = None) -> DataFrame:
+    """Merge new scores into the scores table, append what changed to the history, return the table.
+
+    The history starts with the weighted scores.  A second run finds no
+    change and appends nothing.
     """
-    out = f"{workspace(spark, source_dir)}/rescored"
-    scores = replaced(_rescored(spark, source_dir), f"{out}/scores")
-    version = changes.history_rows(scores.filter("updated"), 1, F.current_timestamp())
-    write_table(version, f"{out}/score_history", partition_by=["version"])
+    scores = replaced(_rescored(spark, source_dir), f"{workspace(spark, source_dir)}/rescored")
+    path, now = history or history_path(spark, source_dir), F.lit(datetime.now(timezone.utc))
+    start_history(weighted_scores(spark, source_dir), path, now)
+    append_changes(scores, path, now)
     return scores.select(*changes.SCORE_COLUMNS)
 
 
@@ -82,13 +107,11 @@ def recommend_modules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def score_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """History with version 0 (all weighted scores) and version 1 (rescored rows)."""
-    base = weighted_scores(spark, source_dir).withColumn("score_method", F.lit("weighted"))
-    rescored = changes.rescore(base, _awareness(spark, source_dir))
-    now = F.current_timestamp()
-    v0 = changes.history_rows(base, 0, now)
-    v1 = changes.history_rows(rescored.filter("updated"), 1, now)
-    return v0.unionByName(v1)
+    """The session's stored history; the first call writes it."""
+    path = history_path(spark, source_dir)
+    if not exists(spark, f"{path}/version=0"):
+        rescore(spark, source_dir)
+    return read_table(spark, path)
 
 
 def scores_as_of(spark: SparkSession, source_dir: str, version: int = 0) -> DataFrame:
@@ -96,16 +119,16 @@ def scores_as_of(spark: SparkSession, source_dir: str, version: int = 0) -> Data
 
 
 def change_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return changes.change_history(score_history(spark, source_dir))
+    return changes.change_history(changed_rows(score_history(spark, source_dir)))
 
 
 def score_journey(spark: SparkSession, source_dir: str) -> DataFrame:
-    return changes.score_journey(score_history(spark, source_dir))
+    return changes.score_journey(changed_rows(score_history(spark, source_dir)))
 
 
 def score_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean score and band shares per segment, as the scores stood at each history version."""
-    return changes.score_drift(score_history(spark, source_dir))
+    return changes.score_drift(changed_rows(score_history(spark, source_dir)))
 
 
 def engagement_rescore_cycle(
@@ -128,8 +151,7 @@ def engagement_rescore_cycle(
     out = out_dir or workspace(spark, source_dir) + "/cycle"
     hist_path = f"{out}/score_history"
     run_time = F.lit(datetime.now(timezone.utc))
-    base = weighted_scores(spark, source_dir).withColumn("score_method", F.lit("weighted"))
-    write_table(changes.history_rows(base, 0, run_time), hist_path, partition_by=["version"])
+    start_history(weighted_scores(spark, source_dir), hist_path, run_time)
 
     old, new = metrics_snapshots(spark, source_dir, cutoff)
     delta = changes.table_changes(old, new, ["user_id"])
@@ -138,25 +160,13 @@ def engagement_rescore_cycle(
     delta = read_table(spark, f"{out}/engagement_changes").filter(F.col("version") == version).drop("version")
     awareness = changes.rescore_awareness(new, changes.changed_users(delta))
 
-    history = read_table(spark, hist_path)
-    before = changes.scores_as_of(history.filter(F.col("version") < version), version - 1)
-    before = before.join(
-        history.filter(F.col("version") < version).groupBy("user_id").agg(
-            F.max_by("segment", "version").alias("segment")
-        ),
-        "user_id",
-        "left",
-    )
-    rescored = changes.rescore(before, awareness)
-    write_table(changes.history_rows(rescored.filter("updated"), version, run_time), hist_path,
-                partition_by=["version"])
+    before = latest_rows(read_table(spark, hist_path), version - 1)
+    rescored = changes.rescore(before, awareness).filter("updated")
+    write_version(changes.history_rows(rescored, run_time), hist_path, version)
 
     history = read_table(spark, hist_path)
-    current = changes.scores_as_of(history, version).join(
-        history.groupBy("user_id").agg(F.max_by("segment", "version").alias("segment")), "user_id", "left"
-    )
-    write_table(current, f"{out}/scores")
-    changed = history.filter(F.col("version") == version)
+    write_table(latest_rows(history, version), f"{out}/scores")
+    changed = changed_rows(history).filter(F.col("version") == version)
     write_table(changes.recommend_modules(changed, run_time), f"{out}/recommendations")
     write_table(reports.portfolio_analytics(read_table(spark, f"{out}/scores")), f"{out}/portfolio")
     return read_table(spark, f"{out}/portfolio")

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,8 @@ from altcredit.plans import store
 from altcredit.plans.batch import feature_path
 from altcredit.plans.clean_layer import CLEAN_PROFILES_SQL
 from altcredit.plans.inputs import clean
-from altcredit.sources.tables import read_table, workspace, write_table
+from altcredit.sources.history import newest_version, write_version
+from altcredit.sources.tables import exists, read_table, workspace, write_table
 
 
 def _state(spark: SparkSession, source_dir: str):
@@ -230,22 +230,12 @@ def score_users(spark: SparkSession, source_dir: str) -> DataFrame:
     write_table(scores, f"{out}/model_scores")
     stored = read_table(spark, f"{out}/model_scores")
     write_table(stored.select("user_id", *POINT_COLUMNS), f"{out}/component_scores")
-    hist = f"{out}/model_score_history"
-    version = _next_version(spark, hist)
-    write_table(changes.history_rows(stored, version, run_time), hist, partition_by=["version"])
+    hist = f"{out}/model_score_versions"
+    version = newest_version(read_table(spark, hist)) + 1 if exists(spark, f"{hist}/version=0") else 0
+    write_version(changes.history_rows(stored, run_time), hist, version)
     return stored
 
 
-def _next_version(spark: SparkSession, path: str) -> int:
-    try:
-        top = read_table(spark, path).agg(F.max("version")).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0
-    return 0 if top is None else int(top) + 1
-
-
 # ---------------------------------------------------------------- explanation
 
 

@@ -46,6 +46,9 @@ def state(spark: SparkSession, source_dir: str) -> SessionState:
 def stored_features(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
     """The feature table of ``source_dir``: built and written once per session, then read."""
     st = state(spark, source_dir)
-    if st.features is None or rebuild:
+    if rebuild:  # models and scores come from the old features
+        _STATES.pop((spark.sparkContext.applicationId, absolute(source_dir)))
+        st = state(spark, source_dir)
+    if st.features is None:
         st.features = write_feature_table(spark, source_dir)
     return read_table(spark, st.features)

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,18 +69,21 @@ def replaced(df: DataFrame, path: str) -> DataFrame:
     return read_table(df.sparkSession, path)
 
 
-def write_tables(writes: list[tuple[DataFrame, str]], partition_by: list[str] | None = None,
-                 concurrency: int = 4) -> None:
-    """Replace several independent tables, submitting their jobs concurrently.
+def run_together(jobs: list[Callable[[], None]], concurrency: int = 4) -> None:
+    """Run independent jobs side by side, as small ones leave most executors idle.
 
-    Each write is its own Spark job; small jobs leave most executors idle,
-    so independent ones run side by side.  Any failure is raised after the
-    others finish.
+    Any failure is raised after the others finish.
     """
-    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(writes)))) as pool:
-        futures = [pool.submit(write_table, df, path, partition_by) for df, path in writes]
-        for f in futures:
-            f.result()
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(jobs)))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+    for f in futures:
+        f.result()
+
+
+def write_tables(writes: list[tuple[DataFrame, str]], partition_by: list[str] | None = None,
+                 concurrency: int = 4) -> None:
+    """Replace several independent tables, submitting their jobs concurrently."""
+    run_together([partial(write_table, df, path, partition_by) for df, path in writes], concurrency)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -98,6 +103,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at ``path``, on any file system that Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def absolute(path: str) -> str:
     """The same name for a folder from anywhere; an address with a scheme has one already."""
     return path.rstrip("/") if "://" in path else os.path.abspath(path)

@@ -1,29 +1,25 @@
 """Rescore borrowers as lesson engagement rows arrive.
 
-Per micro-batch:
-
-1. the batch's rows are cleaned like the batch cleaning job; repeats of an
-   engagement id across batches are dropped by the stream's state store;
-2. the clean rows are appended to the stream's clean-event table, which is
-   partitioned by a hash bucket of the user and by batch;
-3. engagement metrics are recomputed, over all clean rows so far, for the
-   users of the batch only: only the buckets those users fall in are read
-   (partition pruning), then a semi-join keeps their rows;
-4. those users' awareness points are replaced and their score recomputed
-   with the global weights (update-only merge onto the current scores);
-5. the changed rows become history version ``batch_id + 1``; version 0 is
-   the starting scores table.  The history is partitioned by version and
-   user bucket, so finding the batch's users' current rows reads only
-   their buckets;
-6. module recommendations of the changed users are written, their current
-   ones are replaced or withdrawn in a table of their own, and the
-   per-segment portfolio is refreshed from a score histogram (users per
+Rows are cleaned like in the batch cleaning job, and repeats of an engagement
+id count once however late they come.  Spark's state store keeps each
+borrower's running totals, so a micro-batch works on its own rows only and
+hands on the new engagement metrics of the borrowers it touched.  For them:
+
+1. awareness points are replaced and the score is recomputed with the global
+   weights (update-only merge onto the current scores);
+2. the changed rows become history version ``batch_id + 1``; version 0 is
+   the starting scores table.  The history has regular snapshots and is
+   partitioned by user bucket: a lookup reads the batch's buckets in the last
+   snapshot and the few versions since;
+3. module recommendations are written, and the borrowers' current ones are
+   replaced or withdrawn in a table of their own;
+4. the per-segment portfolio is refreshed from a score histogram (users per
    segment, score, band and confidence) that is updated with the changed
    users' old and new rows only, so a batch never rescans all scores.
 
-Every write is keyed by the batch (partition ``batch_id`` or ``version``,
-stamped with the batch's latest arrival time), so a retried batch rewrites
-the same rows.
+A batch without usable rows changes nothing.  Every write is keyed by the
+batch (partition ``version``, stamped with the latest arrival time), so a
+retried batch rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -34,13 +30,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from altcredit.operators import changes, reports, summaries
 from altcredit.operators.cleaning import LITERACY, finish_literacy
-from altcredit.sources.tables import read_table, write_table
+from altcredit.sources.history import latest_rows, newest_version, write_version
+from altcredit.sources.tables import read_table, run_together, write_table
+
+RECOMMENDATIONS = """user_id string, segment string, current_awareness_score int, recommended_modules string,
+    estimated_improvement int, priority string, generated_at timestamp, version long, user_bucket int"""
 
 
 def paths(work_dir: str) -> dict[str, str]:
     root = work_dir.rstrip("/")
     return {
-        "events": f"{root}/clean_events",
         "history": f"{root}/score_history",
         "recommendations": f"{root}/recommendations",
         "current_recommendations": f"{root}/current_recommendations",
@@ -57,10 +56,12 @@ def write_starting_scores(scores: DataFrame, work_dir: str) -> None:
     ))
     stamp = F.lit(None).cast("timestamp")
     p = paths(work_dir)
-    write_table(_bucketed(changes.history_rows(base, 0, stamp)), p["history"], partition_by=["version", "user_bucket"])
+    write_version(_bucketed(changes.history_rows(base, stamp)), p["history"], 0, ("user_bucket",))
     hist = reports.score_histogram(base).withColumn("version", F.lit(0).cast("long"))
     write_table(hist, p["histogram"], partition_by=["version"])
     write_table(reports.portfolio_from_histogram(hist), p["portfolio"])
+    none = scores.sparkSession.createDataFrame([], RECOMMENDATIONS).drop("version", "user_bucket")
+    write_table(none, f"{p['current_recommendations']}/version=0/user_bucket=0")
 
 
 def latest_histogram(spark: SparkSession, work_dir: str, up_to_version: int) -> DataFrame:
@@ -70,16 +71,15 @@ def latest_histogram(spark: SparkSession, work_dir: str, up_to_version: int) ->
     return hist.filter(F.col("version") == top).drop("version")
 
 
-EVENT_BUCKETS = 32
+USER_BUCKETS = 32
 
 
 def user_bucket(user_id: Column) -> Column:
-    return F.pmod(F.xxhash64(user_id), F.lit(EVENT_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(user_id), F.lit(USER_BUCKETS)).cast("int")
 
 
 def _bucketed(rows: DataFrame) -> DataFrame:
-    """Rows with their user bucket, clustered so each bucket is one file per write."""
-    return rows.withColumn("user_bucket", user_bucket(F.col("user_id"))).repartition("user_bucket")
+    return rows.withColumn("user_bucket", user_bucket(F.col("user_id")))
 
 
 def current_scores(spark: SparkSession, work_dir: str, up_to_version: int | None = None,
@@ -90,22 +90,17 @@ def current_scores(spark: SparkSession, work_dir: str, up_to_version: int | None
     only those user-bucket partitions of the history are read.
     """
     history = read_table(spark, paths(work_dir)["history"])
+    version = newest_version(history) if up_to_version is None else up_to_version
     if buckets is not None:
         history = history.filter(F.col("user_bucket").isin(*buckets))
-    if up_to_version is not None:
-        history = history.filter(F.col("version") <= up_to_version)
     if users is not None:
         history = history.join(users, "user_id", "left_semi")
-    latest = history.groupBy("user_id").agg(F.max("version").alias("_v"))
-    top = latest.agg(F.max("_v")).first()[0] if up_to_version is None else up_to_version
-    scores = changes.scores_as_of(history, int(top or 0))
-    segments = history.filter(F.col("version") == 0).select("user_id", "segment")
-    return scores.join(segments, "user_id", "left")
+    return latest_rows(history, version).select(*changes.SCORE_COLUMNS, "segment")
 
 
 def _latest_recommendations(spark: SparkSession, work_dir: str, before_version: int | None = None) -> DataFrame:
     """Each user bucket as its newest version (below ``before_version``) left it."""
-    rows = read_table(spark, paths(work_dir)["current_recommendations"])
+    rows = spark.read.schema(RECOMMENDATIONS).parquet(paths(work_dir)["current_recommendations"])
     if before_version is not None:
         rows = rows.filter(F.col("version") < before_version)
     newest = rows.groupBy("user_bucket").agg(F.max("version").alias("version"))
@@ -121,11 +116,10 @@ def update_recommendations(spark: SparkSession, work_dir: str, changed: DataFram
     versions before it and writes the same rows.
     """
     rows = changed.select("user_id").join(recommended, "user_id", "left")
-    if version > 1:
-        others = _latest_recommendations(spark, work_dir, version).filter(F.col("user_bucket").isin(*buckets))
-        rows = rows.unionByName(others.join(changed, "user_id", "left_anti").select(*rows.columns))
-    write_table(_bucketed(rows).withColumn("version", F.lit(version).cast("long")),
-                paths(work_dir)["current_recommendations"], partition_by=["user_bucket", "version"])
+    others = _latest_recommendations(spark, work_dir, version).filter(F.col("user_bucket").isin(*buckets))
+    rows = rows.unionByName(others.join(changed, "user_id", "left_anti").select(*rows.columns))
+    write_table(_bucketed(rows).repartition("user_bucket").withColumn("version", F.lit(version).cast("long")),
+                paths(work_dir)["current_recommendations"], partition_by=["version", "user_bucket"])
 
 
 def current_recommendations(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -141,48 +135,38 @@ def start_rescoring(stream: DataFrame, work_dir: str, available_now: bool = True
     """
     p = paths(work_dir)
 
-    def rescore_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def rescore_batch(metrics: DataFrame, batch_id: int) -> None:
+        spark = metrics.sparkSession
         version = batch_id + 1
-        clean = finish_literacy(batch).withColumns(
-            {"user_bucket": user_bucket(F.col("user_id")), "batch_id": F.lit(batch_id).cast("long")}
-        )
-        # One file per touched bucket and batch, not one per task and bucket.
-        write_table(clean.repartition("user_bucket"), p["events"], partition_by=["user_bucket", "batch_id"])
-        events = read_table(spark, p["events"]).filter(F.col("batch_id") <= batch_id)
-        mine = events.filter(F.col("batch_id") == batch_id)
-        # At most EVENT_BUCKETS small values: which buckets this batch touched.
-        touched = mine.agg(F.collect_set("user_bucket").alias("b"), F.max("received_at").alias("t")).first()
+        metrics = metrics.persist()
+        # At most USER_BUCKETS small values: which buckets this batch touched.
+        touched = metrics.agg(F.collect_set(user_bucket(F.col("user_id"))).alias("b"), F.max("last_received_at").alias("t")).first()
         if not touched["b"]:
+            metrics.unpersist()
             return
-        committed = touched["t"]
-        users = mine.select("user_id").distinct()
-        history_rows = events.filter(F.col("user_bucket").isin(*touched["b"]))
-        metrics = summaries.engagement_metrics(
-            history_rows.join(users, "user_id", "left_semi").drop("batch_id", "user_bucket")
-        )
+        committed = F.lit(touched["t"])
+        users = metrics.select("user_id")
         awareness = changes.rescore_awareness(metrics, users)
         # The batch's users' rows before and after are small and feed four
         # writes; keep them for the batch instead of recomputing each time.
-        before = current_scores(
-            spark, work_dir, up_to_version=version - 1, users=users, buckets=touched["b"]
-        ).persist()
+        before = current_scores(spark, work_dir, version - 1, users, touched["b"]).persist()
         changed = changes.rescore(before, awareness).filter("updated").persist()
-        write_table(_bucketed(changes.history_rows(changed, version, F.lit(committed))), p["history"],
-                    partition_by=["version", "user_bucket"])
-        recs = changes.recommend_modules(changed, F.lit(committed))
-        write_table(recs.withColumn("version", F.lit(version).cast("long")), p["recommendations"],
-                    partition_by=["version"])
-        update_recommendations(spark, work_dir, changed, recs, version, touched["b"])
-        removed = before.join(changed.select("user_id"), "user_id", "left_semi")
-        hist = reports.update_histogram(latest_histogram(spark, work_dir, version - 1), removed, changed).persist()
-        write_table(hist.withColumn("version", F.lit(version).cast("long")), p["histogram"], partition_by=["version"])
-        write_table(reports.portfolio_from_histogram(hist), p["portfolio"])
-        for df in (hist, changed, before):
+        recs = changes.recommend_modules(changed, committed).persist()
+        hist = reports.update_histogram(latest_histogram(spark, work_dir, version - 1), before, changed).persist()
+        stamp = F.lit(version).cast("long")
+        run_together([
+            lambda: write_version(_bucketed(changes.history_rows(changed, committed)), p["history"], version, ("user_bucket",)),
+            lambda: write_table(recs.withColumn("version", stamp), p["recommendations"], partition_by=["version"]),
+            lambda: update_recommendations(spark, work_dir, changed, recs, version, touched["b"]),
+            lambda: write_table(hist.withColumn("version", stamp), p["histogram"], partition_by=["version"]),
+            lambda: write_table(reports.portfolio_from_histogram(hist), p["portfolio"]),
+        ])
+        for df in (hist, recs, changed, before, metrics):
             df.unpersist()
 
-    usable = LITERACY.usable(stream).dropDuplicates(["engagement_id"])
-    writer = usable.writeStream.foreachBatch(rescore_batch).option("checkpointLocation", p["checkpoint"])
+    clean = finish_literacy(LITERACY.usable(stream).dropDuplicates(["engagement_id"]))
+    totals = summaries.engagement_metrics(clean, {"last_received_at": F.max("received_at")})
+    writer = totals.writeStream.outputMode("update").foreachBatch(rescore_batch).option("checkpointLocation", p["checkpoint"])
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

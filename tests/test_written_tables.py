@@ -10,10 +10,11 @@ from altcredit.operators.changes import score_drift
 from altcredit.operators.reports import approval_fairness
 from altcredit.plans import changes, clean_layer, reports
 from altcredit.plans.store import stored_features
+from altcredit.sources.history import changed_rows, latest_rows, standing_rows, write_version
 from altcredit.sources.tables import read_table, workspace
 
 TABLES = {
-    "rescored/scores": changes.rescore, "updated_components": changes.update_matched, "recommendations": changes.recommend_modules,
+    "rescored": changes.rescore, "updated_components": changes.update_matched, "recommendations": changes.recommend_modules,
     "portfolio": reports.portfolio_analytics, "quarantine": clean_layer.rejected_rows, "validation_report": clean_layer.validate_raw_tables,
 }
 
@@ -28,10 +29,34 @@ def test_table_is_written_and_stays_the_same(spark, tiny, name):
     assert sorted(map(str, TABLES[name](spark, tiny).select(columns).collect())) == rows
 
 
-def test_rescoring_writes_one_history_version(spark, tiny):
-    changed = changes.rescore(spark, tiny).filter("score_method = 'rescore'").count()
-    history = read_table(spark, f"{workspace(spark, tiny)}/rescored/score_history")
-    assert [(r.version, r["count"]) for r in history.groupBy("version").count().collect()] == ([(1, changed)] if changed else [])
+def test_rescoring_appends_what_changed(spark, tiny, tmp_path):
+    path = str(tmp_path / "history")
+    versions = lambda: {r.version: r["count"] for r in read_table(spark, path).groupBy("version").count().collect()}
+    methods = [r.score_method for r in changes.rescore(spark, tiny, path).collect()]
+    want = {0: len(methods), 1: methods.count("rescore")}
+    assert want[1] and versions() == want
+    scores = changes.rescore(spark, tiny, path)
+    assert versions() == want  # nothing new
+    one = scores.first().user_id
+    later = read_table(spark, f"{workspace(spark, tiny)}/rescored").withColumn("score", F.when(F.col("user_id") == one, -1).otherwise(F.col("score")))
+    changes.append_changes(later, path, F.current_timestamp())
+    assert versions() == want | {2: 1}
+    assert [r.user_id for r in latest_rows(read_table(spark, path), 2).filter("score = -1").collect()] == [one]
+
+
+@pytest.mark.parametrize("every", [2, 100])
+def test_history_lookups_are_the_same_with_and_without_snapshots(spark, tmp_path, every):
+    path, state, states = str(tmp_path / "history"), {f"u{i}": 0 for i in range(6)}, []
+    for version in range(6):
+        changed = {u: version * 10 + i for i, u in enumerate(state) if version == 0 or i % 5 == version % 3}
+        write_version(spark.createDataFrame(list(changed.items()), "user_id string, score int"), path, version, every=every)
+        state = state | changed
+        states.append(state)
+    history = read_table(spark, path)
+    for version, want in enumerate(states):
+        assert {r.user_id: r.score for r in latest_rows(history, version).collect()} == want
+        assert standing_rows(history, version).select("version").distinct().count() <= every
+    assert changed_rows(history).groupBy("version").count().count() == 6
 
 
 def test_address_years_keep_their_fraction(spark, tiny):
