@@ -128,8 +128,3 @@ KMEANS_K = 5
 TOP_K = 3
 INDEX_CELLS = 4
 INDEX_PROBES = 2
-
-# Largest lookup table (rows) that jobs may broadcast or inline into a plan.
-BROADCAST_ROW_LIMIT = 200_000
-# Largest vector corpus (bytes of float64 values) that retrieval ships to every task.
-BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024

@@ -1,18 +1,13 @@
 """Lesson retrieval: lexical embeddings, a cell index and top-k search.
 
-Search is a per-query top-k over a lesson corpus.  When the corpus is small
-enough to ship (its row count is checked), it is broadcast once and every
-partition of queries is scored in NumPy batches through ``mapInPandas``.
-Beyond that size the corpus is split into cells and each (cell, query
-bucket) pair is scored as one co-grouped task, so no task holds the whole
-corpus or all queries.  Neither path materialises query x passage pairs as
-rows.
+Search compares tiles: up to ``TILE`` passages of one cell with up to ``QUERIES``
+queries.  A tile returns its best ``k`` passages per query, and these are merged
+per query.  A task so holds one tile whatever the size of the corpus, and there
+is one way at every size; an exact search is one with a single cell.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -22,9 +17,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from altcredit import config
 
+#: Passages and queries that one task compares.
+TILE = 8192
+QUERIES = 8192
 HIT_SCHEMA = "query_id string, rank int, chunk_id string, similarity double"
 
 
@@ -71,42 +70,46 @@ def build_index(vectors: DataFrame, id_col: str = "chunk_id", nlist: int = confi
 
 def _unit_rows(vecs: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(vecs, axis=1, keepdims=True)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        out = np.where(norms > 0, vecs / np.where(norms > 0, norms, 1.0), 0.0)
-    return out
-
-
-def _top_k(q_ids, q_vecs, c_ids, c_vecs, c_rank, k, allowed=None):
-    """Top-k rows for a batch of queries against candidate passages."""
-    if len(q_ids) == 0 or len(c_ids) == 0:
-        return pd.DataFrame({"query_id": [], "rank": [], "chunk_id": [], "similarity": []})
-    sims = _unit_rows(q_vecs) @ _unit_rows(c_vecs).T
-    if allowed is not None:
-        sims = np.where(allowed, sims, -np.inf)
-    order = np.lexsort((np.broadcast_to(c_rank, sims.shape), -sims), axis=1)[:, :k]
-    top = np.take_along_axis(sims, order, axis=1)
-    qi = np.repeat(np.arange(len(q_ids)), order.shape[1])
-    flat_order = order.ravel()
-    flat_sim = top.ravel()
-    keep = np.isfinite(flat_sim)
-    ranks = np.tile(np.arange(1, order.shape[1] + 1), len(q_ids))
-    return pd.DataFrame({
-        "query_id": np.asarray(q_ids, dtype=object)[qi[keep]],
-        "rank": ranks[keep].astype("int32"),
-        "chunk_id": np.asarray(c_ids, dtype=object)[flat_order[keep]],
-        "similarity": flat_sim[keep].astype("float64"),
-    })
-
-
-def _collect_corpus(corpus: DataFrame, with_cells: bool):
-    cols = ["chunk_id", F.col("embedding").cast("array<double>").alias("embedding")]
-    if with_cells:
-        cols.append("cell")
-    pdf = corpus.select(*cols).toPandas().sort_values("chunk_id", kind="stable").reset_index(drop=True)
-    ids = pdf["chunk_id"].to_numpy(dtype=object)
-    vecs = np.vstack(pdf["embedding"].to_numpy()) if len(pdf) else np.zeros((0, 0))
-    cells = pdf["cell"].to_numpy() if with_cells else None
-    return ids, vecs, cells
+    return vecs / np.where(norms > 0, norms, 1.0)
+
+
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.vstack(vectors.to_numpy()).astype("float64")
+
+
+def best_passages(queries: pd.DataFrame, passages: pd.DataFrame, k: int, at_once: int = 256) -> pd.DataFrame:
+    """The ``k`` passages most similar to each query, ties by ``chunk_id``."""
+    found: dict[str, list] = {"query_id": [], "chunk_id": [], "similarity": []}
+    if len(queries) and len(passages):
+        passages = passages.sort_values("chunk_id", kind="stable")
+        ids, vectors, k = passages["chunk_id"].to_numpy(dtype=object), _unit_rows(_matrix(passages["embedding"])), min(k, len(passages))
+        for start in range(0, len(queries), at_once):
+            part = queries.iloc[start : start + at_once]
+            similarity = _unit_rows(_matrix(part["embedding"])) @ vectors.T
+            least = -np.partition(-similarity, k - 1, axis=1)[:, k - 1 : k]
+            row, column = np.nonzero(similarity >= least)  # more than k where values tie
+            order = np.lexsort((column, -similarity[row, column], row))
+            row, column = row[order], column[order]
+            place = np.arange(len(row)) - np.searchsorted(row, row)
+            row, column = row[place < k], column[place < k]
+            found["query_id"] += part["query_id"].to_numpy(dtype=object)[row].tolist()
+            found["chunk_id"] += ids[column].tolist()
+            found["similarity"] += similarity[row, column].tolist()
+    return pd.DataFrame({name: pd.Series(values, dtype=float if name == "similarity" else object) for name, values in found.items()})
+
+
+def _nearest_cells(centroids: np.ndarray, nprobe: int, at_once: int = 256):
+    """The numbers of the ``nprobe`` cells whose centroids are nearest, ties to the lower cell."""
+
+    @F.pandas_udf("array<int>")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        found = []
+        for start in range(0, len(vectors), at_once):
+            apart = ((_matrix(vectors[start : start + at_once])[:, None, :] - centroids[None, :, :]) ** 2).sum(axis=2)
+            found += np.argsort(apart, axis=1, kind="stable")[:, :nprobe].astype("int32").tolist()
+        return pd.Series(found)
+
+    return nearest
 
 
 def retrieve(
@@ -116,8 +119,8 @@ def retrieve(
     cells: DataFrame | None = None,
     centroids: np.ndarray | None = None,
     nprobe: int | None = None,
-    broadcast_limit: int = config.BROADCAST_ROW_LIMIT,
-    broadcast_bytes: int = config.BROADCAST_BYTE_LIMIT,
+    tile: int = TILE,
+    queries_at_once: int = QUERIES,
 ) -> DataFrame:
     """Top-k passages per query by cosine similarity; ties by ``chunk_id``.
 
@@ -125,89 +128,29 @@ def retrieve(
     embedding``.  With ``cells``/``centroids``/``nprobe`` only passages in
     the ``nprobe`` cells whose centroids are nearest the query (Euclidean,
     ties to the lower cell) are candidates; ``nprobe`` equal to the number
-    of cells is exact.  Fewer than ``k`` candidates give fewer rows.  The
-    corpus is shipped to the tasks only when both its row count and its
-    size in bytes are under the limits; otherwise the co-grouped path runs.
+    of cells is exact.  Fewer than ``k`` candidates give fewer rows.
     """
     probed = cells is not None and centroids is not None and nprobe is not None
-    src = corpus.join(cells, "chunk_id") if probed else corpus
-    stats = src.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("embedding")).alias("dim")).first()
-    size, dim = int(stats["n"]), int(stats["dim"] or 0)
-    if size > broadcast_limit or size * dim * 8 > broadcast_bytes:
-        return _retrieve_by_cell(queries, src, k, centroids if probed else None, nprobe if probed else None)
-    sc = queries.sparkSession.sparkContext
-    ids, vecs, cell_of = _collect_corpus(src, probed)
-    rank = np.arange(len(ids))
-    shipped = sc.broadcast((ids, vecs, rank, cell_of, centroids, nprobe if probed else None))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c_ids, c_vecs, c_rank, c_cell, cents, probes = shipped.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            q = np.vstack(pdf["embedding"].to_numpy()).astype("float64")
-            allowed = None
-            if probes is not None:
-                d = ((q[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
-                order = np.lexsort((np.broadcast_to(np.arange(len(cents)), d.shape), d), axis=1)[:, :probes]
-                chosen = np.zeros_like(d, dtype=bool)
-                np.put_along_axis(chosen, order, True, axis=1)
-                allowed = chosen[:, c_cell]
-            yield _top_k(pdf["query_id"].to_numpy(dtype=object), q, c_ids, c_vecs, c_rank, k, allowed)
-
-    q = queries.select("query_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    return q.mapInPandas(score, HIT_SCHEMA)
-
-
-def _retrieve_by_cell(queries, corpus, k, centroids, nprobe, queries_per_task: int = 20000):
-    """Large-corpus path: co-group (cell, query bucket) blocks, then merge per query."""
-    spark = queries.sparkSession
-    if centroids is None:
-        # Exact search over hash cells of the corpus: every query visits every cell.
-        n_cells = max(1, corpus.count() // 50000)
-        corpus = corpus.withColumn("cell", F.pmod(F.xxhash64("chunk_id"), F.lit(n_cells)).cast("int"))
-        visit = F.sequence(F.lit(0), F.lit(n_cells - 1))
-        q = queries.select("query_id", "embedding", F.explode(visit).alias("cell"))
-    else:
-        cents = spark.sparkContext.broadcast(np.asarray(centroids, dtype="float64"))
-
-        @F.pandas_udf("array<int>")
-        def nearest(vs: pd.Series) -> pd.Series:
-            c = cents.value
-            out = []
-            for v in vs:
-                d = ((c - np.asarray(v, dtype="float64")) ** 2).sum(axis=1)
-                out.append(np.lexsort((np.arange(len(c)), d))[:nprobe].astype("int32").tolist())
-            return pd.Series(out)
-
-        q = queries.select("query_id", "embedding", F.explode(nearest("embedding")).alias("cell"))
-    n_q = queries.count()
-    buckets = max(1, -(-n_q // queries_per_task))
-    q = q.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(buckets)).cast("int"))
-    c = corpus.select("chunk_id", "embedding", "cell").withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
-    )
-
-    def block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "rank": [], "chunk_id": [], "similarity": []})
-        right = right.sort_values("chunk_id", kind="stable")
-        return _top_k(
-            left["query_id"].to_numpy(dtype=object), np.vstack(left["embedding"].to_numpy()).astype("float64"),
-            right["chunk_id"].to_numpy(dtype=object), np.vstack(right["embedding"].to_numpy()).astype("float64"),
-            np.arange(len(right)), k,
-        )
-
-    part = q.groupBy("cell", "qb").cogroup(c.groupBy("cell", "qb")).applyInPandas(block, HIT_SCHEMA)
-    best = part.groupBy("query_id").agg(
-        F.slice(
-            F.array_sort(F.collect_list(F.struct((-F.col("similarity")).alias("neg"), F.col("chunk_id").alias("chunk_id")))), 1, k
-        ).alias("top")
-    )
-    return best.select("query_id", F.posexplode("top").alias("i", "t")).select(
-        "query_id", (F.col("i") + 1).cast("int").alias("rank"), F.col("t.chunk_id").alias("chunk_id"),
-        (-F.col("t.neg")).alias("similarity"),
-    )
+    passages = corpus.select("chunk_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    passages = passages.join(cells, "chunk_id") if probed else passages.withColumn("cell", F.lit(0))
+    visits = _nearest_cells(np.asarray(centroids, "float64"), nprobe)("embedding") if probed else F.array(F.lit(0))
+    asked = queries.select("query_id", F.col("embedding").cast("array<double>").alias("embedding"))
+
+    tiles = passages.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("tiles"))
+    blocks = -(-queries.count() // queries_at_once)
+    if not blocks:
+        return queries.sparkSession.createDataFrame([], HIT_SCHEMA)
+    key = ["cell", "tile", "block"]
+    passages = passages.join(tiles, "cell").select(
+        "chunk_id", "embedding", "cell", F.pmod(F.xxhash64("chunk_id"), "tiles").cast("int").alias("tile"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    asked = asked.withColumn("cell", F.explode(visits)).join(tiles, "cell").select(
+        "query_id", "embedding", "cell", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
+        F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"))
+    found = asked.groupBy(*key).cogroup(passages.groupBy(*key)).applyInPandas(
+        lambda left, right: best_passages(left, right, k), "query_id string, chunk_id string, similarity double")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("similarity"), "chunk_id"))
+    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "chunk_id", "similarity")
 
 
 def build_prompts(questions: DataFrame, hits: DataFrame, passages: DataFrame,

@@ -45,14 +45,14 @@ def test_exact_matches_brute_force_with_ties(spark):
         assert np.allclose([g[1] for g in got[key]], [w[1] for w in want[key]])
 
 
-def test_large_corpus_path_equals_broadcast_path(spark):
+def test_many_tiles_equal_one(spark):
     rng = np.random.default_rng(3)
     c = rng.normal(size=(40, 6))
     ids = [f"c{i:02d}" for i in range(40)]
     q = rng.normal(size=(9, 6))
     queries, corpus = _frames(spark, q, c, ids)
     small = _as_dict(retrieval.retrieve(queries, corpus, 3))
-    split = _as_dict(retrieval.retrieve(queries, corpus, 3, broadcast_limit=0))
+    split = _as_dict(retrieval.retrieve(queries, corpus, 3, tile=7, queries_at_once=2))
     assert [[x[0] for x in small[k]] for k in sorted(small)] == [[x[0] for x in split[k]] for k in sorted(split)]
 
 
@@ -76,12 +76,9 @@ def test_probing_all_cells_is_exact(spark):
         assert cell_of[r.chunk_id] in nearest
 
 
-def test_byte_limit_switches_to_split_path(spark):
-    rng = np.random.default_rng(9)
-    c = rng.normal(size=(20, 4))
-    ids = [f"c{i:02d}" for i in range(20)]
-    q = rng.normal(size=(5, 4))
-    queries, corpus = _frames(spark, q, c, ids)
-    small = _as_dict(retrieval.retrieve(queries, corpus, 2))
-    split = _as_dict(retrieval.retrieve(queries, corpus, 2, broadcast_bytes=10))
-    assert [[x[0] for x in small[k]] for k in sorted(small)] == [[x[0] for x in split[k]] for k in sorted(split)]
+def test_copies_of_one_vector_are_ranked_by_id_across_tiles(spark):
+    ids = [f"c{i:03d}" for i in range(60)]
+    queries, corpus = _frames(spark, np.ones((1, 4)), np.ones((60, 4)), ids)
+    assert [c for c, _ in _as_dict(retrieval.retrieve(queries, corpus, 5, tile=10))["q0"]] == ids[:5]
+    assert retrieval.retrieve(queries.limit(0), corpus).count() == 0
+    assert retrieval.retrieve(queries, corpus.limit(0)).count() == 0
