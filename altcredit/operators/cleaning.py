@@ -2,11 +2,11 @@
 
 Each cleaning job (1) normalises the text keys and labels, (2) drops rows
 whose id, user or main value is unusable, and (3) settles repeats so each id
-appears once.  Step (3) is a single ``groupBy(id)`` whose aggregate keeps the
-chosen row as a struct plus the number of copies; the same settled frame
-feeds both the clean table and the quarantine of rejected rows, so the raw
-table is shuffled once.  Ids are near-unique, so the shuffle has no hot key
-even when one user owns a large share of the rows.
+appears once.  Almost every id has one row.  So the ids alone are counted
+first, and only the rows of repeated ids are grouped; the others pass without
+being sorted, nor even shuffled while the repeated ids are few enough for Spark
+to send them to every task.  An id whose copies make up a third of the table is
+reduced inside each input task before its rows are shuffled.
 """
 
 from __future__ import annotations
@@ -50,32 +50,28 @@ class CleanRule:
     def usable(self, raw: DataFrame) -> DataFrame:
         return self.prepare(raw).filter(self.reason().isNull())
 
+    def _repeated(self, usable: DataFrame) -> DataFrame:
+        """Ids that several usable rows have."""
+        return usable.groupBy(self.id_col).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(self.id_col)
+
     def settle(self, raw: DataFrame) -> DataFrame:
-        """One row per id: ``row`` (the kept row), ``n`` (usable copies), ``same``.
+        """One row per repeated id: ``row`` (the kept row), ``n`` (usable copies), ``same``.
 
         ``same`` is false when the copies of an id are not all equal; only
-        profiles treat that as a conflict.  This is one aggregate per id with
-        a map-side partial step, so even an id whose copies make up a third
-        of the table is collapsed inside each input task before the shuffle
-        (a window over the id would send all those copies to one task).
+        profiles treat that as a conflict.
         """
         df = self.usable(raw)
         row = F.struct(*[F.col(c) for c in df.columns])
-        if self.earliest_by:
-            pick = F.min_by(row, F.col(self.earliest_by))
-            aggs = [pick.alias("row"), F.count(F.lit(1)).alias("n"), F.lit(True).alias("same")]
-        elif self.whole_row_conflicts:
-            lo, hi = F.min(row), F.max(row)
-            aggs = [lo.alias("row"), F.count(F.lit(1)).alias("n"), hi.alias("_hi")]
-        else:
-            aggs = [F.min(row).alias("row"), F.count(F.lit(1)).alias("n"), F.lit(True).alias("same")]
-        out = df.groupBy(self.id_col).agg(*aggs)
-        if self.whole_row_conflicts:
-            out = out.withColumn("same", F.col("row").eqNullSafe(F.col("_hi"))).drop("_hi")
-        return out
-
-    def kept(self, settled: DataFrame) -> DataFrame:
-        return settled.filter("same").select("row.*")
+        pick = F.min_by(row, F.col(self.earliest_by)) if self.earliest_by else F.min(row)
+        same = F.min(row).eqNullSafe(F.max(row)) if self.whole_row_conflicts else F.lit(True)
+        copies = df.join(self._repeated(df), self.id_col, "left_semi")
+        return copies.groupBy(self.id_col).agg(pick.alias("row"), F.count(F.lit(1)).alias("n"), same.alias("same"))
+
+    def kept(self, raw: DataFrame) -> DataFrame:
+        """The usable rows with each id once."""
+        df = self.usable(raw)
+        once = df.join(self._repeated(df), self.id_col, "left_anti").select(*df.columns)
+        return once.unionByName(self.settle(raw).filter("same").select("row.*"))
 
     def rejected(self, raw: DataFrame, settled: DataFrame) -> DataFrame:
         """One row per dropped raw row: table_name, row_id, reason."""
@@ -86,7 +82,7 @@ class CleanRule:
             self.reason().alias("reason"),
         ).filter(F.col("reason").isNotNull())
         # Repeats: every copy after the kept one; conflicting profiles: all copies.
-        repeats = settled.filter(~F.col("same") | (F.col("n") > 1)).select(
+        repeats = settled.select(
             F.lit(self.table).alias("table_name"),
             F.col(self.id_col).alias("row_id"),
             F.when(F.col("same"), F.lit("duplicate")).otherwise(F.lit("conflicting_profile")).alias("reason"),
@@ -148,7 +144,7 @@ def clean_profiles(raw: DataFrame) -> DataFrame:
     Adds ``income_bucket`` and ``kyc_completeness`` (share of the two
     identity links, NULL if either is unknown).
     """
-    return _finish_profiles(PROFILES.kept(PROFILES.settle(raw)))
+    return _finish_profiles(PROFILES.kept(raw))
 
 
 def user_dimension(clean: DataFrame) -> DataFrame:
@@ -223,7 +219,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     a missing type and false for anything but ``credit`` (a reversal is
     neither credit nor debit); night is hours 0-5.
     """
-    return _finish_transactions(TRANSACTIONS.kept(TRANSACTIONS.settle(raw)))
+    return _finish_transactions(TRANSACTIONS.kept(raw))
 
 
 # ------------------------------------------------------------------- bills
@@ -274,7 +270,7 @@ def clean_bills(raw: DataFrame) -> DataFrame:
     the stored day offset.  The stored ``is_on_time`` is kept even where it
     contradicts the dates.
     """
-    return _finish_bills(BILLS.kept(BILLS.settle(raw)))
+    return _finish_bills(BILLS.kept(raw))
 
 
 def running_on_time(bills: DataFrame) -> DataFrame:
@@ -348,7 +344,7 @@ def clean_land(raw: DataFrame, as_of_year: int = config.AS_OF_YEAR) -> DataFrame
     ``property_age_years`` (``as_of_year`` minus the registration year, 0
     when unknown).
     """
-    return _finish_land(LAND.kept(LAND.settle(raw)), as_of_year)
+    return _finish_land(LAND.kept(raw), as_of_year)
 
 
 # ------------------------------------------------------------- device logs
@@ -371,7 +367,7 @@ def clean_device_logs(raw: DataFrame) -> DataFrame:
 
     Zero or missing coordinates and out-of-range durations are kept.
     """
-    return _finish_logs(DEVICE_LOGS.kept(DEVICE_LOGS.settle(raw)))
+    return _finish_logs(DEVICE_LOGS.kept(raw))
 
 
 # ------------------------------------------------------------ lesson events
@@ -428,7 +424,7 @@ def clean_literacy(raw: DataFrame) -> DataFrame:
     module ids are kept.  Adds the session time and date, a score category
     and the minutes spent (rounded half up to one decimal).
     """
-    return finish_literacy(LITERACY.kept(LITERACY.settle(raw)))
+    return finish_literacy(LITERACY.kept(raw))
 
 
 CLEAN_RULES = {r.table: r for r in (PROFILES, TRANSACTIONS, BILLS, LAND, DEVICE_LOGS, LITERACY)}
@@ -442,16 +438,6 @@ CLEANERS = {
     "literacy_engagement": clean_literacy,
 }
 
-FINISHERS = {
-    "user_profiles": _finish_profiles,
-    "upi_transactions": _finish_transactions,
-    "bill_payments": _finish_bills,
-    "land_records": lambda kept: _finish_land(kept),
-    "device_logs": lambda kept: _finish_logs(kept),
-    "literacy_engagement": finish_literacy,
-}
-
-
 def _finish_land(kept: DataFrame, as_of_year: int = config.AS_OF_YEAR) -> DataFrame:
     reg = F.col("registration_year").cast("int")
     return kept.select(
