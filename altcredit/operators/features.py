@@ -90,7 +90,35 @@ def bill_features(bills: DataFrame) -> DataFrame:
     )
 
 
-def debit_features(txns: DataFrame) -> DataFrame:
+# What payments add to the features, and the grain below which no feature looks.
+PAYMENT_KEYS = ["user_id", "year", "month", "merchant_category", "payer"]
+PAYMENT_MEASURES = ["payments", "debits", "p2p_debits", "night_payments", "inflow", "outflow"]
+
+
+def payment_measures(txns: DataFrame, *also: str) -> DataFrame:
+    """Each clean payment as ``PAYMENT_KEYS`` and ``PAYMENT_MEASURES``, from which all payment features are summed.
+
+    Credits are inflow; every other known type (reversals included) is
+    outflow; a missing type counts in neither.  ``payer`` is set for credits,
+    and the month only where the payment's time is readable.  ``also`` names
+    further columns to keep.
+    """
+    credit, debit = F.col("txn_type") == "credit", F.col("txn_type") == "debit"
+    one = lambda condition: F.coalesce(condition, F.lit(False)).cast("long")
+    amount = lambda condition: F.when(condition, F.col("amount").cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
+    return txns.select(
+        "user_id", F.year("txn_date").alias("year"), "month", "merchant_category", F.when(credit, F.col("merchant_name")).alias("payer"),
+        F.lit(1).cast("long").alias("payments"), one(debit).alias("debits"), one(debit & F.col("is_p2p")).alias("p2p_debits"),
+        one(F.col("is_nighttime")).alias("night_payments"), amount(credit).alias("inflow"), amount(~credit).alias("outflow"), *also,
+    )
+
+
+def payment_activity(measures: DataFrame) -> DataFrame:
+    """:func:`payment_measures` summed to its keys: the one table that several features then read instead of the payments."""
+    return measures.groupBy(*PAYMENT_KEYS).agg(*(F.sum(m).alias(m) for m in PAYMENT_MEASURES))
+
+
+def debit_features(payments: DataFrame) -> DataFrame:
     """Debit-based payment features, one row per user with a clean debit.
 
     * ``merchant_diversity_index``: Shannon entropy (natural log) of debit
@@ -98,9 +126,8 @@ def debit_features(txns: DataFrame) -> DataFrame:
       second pass over the user's rows is needed; one category gives 0.0.
     * ``p2p_vs_merchant_ratio``: person-to-person debits / all debits.
     """
-    debits = txns.filter(F.col("txn_type") == "debit")
-    per_cat = debits.groupBy("user_id", "merchant_category").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("is_p2p")).alias("_p2p")
+    per_cat = payments.filter("debits > 0").groupBy("user_id", "merchant_category").agg(
+        F.sum("debits").alias("_n"), F.sum("p2p_debits").alias("_p2p")
     )
     n = F.col("_n").cast("double")
     user = per_cat.groupBy("user_id").agg(
@@ -118,34 +145,21 @@ def debit_features(txns: DataFrame) -> DataFrame:
     )
 
 
-def payment_features(bills: DataFrame, txns: DataFrame) -> DataFrame:
+def payment_features(bills: DataFrame, payments: DataFrame) -> DataFrame:
     """Six payment-discipline features for every user with a clean bill."""
-    return bill_features(bills).join(debit_features(txns), "user_id", "left")
+    return bill_features(bills).join(debit_features(payments), "user_id", "left")
 
 
 # ---------------------------------------------------------------- cash flow
 
 
-def monthly_cashflow(txns: DataFrame) -> DataFrame:
+def monthly_cashflow(payments: DataFrame) -> DataFrame:
     """Money in, out and net per user and calendar month.
 
-    Only transactions with a parsed time count.  Credits are inflow; every
-    other known type (reversals included) is outflow; a missing type counts
-    in neither.  Sums are exact to the cent.
+    Only payments with a readable time count.  Sums are exact to the cent.
     """
-    amount = F.col("amount").cast(MONEY)
-    t = F.col("txn_type")
-    agg = (
-        txns.filter(F.col("txn_ts").isNotNull())
-        .select("user_id", F.year("txn_date").alias("year"), "month", "txn_type", amount.alias("_amt"))
-        .groupBy("user_id", "year", "month")
-        .agg(
-            F.sum(F.when(t == "credit", F.col("_amt")).otherwise(F.lit(0).cast(MONEY))).alias("_in"),
-            F.sum(F.when(t.isNotNull() & (t != "credit"), F.col("_amt")).otherwise(F.lit(0).cast(MONEY))).alias(
-                "_out"
-            ),
-        )
-    )
+    agg = payments.filter(F.col("year").isNotNull()).groupBy("user_id", "year", "month").agg(
+        F.sum("inflow").alias("_in"), F.sum("outflow").alias("_out"))
     return agg.select(
         "user_id",
         "year",
@@ -158,21 +172,18 @@ def monthly_cashflow(txns: DataFrame) -> DataFrame:
     )
 
 
-def monthly_cashflow_table(txns: DataFrame) -> DataFrame:
+def monthly_cashflow_table(payments: DataFrame) -> DataFrame:
     """The public shape of :func:`monthly_cashflow`."""
-    return monthly_cashflow(txns).drop("_in_exact", "_out_exact")
+    return monthly_cashflow(payments).drop("_in_exact", "_out_exact")
 
 
-def income_diversification(txns: DataFrame) -> DataFrame:
-    """Distinct non-NULL payer names among each user's credits."""
-    return (
-        txns.filter(F.col("txn_type") == "credit")
-        .groupBy("user_id")
-        .agg(F.countDistinct("merchant_name").alias("income_diversification"))
-    )
+def income_diversification(payments: DataFrame) -> DataFrame:
+    """Distinct non-NULL payer names among each user's credits, for users with any."""
+    payers = payments.filter(F.col("payer").isNotNull())
+    return payers.groupBy("user_id").agg(F.countDistinct("payer").alias("income_diversification"))
 
 
-def stability_features(txns: DataFrame) -> DataFrame:
+def stability_features(payments: DataFrame) -> DataFrame:
     """Seven financial-stability features, one row per user with cash-flow months.
 
     The month rank (for the least-squares trend) and the quarter totals are
@@ -180,7 +191,7 @@ def stability_features(txns: DataFrame) -> DataFrame:
     aggregate share one hash partitioning by user, so the month table is
     shuffled once.
     """
-    monthly = monthly_cashflow(txns).withColumn("_q", F.ceil(F.col("month") / 3))
+    monthly = monthly_cashflow(payments).withColumn("_q", F.ceil(F.col("month") / 3))
     by_user = Window.partitionBy("user_id").orderBy("year", "month")
     by_quarter = Window.partitionBy("user_id", "year", "_q")
     ranked = monthly.select(
@@ -217,7 +228,7 @@ def stability_features(txns: DataFrame) -> DataFrame:
         ).alias("emergency_buffer_months"),
         round_half_up(F.col("_seasonal"), 4).alias("seasonal_stability"),
     )
-    out = out.join(income_diversification(txns), "user_id", "left").withColumn(
+    out = out.join(income_diversification(payments), "user_id", "left").withColumn(
         "income_diversification", F.coalesce(F.col("income_diversification"), F.lit(0).cast("long"))
     )
     return out.select(
@@ -277,14 +288,14 @@ def asset_features(land: DataFrame, profiles: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ digital
 
 
-def night_ratio(txns: DataFrame) -> DataFrame:
+def night_ratio(payments: DataFrame) -> DataFrame:
     """Share of each user's clean payments made at night (credits included)."""
-    return txns.groupBy("user_id").agg(
-        ratio_half_up(F.count_if(F.col("is_nighttime")), F.count(F.lit(1)), 4).alias("nighttime_txn_ratio")
+    return payments.groupBy("user_id").agg(
+        ratio_half_up(F.sum("night_payments"), F.sum("payments"), 4).alias("nighttime_txn_ratio")
     )
 
 
-def digital_features(logs: DataFrame, txns: DataFrame, profiles: DataFrame) -> DataFrame:
+def digital_features(logs: DataFrame, payments: DataFrame, profiles: DataFrame) -> DataFrame:
     """Digital-trust features for every user with a clean app session."""
     both = F.col("location_lat").isNotNull() & F.col("location_lon").isNotNull()
     user = logs.groupBy("user_id").agg(
@@ -309,7 +320,7 @@ def digital_features(logs: DataFrame, txns: DataFrame, profiles: DataFrame) -> D
             location.alias("location_stability_score"),
             round_half_up(F.col("_regularity"), 4).alias("app_engagement_regularity"),
         )
-        .join(night_ratio(txns), "user_id", "left")
+        .join(night_ratio(payments), "user_id", "left")
         .join(prof, "user_id", "left")
     )
 

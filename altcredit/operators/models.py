@@ -47,18 +47,18 @@ def holdout_flag(user_id: Column, test_percent: int = config.TEST_PERCENT) -> Co
     return F.pmod(F.xxhash64(user_id), F.lit(100)) < test_percent
 
 
+def _label_and_split() -> list[Column]:
+    return [F.when(F.col("default_flag"), 0.0).otherwise(1.0).alias("label"), holdout_flag(F.col("user_id")).alias("is_test")]
+
+
 def training_frame(features: DataFrame) -> DataFrame:
     """``user_id, label, is_test``: label 1.0 for no default, users with a known outcome only."""
-    return features.filter(F.col("default_flag").isNotNull()).select(
-        "user_id",
-        F.when(F.col("default_flag"), 0.0).otherwise(1.0).alias("label"),
-        holdout_flag(F.col("user_id")).alias("is_test"),
-    )
+    return features.filter(F.col("default_flag").isNotNull()).select("user_id", *_label_and_split())
 
 
 def labelled(features: DataFrame) -> DataFrame:
     """Feature rows joined to their label and split flag."""
-    return features.join(training_frame(features).drop("default_flag"), "user_id")
+    return features.filter(F.col("default_flag").isNotNull()).select("*", *_label_and_split())
 
 
 def _prob_col(component: str) -> str:

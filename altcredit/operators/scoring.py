@@ -87,16 +87,17 @@ def standin_points(features: DataFrame) -> dict[str, Column]:
     }
 
 
-def weighted_scores(features: DataFrame, points: dict[str, Column] | None = None) -> DataFrame:
+def weighted_scores(features: DataFrame, points: dict[str, Column] | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Segment-weighted 0-900 score, band and confidence for every feature row.
 
     ``points`` maps each component to a column of its points; by default the
     single-feature stand-ins of :func:`standin_points` are used.  Unknown or
-    NULL segments use the default segment's weights.
+    NULL segments use the default segment's weights.  ``also`` names further
+    columns to pass on.
     """
     points = points or standin_points(features)
     staged = features.select(
-        "user_id", "segment", "data_completeness", "default_flag",
+        "user_id", "segment", "data_completeness", "default_flag", *also,
         *[points[c].alias(f"{c}_score") for c in config.COMPONENTS],
     )
     cols = {c: F.col(f"{c}_score") for c in config.COMPONENTS}
@@ -107,7 +108,7 @@ def weighted_scores(features: DataFrame, points: dict[str, Column] | None = None
         score.alias("score"),
         score_band(score).alias("score_band"),
         confidence_level(F.col("data_completeness")).alias("confidence"),
-        "data_completeness", "default_flag",
+        "data_completeness", "default_flag", *also,
     )
 
 

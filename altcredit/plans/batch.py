@@ -15,10 +15,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from altcredit.operators import cleaning, quality, summaries
+from altcredit.operators import cleaning, features, quality, summaries
 from altcredit.plans.features import features_from_clean
 from altcredit.sources.schemas import CLEANED_TABLES, RAW_TABLES
-from altcredit.sources.tables import read_raw, read_table, workspace, write_table, write_tables
+from altcredit.sources.tables import read_raw, read_table, replaced, workspace, write_table, write_tables
 
 
 def _now() -> datetime:
@@ -100,6 +100,8 @@ def write_feature_table(spark: SparkSession, source_dir: str) -> str:
     """Refresh the clean layer, build the feature table from it and replace the stored one."""
     paths = write_clean_layer(spark, source_dir)
     clean = {n: read_table(spark, paths[n]) for n in CLEANED_TABLES}
+    payments = features.payment_activity(features.payment_measures(clean["upi_transactions"]))
+    clean["upi_transactions"] = replaced(payments, f"{workspace(spark, source_dir)}/payment_activity")
     path = feature_path(spark, source_dir)
     write_table(features_from_clean(clean), path)
     return path

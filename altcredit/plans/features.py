@@ -17,38 +17,34 @@ from altcredit.plans.clean_layer import (
 from altcredit.plans.inputs import clean
 
 
-def _clean_all(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {
-        n: clean(spark, source_dir, n)
-        for n in ("user_profiles", "upi_transactions", "bill_payments", "land_records", "device_logs",
-                  "literacy_engagement")
-    }
+def _payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feat.payment_measures(clean(spark, source_dir, "upi_transactions"))
 
 
 def features_from_clean(c: dict[str, DataFrame], feature_time=None) -> DataFrame:
-    """The feature table from the six clean tables."""
-    txns = c["upi_transactions"]
+    """The feature table from the six clean tables; ``upi_transactions`` as payment measures, summed or not."""
+    payments = c["upi_transactions"]
     return feat.feature_store(
         c["user_profiles"],
-        feat.payment_features(c["bill_payments"], txns),
-        feat.stability_features(txns),
+        feat.payment_features(c["bill_payments"], payments),
+        feat.stability_features(payments),
         feat.asset_features(c["land_records"], c["user_profiles"]),
-        feat.digital_features(c["device_logs"], txns, c["user_profiles"]),
+        feat.digital_features(c["device_logs"], payments, c["user_profiles"]),
         feat.awareness_features(c["literacy_engagement"]),
         feature_time,
     )
 
 
 def payment_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.payment_features(clean(spark, source_dir, "bill_payments"), clean(spark, source_dir, "upi_transactions"))
+    return feat.payment_features(clean(spark, source_dir, "bill_payments"), _payments(spark, source_dir))
 
 
 def monthly_cashflow(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.monthly_cashflow_table(clean(spark, source_dir, "upi_transactions"))
+    return feat.monthly_cashflow_table(_payments(spark, source_dir))
 
 
 def stability_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.stability_features(clean(spark, source_dir, "upi_transactions"))
+    return feat.stability_features(_payments(spark, source_dir))
 
 
 def asset_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,7 +54,7 @@ def asset_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def digital_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return feat.digital_features(
         clean(spark, source_dir, "device_logs"),
-        clean(spark, source_dir, "upi_transactions"),
+        _payments(spark, source_dir),
         clean(spark, source_dir, "user_profiles"),
     )
 
@@ -67,11 +63,6 @@ def awareness_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return feat.awareness_features(clean(spark, source_dir, "literacy_engagement"))
 
 
-def feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The feature table computed straight from the raw tables (no writes)."""
-    return features_from_clean(_clean_all(spark, source_dir))
-
-
 # Reference SQL (DuckDB dialect, raw tables as views by name): money in, out
 # and net per borrower and calendar month from clean payments.
 MONTHLY_CASHFLOW_SQL = f"""

@@ -205,9 +205,9 @@ def _blended(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = _meta_rows(spark, source_dir)
     meta = fit_meta(spark, source_dir)
     with_p = models.meta_probability(rows, meta["v2"], "v2")
-    weighted = scoring.weighted_scores(with_p, {c: F.col(f"{c}_score") for c in config.COMPONENTS})
+    weighted = scoring.weighted_scores(with_p, {c: F.col(f"{c}_score") for c in config.COMPONENTS}, ("p_no_default",))
     refined, score = scoring.blend(F.col("weighted_score"), F.col("p_no_default"))
-    return weighted.join(with_p.select("user_id", "p_no_default"), "user_id").select(
+    return weighted.select(
         "user_id", "segment", "data_completeness", *POINT_COLUMNS, "weighted_score",
         refined.cast("int").alias("refined_score"), score.cast("int").alias("score"),
     )

@@ -8,12 +8,18 @@ points.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from altcredit.operators import features, reports, scoring
+from altcredit.operators.past_scores import past_scores
 from altcredit.plans.store import stored_features
 from altcredit.plans.inputs import clean
-from altcredit.sources.tables import replaced, workspace
+from altcredit.sources.schemas import CLEANED_TABLES
+from altcredit.sources.tables import read_table, replaced, workspace, write_table
 
 
 def weighted_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,3 +86,22 @@ def component_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approval_fairness(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approval_fairness(weighted_scores(spark, source_dir), clean(spark, source_dir, "user_profiles"))
+
+
+#: The months whose scores the journey shows by default.
+MONTHS = [date(2025, m, 1) for m in range(8, 13)] + [date(2026, 1, 1)]
+
+
+def monthly_scores(spark: SparkSession, source_dir: str, cutoffs: list[date] | None = None, path: str | None = None) -> DataFrame:
+    """Every borrower's score at each cut-off, from what was known then, and its change since the one before.
+
+    The scores are kept in a table with one part per cut-off; a rerun replaces
+    only the parts of its own cut-offs.
+    """
+    cutoffs, path = cutoffs or MONTHS, path or f"{workspace(spark, source_dir)}/monthly_scores"
+    tables = {name: clean(spark, source_dir, name) for name in CLEANED_TABLES}
+    scores = past_scores(tables, cutoffs).select("user_id", "score", "score_band", "confidence", *scoring.POINT_COLUMNS, "as_of")
+    write_table(scores, path, partition_by=["as_of"])
+    before = F.lag("score").over(Window.partitionBy("user_id").orderBy("as_of"))  # one row per cut-off
+    return read_table(spark, path).filter(F.col("as_of").isin(*cutoffs)).select(
+        "user_id", "as_of", "score", "score_band", "confidence", *scoring.POINT_COLUMNS, (F.col("score") - before).alias("score_change"))
