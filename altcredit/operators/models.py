@@ -15,11 +15,13 @@ values that reach the driver are model parameters and scalar metrics.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -197,24 +199,88 @@ def meta_probability(rows: DataFrame, gbt, variant: str = "v2") -> DataFrame:
     ).drop(f"_m_{variant}", f"_mp_{variant}", f"_mr_{variant}", f"_my_{variant}")
 
 
-def cluster_users(features: DataFrame, k: int = config.KMEANS_K, seed: int = config.SEED, starts: int = 10) -> DataFrame:
+#: Users among whom first cluster centres are chosen, by a hash of their id.
+SEED_USERS = 2000
+
+
+def _standardised(features: DataFrame) -> DataFrame:
+    """``user_id`` and ``x``: the cluster inputs, centred and divided by their sample deviation."""
+    moments = features.agg(*(f(c).alias(f"{f.__name__}_{c}") for c in CLUSTER_INPUTS for f in (F.avg, F.stddev_samp))).first()
+    spread = {c: moments[f"stddev_samp_{c}"] or 1.0 for c in CLUSTER_INPUTS}
+    return features.select("user_id", F.array(*(
+        (F.col(c).cast("double") - F.lit(moments[f"avg_{c}"])) / F.lit(spread[c]) for c in CLUSTER_INPUTS)).alias("x"))
+
+
+def _first_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` points far from each other: each next one by its squared distance to those before."""
+    draw = np.random.default_rng(seed)
+    centres = sample[draw.integers(len(sample), size=1)]
+    while len(centres) < k:
+        apart = ((sample[:, None] - centres[None]) ** 2).sum(axis=2).min(axis=1)
+        chosen = draw.choice(len(sample), p=apart / apart.sum()) if apart.sum() else draw.integers(len(sample))
+        centres = np.vstack([centres, sample[chosen]])
+    return centres
+
+
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre of every point and the squared distance to it."""
+    apart = np.stack([((x - c) ** 2).sum(axis=1) for c in centres], axis=1)
+    return apart.argmin(axis=1), apart.min(axis=1)
+
+
+def _vectors(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+
+def _moved(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The means of the users nearest to each centre, and the summed squared distances, for all starts in one pass."""
+    starts, k, width = centres.shape
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((starts, k, width + 2))
+        for batch in batches:
+            x = _vectors(batch)
+            for mine, start in zip(sums, centres):
+                near, apart = _nearest(x, start)
+                mine += (np.arange(k)[:, None] == near) @ np.column_stack([x, np.ones(len(x)), apart])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], names=["cell", "total"])
+
+    sums = np.zeros(starts * k * (width + 2))
+    for row in points.select("x").mapInArrow(totals, "cell long, total double").groupBy("cell").agg(F.sum("total").alias("total")).collect():
+        sums[row.cell] = row.total
+    sums = sums.reshape(starts, k, width + 2)
+    count = sums[..., -2:-1]
+    return np.where(count > 0, sums[..., :-2] / np.maximum(count, 1), centres), sums[..., -1].sum(axis=1)
+
+
+def cluster_users(features: DataFrame, k: int = config.KMEANS_K, seed: int = config.SEED, starts: int = 10, trial: int = 12) -> DataFrame:
     """``user_id, cluster_id``: k-means on the centred, unit-deviation cluster inputs.
 
-    The tightest clusters of ``starts`` runs from different centres count.
-    Each run goes on until no centre moves, so the result is a fixed point:
-    every user sits with the nearest of the means of the final clusters.
+    All ``starts`` move together, one pass over the users a round.  After
+    ``trial`` rounds the three tightest go on until no centre moves, and the
+    tightest counts.  The result is a fixed point: every user sits with the
+    nearest of the means of the final clusters.
     """
-    scale = Pipeline(stages=[
-        VectorAssembler(inputCols=CLUSTER_INPUTS, outputCol="_c_raw", handleInvalid="keep"),
-        StandardScaler(inputCol="_c_raw", outputCol="_c_std", withMean=True, withStd=True),
-    ])
-    points = scale.fit(features).transform(features).select("user_id", "_c_std").persist()
-    runs = [
-        KMeans(k=k, seed=seed + i, featuresCol="_c_std", predictionCol="cluster_id", maxIter=1000, tol=0.0).fit(points)
-        for i in range(starts)
-    ]
-    best = min(runs, key=lambda run: run.summary.trainingCost)
-    return best.transform(points).select("user_id", F.col("cluster_id").cast("int"))
+    points = _standardised(features).persist()
+    sample = points.orderBy(F.xxhash64("user_id")).limit(SEED_USERS).collect()
+    if not sample:
+        return points.select("user_id", F.lit(0).alias("cluster_id"))
+    sample = np.array([r.x for r in sample])
+    centres, rounds, still = np.stack([_first_centres(sample, k, seed + i) for i in range(starts)]), 0, False
+    while not still:
+        moved, cost = _moved(points, centres)
+        rounds, still = rounds + 1, np.abs(moved - centres).max() < 1e-9
+        keep = np.argsort(cost, kind="stable")[: 3 if rounds >= trial else starts]
+        centres, cost = moved[keep], cost[keep]
+    final = centres[0]
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = _nearest(_vectors(batch), final)[0].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("user_id"), pa.array(near)], names=["user_id", "cluster_id"])
+
+    points.unpersist()
+    return points.mapInArrow(label, "user_id string, cluster_id int")
 
 
 def cluster_profile(clusters: DataFrame, features: DataFrame) -> DataFrame:

@@ -259,12 +259,17 @@ def top_factors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.cluster_users(model_features(spark, source_dir))
+    """The session's behavioural clusters, found and stored by the first call."""
+    st = _state(spark, source_dir)
+    if st.clusters is None:
+        path = f"{workspace(spark, source_dir)}/clusters/{st.run_id}"
+        write_table(models.cluster_users(model_features(spark, source_dir)), path)
+        st.clusters = path
+    return read_table(spark, st.clusters)
 
 
 def cluster_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    features = model_features(spark, source_dir)
-    return models.cluster_profile(models.cluster_users(features), features)
+    return models.cluster_profile(segment_users(spark, source_dir), model_features(spark, source_dir))
 
 
 __all__ = [

@@ -30,6 +30,7 @@ class SessionState:
     meta: dict = field(default_factory=dict)
     meta_metrics: DataFrame | None = None
     language_model: object | None = None
+    clusters: str | None = None
 
 
 _STATES: dict[tuple[str, str], SessionState] = {}
