@@ -1,14 +1,16 @@
-"""Pack token ids into sequences by classes of length, without padding.
+"""Pack token ids into full sequences by classes of length.
 
-A document's ids are cut into pieces as long as a whole sequence, a half, a
-quarter and so on down to 64 ids, at most one of each after the whole ones.  Every such
-length is a class, and a class's sequences hold a fixed number of pieces: one
-whole, two halves, four quarters.  The rest of under 64 ids goes to a last
-class whose sequences are filled in order, with a cut where one is full.
+A document of more than a half of a sequence is in class 1, one of more than a
+third in class 2, and so on: a sequence holds as many documents as its class's
+number.  The room that they leave is filled with pieces cut from other documents:
+the ends of those longer than a sequence, short ones of no class, and those left
+over in their class.  Where these are too few, the emptiest sequences are taken
+apart again to fill the others.  So sequences need no padding, and a document that
+fits into one sequence lies whole in it, unless it serves to fill.
 
-Every task fills its own sequences while it reads, so nothing is shuffled and
-a task keeps less than one open sequence per class.  What is left at its end
-goes into shorter sequences whose lengths are powers of two.
+Every task fills its own sequences while it reads, so nothing is shuffled and a
+task keeps less than one open sequence.  What is left at its end goes into
+shorter sequences whose lengths are powers of two.
 
 Defined cases: a null or empty text has the end id only.  Repeated ids and rows
 without id are packed like others.  An empty table gives no sequences.
@@ -29,11 +31,13 @@ from altcredit.llm.ngrams import slices
 from altcredit.llm.tokens import Encoder, read_tokenizer
 
 CAPACITY = 2048
-SMALLEST_PIECE = 64
+#: Documents in a sequence of the last class; shorter ones only fill.
+CLASSES = 16
 END_ID = 1
 SLICE_BYTES = 16_000_000
 
-PIECE = np.dtype([("doc_id", "i8"), ("no_id", "?"), ("doc_tokens", "i8"), ("start", "i8"), ("length", "i8")])
+#: Part of a document; ``at`` is where its ids begin among those at hand.
+PIECE = np.dtype([("doc_id", "i8"), ("no_id", "?"), ("doc_tokens", "i8"), ("start", "i8"), ("length", "i8"), ("at", "i8")])
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -42,20 +46,36 @@ def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarr
     return np.insert(ids, bounds[1:], end_id).astype("<u4"), bounds + np.arange(len(bounds))
 
 
-def cut_documents(lengths: np.ndarray, capacity: int, smallest: int) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pieces by class: document number, start and length.  Class 0 holds the short rests."""
-    whole = lengths // capacity
-    owner = np.repeat(np.arange(len(lengths)), whole)
-    nth = np.arange(len(owner)) - np.repeat(np.cumsum(whole) - whole, whole)
-    classes = {capacity: (owner, nth * capacity, np.full(len(owner), capacity))}
-    start, size = whole * capacity, capacity // 2
-    while size >= smallest:
-        owner = np.flatnonzero(lengths & size)
-        classes[size] = (owner, start[owner], np.full(len(owner), size))
-        start, size = start + (lengths & size), size // 2
-    owner = np.flatnonzero(lengths > start)
-    classes[0] = (owner, start[owner], (lengths - start)[owner])
-    return classes
+def document_pieces(bounds: np.ndarray, doc_ids: np.ndarray, no_id: np.ndarray, capacity: int) -> np.ndarray:
+    """Every document as one piece, or as whole sequences and an end if it is longer than one."""
+    lengths = np.diff(bounds)
+    count = -(-lengths // capacity)
+    owner = np.repeat(np.arange(len(lengths)), count)
+    start = (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)) * capacity
+    pieces = np.zeros(len(owner), PIECE)
+    for name, values in zip(PIECE.names, (doc_ids[owner], no_id[owner], lengths[owner], start, np.minimum(capacity, lengths[owner] - start), bounds[owner] + start)):
+        pieces[name] = values
+    return pieces
+
+
+def class_sequences(pieces: np.ndarray, capacity: int, classes: int) -> np.ndarray:
+    """The sequence of each piece, or -1 for those that fill the room left; these are enough to fill it all."""
+    number = capacity // pieces["length"]
+    number[(number > classes) | ((pieces["start"] > 0) & (pieces["length"] < capacity))] = 0
+    sequence, used = np.full(len(pieces), -1), 0
+    for size in range(1, classes + 1):
+        members = np.flatnonzero(number == size)
+        members = members[: len(members) // size * size]
+        sequence[members] = used + np.arange(len(members)) // size
+        used += len(members) // size
+    held = sequence >= 0
+    room = capacity - np.bincount(sequence[held], pieces["length"][held], used).astype(np.int64)
+    lacking = room.sum() - pieces["length"][~held].sum()
+    if lacking > 0:  # each sequence taken apart gains its whole length: its documents fill, its own room goes
+        apart = np.zeros(used, bool)
+        apart[np.argsort(-room, kind="stable")[: -(-lacking // capacity)]] = True
+        sequence[held] = np.where(apart[sequence[held]], -1, (np.cumsum(~apart) - 1)[sequence[held]])
+    return sequence
 
 
 def cut_at(pieces: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,45 +85,72 @@ def cut_at(pieces: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarra
     marks = marks[marks <= (ends[-1] if len(ends) else 0)]
     owner = np.searchsorted(ends, marks[:-1], "right")
     parts = pieces[owner]
-    parts["start"] += marks[:-1] - (ends - pieces["length"])[owner]
+    into = marks[:-1] - (ends - pieces["length"])[owner]
+    parts["start"] += into
+    parts["at"] += into
     parts["length"] = np.diff(marks)
     return parts, marks[:-1]
 
 
-class OpenSequences:
-    """One class's pieces that don't fill a sequence yet."""
+class Packer:
+    """Packs pieces as they come and keeps what doesn't fill a sequence yet."""
 
-    def __init__(self, capacity: int, first_id: int):
-        self.capacity, self.next_id = capacity, first_id
+    def __init__(self, capacity: int, classes: int, first_id: int):
+        self.capacity, self.classes, self.next_id = capacity, classes, first_id
         self.pieces, self.ids = np.zeros(0, PIECE), np.zeros(0, "<u4")
 
     def add(self, pieces: np.ndarray, ids: np.ndarray, last: bool = False) -> pa.RecordBatch:
         """Take pieces in and return those of full sequences (of all, if these are the last)."""
+        kept = len(self.pieces)
+        pieces["at"] += len(self.ids)
         pieces, ids = np.concatenate([self.pieces, pieces]), np.concatenate([self.ids, ids])
-        full = len(ids) // self.capacity * self.capacity
-        edges = np.arange(0, full + 1, self.capacity)
+        sequence = np.full(len(pieces), -1)
+        sequence[kept:] = class_sequences(pieces[kept:], self.capacity, self.classes)
+        held = sequence >= 0
+        order = np.argsort(sequence[held], kind="stable")
+        whole, own = pieces[held][order], sequence[held][order]
+        used = np.bincount(own, whole["length"]).astype(np.int64) if len(own) else np.zeros(0, np.int64)
+        before = np.cumsum(whole["length"]) - whole["length"]
+        offset = before - before[np.searchsorted(own, own)]
+
+        fill = pieces[~held]
+        left = int(fill["length"].sum()) - int((self.capacity - used).sum())
+        lengths = [self.capacity] * (left // self.capacity)
         if last:  # powers of two, the largest first
-            left = [1 << b for b in range(self.capacity.bit_length(), -1, -1) if (len(ids) - full) >> b & 1]
-            edges = np.concatenate([edges, full + np.cumsum(left, dtype=np.int64)])
-        parts, at = cut_at(pieces, edges)
+            lengths += [1 << b for b in range(self.capacity.bit_length(), -1, -1) if left % self.capacity >> b & 1]
+        edges = np.concatenate([[0], np.cumsum(np.concatenate([self.capacity - used, np.array(lengths, np.int64)]))]).astype(np.int64)
+        parts, at = cut_at(fill, edges)
         done = at < edges[-1]
-        self.pieces, self.ids = parts[~done], ids[edges[-1] :]
-        parts, at = parts[done], at[done]
-        number = np.searchsorted(edges, at, "right") - 1
+        room = np.searchsorted(edges, at[done], "right") - 1
+        filled = np.concatenate([used, np.zeros(len(lengths), np.int64)])[room] + at[done] - edges[room]
+
+        placed = np.concatenate([whole, parts[done]])
+        number, offset = np.concatenate([own, room]), np.concatenate([offset, filled]).astype(np.int64)
+        order = np.lexsort((offset, number))
+        placed, number, offset = placed[order], number[order], offset[order]
+        values, bounds = gather(placed, ids)
+        self.ids, ends = gather(parts[~done], ids)
+        self.pieces = parts[~done]
+        self.pieces["at"] = ends[:-1]
         sequence_id = self.next_id + number
         self.next_id += len(edges) - 1
-        bounds = np.concatenate([at, edges[-1:]]).astype(np.int32) * 4
-        binary = pa.Array.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer(bounds), pa.py_buffer(ids[: edges[-1]].tobytes())])
-        column = lambda name: pa.array(np.ascontiguousarray(parts[name]))
+        binary = pa.Array.from_buffers(pa.binary(), len(placed), [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(values.tobytes())])
+        column = lambda name: pa.array(np.ascontiguousarray(placed[name]))
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.ascontiguousarray(parts["doc_id"]), mask=np.ascontiguousarray(parts["no_id"])), column("start"), column("length"),
-             column("doc_tokens"), pa.array(sequence_id), pa.array(at - edges[number]), binary],
+            [pa.array(np.ascontiguousarray(placed["doc_id"]), mask=np.ascontiguousarray(placed["no_id"])), column("start"), column("length"),
+             column("doc_tokens"), pa.array(sequence_id), pa.array(offset), binary],
             names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
 
+def gather(pieces: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all pieces end to end, and their bounds."""
+    bounds = np.concatenate([[0], np.cumsum(pieces["length"])]).astype(np.int64)
+    return ids[np.repeat(pieces["at"] - bounds[:-1], pieces["length"]) + np.arange(bounds[-1])], bounds
+
+
 def pack_by_class(
     documents: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text",
-    capacity: int = CAPACITY, smallest: int = SMALLEST_PIECE, end_id: int = END_ID,
+    capacity: int = CAPACITY, classes: int = CLASSES, end_id: int = END_ID,
 ) -> DataFrame:
     """One row per piece: the document's part, its place in a sequence, and its ids (unsigned 32-bit, little-endian).
 
@@ -114,24 +161,14 @@ def pack_by_class(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
-        sizes = [0, *(capacity >> i for i in range(capacity.bit_length()) if capacity >> i >= smallest)]
-        task = TaskContext.get().partitionId()
-        classes = {size: OpenSequences(capacity, task << 40 | i << 35) for i, size in enumerate(sizes)}
+        packer = Packer(capacity, classes, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for part in slices(batch, size=SLICE_BYTES):
                 ids, bounds = with_end(*encoder.encode(part.column("text")), end_id)
                 doc = part.column("doc_id")
                 doc_ids, no_id = doc.fill_null(0).to_numpy(), doc.is_null().to_numpy(zero_copy_only=False)
-                lengths = np.diff(bounds)
-                for size, (owner, start, length) in cut_documents(lengths, capacity, smallest).items():
-                    pieces = np.zeros(len(owner), PIECE)
-                    for name, values in zip(PIECE.names, (doc_ids[owner], no_id[owner], lengths[owner], start, length)):
-                        pieces[name] = values
-                    before = np.cumsum(length) - length
-                    own = ids[np.repeat(bounds[owner] + start - before, length) + np.arange(length.sum())]
-                    yield classes[size].add(pieces, own)
-        for open_sequences in classes.values():
-            yield open_sequences.add(np.zeros(0, PIECE), np.zeros(0, "<u4"), last=True)
+                yield packer.add(document_pieces(bounds, doc_ids, no_id, capacity), ids)
+        yield packer.add(np.zeros(0, PIECE), np.zeros(0, "<u4"), last=True)
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(pack, SCHEMA)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,20 @@ def test_packing_by_class_keeps_every_id_once_without_padding(table, expected_id
         assert total <= 2048 and total & (total - 1) == 0
 
 
+def test_documents_that_fit_stay_whole(spark, tmp_path, expected_ids):
+    draw = random.Random(9)
+    rows = [(i, "word " * int(draw.paretovariate(0.7) * 40 % 6000)) for i in range(4000)]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = harmonic_packing.packed_documents(spark, str(tmp_path)).toPandas()
+    fit = pieces[pieces.doc_tokens <= 2048]
+    assert (fit.groupby("doc_id").size() == 1).mean() > 0.9
+    filled = pieces.groupby("sequence_id").length.sum()
+    assert (filled < 2048).sum() <= 11
+    for piece in pieces.sample(100, random_state=1).itertuples():
+        ids = (expected_ids(dict(rows)[piece.doc_id]) + [1])[piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
 def test_best_fit_rows_hold_every_id_once(table, expected_ids):
     rows = [(i, text) for i, text in enumerate(TEXTS)] + [(50 + i, "some words here " * i * 7) for i in range(60)]
     packed = best_fit_packing.pack_best_fit(table(rows)).collect()
