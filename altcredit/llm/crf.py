@@ -30,15 +30,15 @@ BLOCK_WORDS = 400_000
 
 
 def bounded_sample(rows: DataFrame, label: str, text: str, per_label: int, longest: int = 100_000) -> DataFrame:
-    """About ``per_label`` rows of every label, picked by a hash of their text; for training only.
+    """At most about ``per_label`` different texts of every label, picked by a hash of the text; for training only.
 
     Texts of more than ``longest`` characters are left out, which bounds the
-    sample's size.
+    sample's size at any size of the table.
     """
     rows = rows.filter(F.length(text) <= longest)
     share = rows.groupBy(label).agg((F.lit(float(per_label)) / F.count(F.lit(1))).alias("_share"))
-    picked = F.pmod(F.xxhash64(F.lit(11), text), F.lit(1_000_000)) < F.col("_share") * 1_000_000
-    return rows.join(F.broadcast(share), label).filter(picked).drop("_share")
+    picked = F.pmod(F.xxhash64(F.lit(11), text), F.lit(2**53)) < F.col("_share") * 2**53
+    return rows.join(F.broadcast(share), label).filter(picked).drop("_share").dropDuplicates([label, text])
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:

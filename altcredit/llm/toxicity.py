@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from altcredit.llm.crf import Model, Words, bounded_sample, in_fold, train
 from altcredit.llm.inputs import read_corpus_table, read_documents
-from altcredit.llm.ngrams import slices
+from altcredit.llm.ngrams import slices, split_words
 
 TEXTS_PER_LABEL = 2500
 #: Letters of a word's beginning that may mark it.
@@ -109,8 +109,22 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     return ToxicityModel(model, _logistic((x - center) / spread, toxic.astype(float)), center, spread)
 
 
+PLACES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+
+def word_places(text: str, numbers: np.ndarray) -> list[dict]:
+    """Start and end (exclusive) of the words with these numbers, in code points."""
+    at, places = 0, []
+    words = split_words(pa.array([text]))[0].slice(0, int(numbers[-1]) + 1).to_pylist()
+    for number, word in enumerate(words):
+        at = text.index(word, at)
+        places.append({"start": at, "end": at + len(word)})
+        at += len(word)
+    return [places[n] for n in numbers.tolist()]
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1) and ``toxic_at`` (numbers of the toxic words, from 0) of every row."""
+    """``doc_id``, ``score`` (0 to 1) and ``toxic_at`` of every row: where its toxic words start and end, in characters."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,14 +138,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, id_col: st
                     found = model.words.probabilities(words)[:, 1]
                     scores = model.score(found, words.bounds)
                 spots = np.flatnonzero(found >= 0.5)
-                offsets = np.searchsorted(spots, words.bounds)
-                places = spots - np.repeat(words.bounds[:-1], np.diff(offsets))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(scores), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(places))],
-                    names=["doc_id", "score", "toxic_at"])
+                first = np.searchsorted(spots, words.bounds)
+                places = [[]] * part.num_rows
+                for i in np.flatnonzero(np.diff(first)).tolist():
+                    places[i] = word_places(part.column("text")[i].as_py(), spots[first[i] : first[i + 1]] - words.bounds[i])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores), pa.array(places, PLACES)], names=["doc_id", "score", "toxic_at"])
 
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(score, "doc_id long, score double, toxic_at array<long>")
+    return rows.mapInArrow(score, "doc_id long, score double, toxic_at array<struct<start:int,end:int>>")
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def test_toxic_words_are_found_where_they_are(spark, table):
     model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
     tests = [(1, "you are a BLORG, he said"), (2, "the quiet house"), (3, None), (4, ""), (None, "znarf"), (5, "the house " * 20_000)]
     found = {r.doc_id: r for r in score_toxicity(table(tests), model).collect()}
-    assert found[1].score > 0.5 and found[1].toxic_at == [3] and found[None].toxic_at == [0]
+    assert found[1].score > 0.5 and found[1].toxic_at == [(10, 16)] and found[None].toxic_at == [(0, 5)]
     assert {i: (round(found[i].score), found[i].toxic_at) for i in (2, 3, 4, 5)} == {i: (0, []) for i in (2, 3, 4, 5)}
     assert fit_toxicity(spark.createDataFrame([("x", 0)], "text string, toxic int")) is None
     assert score_toxicity(table([(1, "x")]), None).first().score == 0.0
@@ -103,3 +103,9 @@ def test_held_out_toxicity(spark):
     toxic, clean = found[found.toxic == 1].score, found[found.toxic == 0].score
     assert np.mean([np.mean(clean < s) + np.mean(clean == s) / 2 for s in toxic]) >= 0.95
     assert (toxic >= 0.5).mean() >= 0.85 and (clean >= 0.5).mean() <= 0.02
+
+
+def test_training_samples_are_bounded_and_hold_no_copies(table):
+    rows = [(i, "one text" if i % 3 else f"text {i}", "en" if i % 2 else "de") for i in range(3000)]
+    sample = crf.bounded_sample(table(rows), "lang", "text", 100).collect()
+    assert len({(r.lang, r.text) for r in sample}) == len(sample) and 0 < len(sample) < 250
