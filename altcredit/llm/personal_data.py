@@ -74,7 +74,7 @@ def _spans(kind: str, matches: Column, gaps: Column) -> Column:
         gap, value = F.get(gaps, i), F.get(matches, i)
         start = state["at"] + F.char_length(gap)
         end = start + F.char_length(value)
-        wording = F.lower(F.regexp_extract(F.right(gap, F.lit(60)), r"((?:\S+\s+)?\S+)\s*$", 1))
+        wording = F.lower(F.substring_index(F.trim(F.regexp_replace(gap, r"\s+", " ")), " ", -2))
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"),
                         wording.alias("wording"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
