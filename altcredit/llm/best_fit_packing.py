@@ -128,6 +128,8 @@ def pack_best_fit(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, next_id = Encoder(definition.value), TaskContext.get().partitionId() << 40
+        if encoder.special >= 2**16 or row_length > 2**16:
+            raise ValueError("token ids and positions have to fit 16 bits")
         for batch in batches:
             for part in slices(batch, size=block_bytes):
                 ids, bounds = with_end(*encoder.encode(part.column("text")), end_id)
