@@ -35,21 +35,26 @@ WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 MAX_HASHES = 256
-#: Nodes per side of a compared block.
-BLOCK_NODES = 400
+#: Nodes, and their n-grams in all, per side of a compared block.
+BLOCK_NODES, BLOCK_GRAMS = 400, 2_000_000
 #: N-grams compared at once within a block.
 BLOCK_COLUMNS = 4096
 
 
 def bands_and_rows(threshold: float = THRESHOLD, recall: float = RECALL, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
-    """The most selective banding that finds a pair at the threshold with probability ``recall``."""
-    best = (1, 1)
+    """The most selective banding that finds a pair at the threshold with probability ``recall``.
+
+    Raises an error where ``max_hashes`` can't reach it.
+    """
+    best = None
     for rows in range(1, max_hashes + 1):
         agree = threshold**rows
         bands = 1 if agree >= 1 else math.ceil(math.log(1 - recall) / math.log1p(-agree))
         if bands * rows > max_hashes:
             break
         best = (bands, rows)
+    if best is None:
+        raise ValueError(f"a recall of {recall} at a similarity of {threshold} takes more than {max_hashes} hashes")
     return best
 
 
@@ -163,7 +168,8 @@ def link_similar(
                 F.col("first.bands").alias("bands"), "copies")
     )
     near = stored(_neighbourhoods(nodes))
-    chunks = near.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_NODES).cast("int").alias("chunks"))
+    size = F.greatest(F.count(F.lit(1)) / BLOCK_NODES, F.sum("grams") / BLOCK_GRAMS)
+    chunks = near.join(nodes.select("node", "grams"), "node").groupBy("root").agg(F.ceil(size).cast("int").alias("chunks"))
     blocks = (
         near.join(chunks, "root").join(nodes.drop("bands", "set_b", "grams"), "node")
         .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int"))

@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from altcredit.llm import exact_duplicates
@@ -15,6 +16,7 @@ from altcredit.llm.exact_duplicates import drop_copies, find_copies
 from altcredit.llm.groups import connected_groups
 from altcredit.llm.repeated_lines import remove_repeated_lines
 
+
 def test_copies_match_brute_force(table):
     texts = ["a b", "ab", " a\tb\n", "é x", "éx", "", None, " \n", "A b", "long " * 5000]
     rng = random.Random(3)
@@ -108,8 +110,8 @@ def test_similar_documents_match_brute_force(table, monkeypatch):
     for _ in rows:
         root = [min([root[i], *(root[j] for j in links[i])]) for i in range(len(rows))]
     expected = {d: (rows[root[i]][0], len(links[i])) for i, (d, _) in enumerate(rows)}
-    for block in (400, 7):  # also with groups that span many blocks
-        monkeypatch.setattr(near, "BLOCK_NODES", block)
+    for size, block in (("BLOCK_NODES", 400), ("BLOCK_NODES", 7), ("BLOCK_GRAMS", 900)):  # also with groups that span many blocks
+        monkeypatch.setattr(near, size, block)
         found = {r.doc_id: (r.class_id, r.links) for r in near.link_similar(table(rows)).collect()}
         assert found == expected
     kept = near.drop_similar(table(rows))
@@ -128,6 +130,8 @@ def test_banding_reaches_its_recall():
     for threshold in (0.5, 0.8, 0.95):
         bands, rows = near.bands_and_rows(threshold, 0.99)
         assert 1 - (1 - threshold**rows) ** bands >= 0.99 and bands * rows <= near.MAX_HASHES
+    with pytest.raises(ValueError):
+        near.bands_and_rows(0.01, 0.999)
 
 
 def test_groups_of_a_long_path(spark):
