@@ -50,6 +50,22 @@ LOWEST_CONFIDENCE = "Low"
 
 APPROVAL_CUTOFF = 500
 
+# What the bank offers to each score band.
+BAND_DECISIONS = {
+    "Excellent": "approve",
+    "Good": "standard_terms",
+    "Fair": "with_conditions",
+    "Needs Improvement": "micro_loan_only",
+    "Insufficient Data": "too_little_data",
+}
+# Reasons against an applicant that a decision names at most.
+DECISION_REASONS = 4
+
+# Savings ratio that borrowers are advised to reach, and the steps of the other advice.
+ADVISED_SAVINGS_RATIO = 0.15
+ADVISED_BILLS = 6
+ADVISED_MODULES = 3
+
 # Lesson modules recommended to each segment when awareness is low.
 SEGMENT_MODULES = {
     "salaried_urban": ("LIT_001", "LIT_006", "LIT_002"),
@@ -120,6 +136,9 @@ LOGISTIC_MAX_ITER = 100
 LOGISTIC_REG = 0.01
 GBT_ROUNDS = 100
 GBT_DEPTH = 5
+# Settings that the tuning job compares.
+TUNED_DEPTHS = (3, 4, 5)
+TUNED_ROUNDS = tuple(range(10, 101, 10))
 SEED = 42
 TEST_PERCENT = 20
 KMEANS_K = 5

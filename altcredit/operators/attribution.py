@@ -152,6 +152,8 @@ def explain(rows: DataFrame, inputs: list[str], table, spark: SparkSession) -> D
                 part = pdf.iloc[start:start + BLOCK_ROWS]
                 x = part[names].to_numpy(dtype="float64")
                 phi, _, base = shapley_block(x, tab, len(names))
+                # Equal users in different blocks may differ in the last bits, which must not turn a sign.
+                phi = np.round(phi, 12) + 0.0
                 yield pd.DataFrame({
                     "user_id": np.repeat(part["user_id"].to_numpy(dtype=object), len(names)),
                     "feature": np.tile(np.array(names, dtype=object), len(part)),

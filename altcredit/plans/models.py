@@ -36,11 +36,11 @@ def model_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.stored_features(spark, source_dir)
 
 
-def _model_path(spark: SparkSession, source_dir: str, name: str) -> str:
+def model_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{workspace(spark, source_dir)}/models/{name}/{_state(spark, source_dir).run_id}"
 
 
-def _append_metrics(spark: SparkSession, source_dir: str, stage: str, metrics: DataFrame, name_col: str) -> None:
+def append_metrics(spark: SparkSession, source_dir: str, stage: str, metrics: DataFrame, name_col: str) -> None:
     """Long metric rows of one stage of this run into the run-metrics table."""
     st = _state(spark, source_dir)
     value_cols = [c for c in metrics.columns if c != name_col]
@@ -76,9 +76,9 @@ def fit_components(spark: SparkSession, source_dir: str) -> dict:
         train = models.training_partitions(rows.filter(~F.col("is_test"))).persist()
         fitted = models.fit_component_models(train)
         for c, m in fitted.items():
-            m.write().overwrite().save(_model_path(spark, source_dir, f"component_{c}"))
+            m.write().overwrite().save(model_path(spark, source_dir, f"component_{c}"))
         metrics = models.component_metrics(spark, rows, fitted)
-        _append_metrics(spark, source_dir, "component", metrics, "component")
+        append_metrics(spark, source_dir, "component", metrics, "component")
         st.components, st.component_metrics = fitted, metrics
         train.unpersist()
         rows.unpersist()
@@ -90,8 +90,8 @@ def train_component_models(spark: SparkSession, source_dir: str) -> DataFrame:
     return _state(spark, source_dir).component_metrics
 
 
-def _points(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.component_points(model_features(spark, source_dir), fit_components(spark, source_dir))
+def _points(spark: SparkSession, source_dir: str, features: DataFrame | None = None) -> DataFrame:
+    return models.component_points(features or model_features(spark, source_dir), fit_components(spark, source_dir))
 
 
 def component_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def component_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
-def _segment_index(spark: SparkSession, source_dir: str):
+def segment_index(spark: SparkSession, source_dir: str):
     st = _state(spark, source_dir)
     if st.segment_index is None:
         st.segment_index = models.fit_segment_index(model_features(spark, source_dir))
@@ -109,11 +109,11 @@ def _segment_index(spark: SparkSession, source_dir: str):
 
 
 def index_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.segment_index_table(spark, model_features(spark, source_dir), _segment_index(spark, source_dir))
+    return models.segment_index_table(spark, model_features(spark, source_dir), segment_index(spark, source_dir))
 
 
-def _meta_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.meta_inputs(_points(spark, source_dir), _segment_index(spark, source_dir))
+def meta_rows(spark: SparkSession, source_dir: str, features: DataFrame | None = None) -> DataFrame:
+    return models.meta_inputs(_points(spark, source_dir, features), segment_index(spark, source_dir))
 
 
 def fit_meta(spark: SparkSession, source_dir: str) -> dict[str, GBTClassificationModel]:
@@ -121,17 +121,17 @@ def fit_meta(spark: SparkSession, source_dir: str) -> dict[str, GBTClassificatio
     st = _state(spark, source_dir)
     if not st.meta:
         labels = models.training_frame(model_features(spark, source_dir)).drop("default_flag")
-        rows = _meta_rows(spark, source_dir).join(labels, "user_id").persist()
+        rows = meta_rows(spark, source_dir).join(labels, "user_id").persist()
         train = models.training_partitions(rows.filter(~F.col("is_test"))).persist()
         fitted = models.fit_in_parallel({
             v: (lambda v=v: models.meta_classifier(v).fit(models.meta_assembler(v).transform(train)))
             for v in ("v1", "v2")
         })
         for variant, gbt in fitted.items():
-            gbt.write().overwrite().save(_model_path(spark, source_dir, f"meta_{variant}"))
+            gbt.write().overwrite().save(model_path(spark, source_dir, f"meta_{variant}"))
             st.meta[variant] = gbt
         st.meta_metrics = models.meta_metrics(spark, rows.filter(F.col("is_test")), st.meta)
-        _append_metrics(spark, source_dir, "meta", st.meta_metrics, "variant")
+        append_metrics(spark, source_dir, "meta", st.meta_metrics, "variant")
         train.unpersist()
         rows.unpersist()
     return st.meta
@@ -201,27 +201,30 @@ def compare_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
-def _blended(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = _meta_rows(spark, source_dir)
+def blended_scores(
+    spark: SparkSession, source_dir: str, features: DataFrame | None = None, also: tuple[str, ...] = ()
+) -> DataFrame:
+    """The final score of every feature row, by default of the stored ones; ``also`` names columns to pass on."""
+    rows = meta_rows(spark, source_dir, features)
     meta = fit_meta(spark, source_dir)
     with_p = models.meta_probability(rows, meta["v2"], "v2")
-    weighted = scoring.weighted_scores(with_p, {c: F.col(f"{c}_score") for c in config.COMPONENTS}, ("p_no_default",))
+    weighted = scoring.weighted_scores(with_p, {c: F.col(f"{c}_score") for c in config.COMPONENTS}, ("p_no_default", *also))
     refined, score = scoring.blend(F.col("weighted_score"), F.col("p_no_default"))
     return weighted.select(
         "user_id", "segment", "data_completeness", *POINT_COLUMNS, "weighted_score",
-        refined.cast("int").alias("refined_score"), score.cast("int").alias("score"),
+        refined.cast("int").alias("refined_score"), score.cast("int").alias("score"), *also,
     )
 
 
 def blend_score(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _blended(spark, source_dir).select("user_id", "weighted_score", "refined_score", "score")
+    return blended_scores(spark, source_dir).select("user_id", "weighted_score", "refined_score", "score")
 
 
 def score_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every borrower, replace the scores and component tables, add a history version."""
     run_time = F.lit(datetime.now(timezone.utc))
     out = workspace(spark, source_dir)
-    blended = _blended(spark, source_dir)
+    blended = blended_scores(spark, source_dir)
     scores = blended.select(
         "user_id", "score", score_band(F.col("score")).alias("score_band"),
         confidence_level(F.col("data_completeness")).alias("confidence"), *POINT_COLUMNS, "segment",
@@ -242,9 +245,9 @@ def score_users(spark: SparkSession, source_dir: str) -> DataFrame:
 def explain_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact path-dependent Shapley attribution of the v2 margin to each input."""
     gbt = fit_meta(spark, source_dir)["v2"]
-    nodes = attribution.read_tree_nodes(spark, _model_path(spark, source_dir, "meta_v2"))
+    nodes = attribution.read_tree_nodes(spark, model_path(spark, source_dir, "meta_v2"))
     table = attribution.leaf_table(nodes, gbt.treeWeights)
-    return attribution.explain(_meta_rows(spark, source_dir), models.META_V2_INPUTS, table, spark)
+    return attribution.explain(meta_rows(spark, source_dir), models.META_V2_INPUTS, table, spark)
 
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:

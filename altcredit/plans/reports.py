@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from altcredit.operators import features, reports, scoring
+from altcredit.operators import features, monitoring, reports, scoring
 from altcredit.operators.past_scores import past_scores
-from altcredit.plans.store import stored_features
+from altcredit.plans.features import features_from_clean
 from altcredit.plans.inputs import clean
+from altcredit.plans.store import stored_features
 from altcredit.sources.schemas import CLEANED_TABLES
-from altcredit.sources.tables import read_table, replaced, workspace, write_table
+from altcredit.sources.tables import read_raw_tables, read_table, replaced, workspace, write_table, write_tables
 
 
 def weighted_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,6 +89,31 @@ def approval_fairness(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approval_fairness(weighted_scores(spark, source_dir), clean(spark, source_dir, "user_profiles"))
 
 
+def literacy_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether borrowers who complete lessons default less than similar ones who don't."""
+    return monitoring.literacy_effect(clean(spark, source_dir, "user_profiles"), clean(spark, source_dir, "literacy_engagement"))
+
+
+#: The quarter that the models are held against, the next one, and its end.
+QUARTERS = (date(2025, 7, 1), date(2025, 10, 1), date(2026, 1, 1))
+
+
+def input_drift(spark: SparkSession, source_dir: str, quarters: tuple[date, date, date] = QUARTERS) -> DataFrame:
+    """How far each model input shifted from one period to the next.
+
+    Both feature tables are written first, so each period's events are read once.
+    """
+    raw = read_raw_tables(spark, source_dir, CLEANED_TABLES)
+    paths = [f"{workspace(spark, source_dir)}/period_features/{start}" for start in quarters[:2]]
+    tables = []
+    for start, end in zip(quarters, quarters[1:]):
+        known = monitoring.clean_period(raw, start, end)
+        known["upi_transactions"] = features.payment_activity(features.payment_measures(known["upi_transactions"]))
+        tables.append(features_from_clean(known))
+    write_tables(list(zip(tables, paths)))
+    return monitoring.input_drift(*(read_table(spark, path) for path in paths))
+
+
 #: The months whose scores the journey shows by default.
 MONTHS = [date(2025, m, 1) for m in range(8, 13)] + [date(2026, 1, 1)]
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the ten raw source tables.
+"""Declared schemas of the raw source tables.
 
 Inputs are read with these schemas, never inferred, so a source system that
 changes a type fails the load instead of silently changing results.
@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     DoubleType,
     FloatType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -74,9 +75,11 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("message_id", S), ("user_id", S), ("sent_at", TS), ("channel", S), ("text", S),
         ("lang_label", S), ("english_text", S), ("embedding", ArrayType(FloatType())),
     ),
+    "language_samples": _schema(("sample_id", LongType()), ("text", S), ("lang_label", S)),
 }
 
-RAW_TABLES = tuple(RAW_SCHEMAS)
+# The tables that the source systems deliver; language samples come from reviewers.
+RAW_TABLES = tuple(name for name in RAW_SCHEMAS if name != "language_samples")
 
 # The six raw tables that the cleaning layer reads, with each one's own row id.
 CLEANED_TABLES = {
