@@ -193,7 +193,8 @@ def amount_bucket(amount: Column) -> Column:
     )
 
 
-def _finish_transactions(kept: DataFrame) -> DataFrame:
+def finish_transactions(kept: DataFrame) -> DataFrame:
+    """Derived columns of clean payments (also used by the streaming job)."""
     t = parse_local_time(F.col("timestamp"))
     return kept.select(
         "txn_id", "user_id", "amount", "merchant_name", "merchant_category", "txn_type",
@@ -219,7 +220,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     a missing type and false for anything but ``credit`` (a reversal is
     neither credit nor debit); night is hours 0-5.
     """
-    return _finish_transactions(TRANSACTIONS.kept(raw))
+    return finish_transactions(TRANSACTIONS.kept(raw))
 
 
 # ------------------------------------------------------------------- bills

@@ -459,6 +459,23 @@ def feature_store(
     return wide.select(*cols)
 
 
+# Inputs that payments change, and the presence flag without which an input stays 0.
+PAYMENT_BASED_INPUTS = ["merchant_diversity_index", "p2p_vs_merchant_ratio", *STABILITY_INPUTS, "nighttime_txn_ratio"]
+NEEDED_FLAGS = {
+    "merchant_diversity_index": "has_upi_data", "p2p_vs_merchant_ratio": "has_upi_data", "nighttime_txn_ratio": "has_digital_data",
+}
+
+
+def with_payment_inputs(features: DataFrame, payments: DataFrame) -> DataFrame:
+    """Feature rows with all inputs that depend on payments taken anew from ``payments``."""
+    wide = features.drop(*PAYMENT_BASED_INPUTS)
+    for group in (debit_features(payments), stability_features(payments), night_ratio(payments)):
+        wide = wide.join(group, "user_id", "left")
+    found = {name: F.col(name).cast("double") for name in PAYMENT_BASED_INPUTS}
+    found |= {name: F.when(F.col(flag) == 1, found[name]) for name, flag in NEEDED_FLAGS.items()}
+    return wide.withColumns({name: F.coalesce(value, F.lit(0.0)) for name, value in found.items()})
+
+
 def completeness_distribution(features: DataFrame) -> DataFrame:
     """Users per data-confidence level of the feature table."""
     return features.groupBy(confidence_level(F.col("data_completeness")).alias("confidence")).agg(

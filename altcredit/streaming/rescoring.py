@@ -56,7 +56,7 @@ def write_starting_scores(scores: DataFrame, work_dir: str) -> None:
     ))
     stamp = F.lit(None).cast("timestamp")
     p = paths(work_dir)
-    write_version(_bucketed(changes.history_rows(base, stamp)), p["history"], 0, ("user_bucket",))
+    write_version(bucketed(changes.history_rows(base, stamp)), p["history"], 0, ("user_bucket",))
     hist = reports.score_histogram(base).withColumn("version", F.lit(0).cast("long"))
     write_table(hist, p["histogram"], partition_by=["version"])
     write_table(reports.portfolio_from_histogram(hist), p["portfolio"])
@@ -78,7 +78,7 @@ def user_bucket(user_id: Column) -> Column:
     return F.pmod(F.xxhash64(user_id), F.lit(USER_BUCKETS)).cast("int")
 
 
-def _bucketed(rows: DataFrame) -> DataFrame:
+def bucketed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("user_bucket", user_bucket(F.col("user_id")))
 
 
@@ -118,7 +118,7 @@ def update_recommendations(spark: SparkSession, work_dir: str, changed: DataFram
     rows = changed.select("user_id").join(recommended, "user_id", "left")
     others = _latest_recommendations(spark, work_dir, version).filter(F.col("user_bucket").isin(*buckets))
     rows = rows.unionByName(others.join(changed, "user_id", "left_anti").select(*rows.columns))
-    write_table(_bucketed(rows).repartition("user_bucket").withColumn("version", F.lit(version).cast("long")),
+    write_table(bucketed(rows).repartition("user_bucket").withColumn("version", F.lit(version).cast("long")),
                 paths(work_dir)["current_recommendations"], partition_by=["version", "user_bucket"])
 
 
@@ -155,7 +155,7 @@ def start_rescoring(stream: DataFrame, work_dir: str, available_now: bool = True
         hist = reports.update_histogram(latest_histogram(spark, work_dir, version - 1), before, changed).persist()
         stamp = F.lit(version).cast("long")
         run_together([
-            lambda: write_version(_bucketed(changes.history_rows(changed, committed)), p["history"], version, ("user_bucket",)),
+            lambda: write_version(bucketed(changes.history_rows(changed, committed)), p["history"], version, ("user_bucket",)),
             lambda: write_table(recs.withColumn("version", stamp), p["recommendations"], partition_by=["version"]),
             lambda: update_recommendations(spark, work_dir, changed, recs, version, touched["b"]),
             lambda: write_table(hist.withColumn("version", stamp), p["histogram"], partition_by=["version"]),
