@@ -19,7 +19,7 @@ from altcredit.plans.inputs import clean
 from altcredit.plans.reports import weighted_scores
 from altcredit.plans.store import state
 from altcredit.sources.history import changed_rows, latest_rows, newest_version, write_version
-from altcredit.sources.tables import exists, read_table, replaced, workspace, write_table
+from altcredit.sources.tables import exists, read_table, replaced, workspace, write_table, write_tables
 
 SNAPSHOT_CUTOFF = datetime(2025, 11, 1, tzinfo=timezone.utc)
 
@@ -32,8 +32,19 @@ def metrics_snapshots(spark: SparkSession, source_dir: str, cutoff: datetime = S
     return old, new
 
 
+def stored_snapshots(spark: SparkSession, source_dir: str, cutoff: datetime = SNAPSHOT_CUTOFF) -> list[DataFrame]:
+    """:func:`metrics_snapshots`, written once per session and then read."""
+    st = state(spark, source_dir)
+    if cutoff not in st.snapshots:
+        root = f"{workspace(spark, source_dir)}/engagement/{st.run_id}/{cutoff:%Y%m%dT%H%M%S}"
+        paths = [f"{root}/before", f"{root}/after"]
+        write_tables(list(zip(metrics_snapshots(spark, source_dir, cutoff), paths)))
+        st.snapshots[cutoff] = paths
+    return [read_table(spark, path) for path in st.snapshots[cutoff]]
+
+
 def table_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    old, new = metrics_snapshots(spark, source_dir)
+    old, new = stored_snapshots(spark, source_dir)
     return changes.table_changes(old, new, ["user_id"])
 
 
@@ -42,7 +53,7 @@ def changed_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _awareness(spark: SparkSession, source_dir: str) -> DataFrame:
-    old, new = metrics_snapshots(spark, source_dir)
+    old, new = stored_snapshots(spark, source_dir)
     users = changes.changed_users(changes.table_changes(old, new, ["user_id"]))
     return changes.rescore_awareness(new, users)
 

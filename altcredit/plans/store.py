@@ -31,6 +31,7 @@ class SessionState:
     meta_metrics: DataFrame | None = None
     language_model: object | None = None
     clusters: str | None = None
+    snapshots: dict[datetime, list[str]] = field(default_factory=dict)
 
 
 _STATES: dict[tuple[str, str], SessionState] = {}
