@@ -15,6 +15,10 @@ path, the products of their ``a`` with the remaining ones' ``b``.  Summed
 over leaves and trees (times the tree weights) this is the exact Shapley
 value of the ensemble margin, and ``base + sum = margin`` holds.
 
+A leaf's values depend on a row only through the set of inputs whose splits
+the row satisfies.  So they are worked out once per leaf and set, and a row
+adds up one entry per leaf.
+
 The tree table is bounded by the model (rounds x 2^(depth+1) nodes), so it
 is shipped to the tasks; users are streamed through ``mapInPandas`` in
 small NumPy blocks, never collected.
@@ -99,45 +103,47 @@ def leaf_table(nodes: pd.DataFrame, tree_weights, slots: int = config.GBT_DEPTH)
     return value, slot_feature, ratio, split_feature, split_threshold, split_left, split_slot
 
 
-def shapley_block(x: np.ndarray, table, n_inputs: int):
-    """(attributions (n, n_inputs), margin (n,), base) for a block of rows."""
-    value, slot_feature, ratio, split_feature, split_threshold, split_left, split_slot = table
-    n_leaves, m = slot_feature.shape
-    n = x.shape[0]
-    a = np.ones((n_leaves, m, n))
-    rows = np.arange(n_leaves)
-    for j in range(split_feature.shape[1]):
-        used = split_feature[:, j] >= 0
-        if not used.any():
-            continue
-        f = np.where(used, split_feature[:, j], 0)
-        goes_left = x[:, f].T <= split_threshold[:, j][:, None]
-        ok = np.where(split_left[:, j][:, None], goes_left, ~goes_left)
-        ok = np.where(used[:, None], ok, True)
-        a[rows, split_slot[:, j], :] *= ok
-    b = ratio[:, :, None]
-    weights = np.array([factorial(s) * factorial(m - s - 1) / factorial(m) for s in range(m)])
-    out = np.zeros((n, n_inputs))
+def leaf_shares(table, n_inputs: int) -> np.ndarray:
+    """What each leaf adds to every attribution and, last, to the margin, by the inputs whose splits a row satisfies.
+
+    Shape ``(L, 2^m, n_inputs + 1)`` for at most ``m`` inputs on a path; bit
+    ``s`` of the second index stands for the leaf's slot ``s``.  The tree path
+    and the number of inputs bound ``m``, so the table is as small as the model.
+    """
+    value, slot_feature, ratio = table[:3]
+    m = max(int((slot_feature >= 0).sum(axis=1).max()), 1)
+    a = ((np.arange(2 ** m) >> np.arange(m)[:, None]) & 1).astype("float64")[None]
+    b = ratio[:, :m, None]
+    leaves = np.arange(len(value))
+    weights = [factorial(s) * factorial(m - s - 1) / factorial(m) for s in range(m)]
+    shares = np.zeros((len(value), 2 ** m, n_inputs + 1))
     for i in range(m):
-        coef = [np.ones((n_leaves, n))]
+        coef = [np.ones((len(value), 2 ** m))]
         for j in range(m):
             if j == i:
                 continue
-            aj, bj = a[:, j, :], b[:, j, :]
-            nxt = [coef[0] * bj]
-            for s in range(1, len(coef)):
-                nxt.append(coef[s] * bj + coef[s - 1] * aj)
-            nxt.append(coef[-1] * aj)
-            coef = nxt
+            aj, bj = a[:, j], b[:, j]
+            coef = [coef[0] * bj, *(coef[s] * bj + coef[s - 1] * aj for s in range(1, len(coef))), coef[-1] * aj]
         mix = sum(w * c for w, c in zip(weights, coef))
-        contrib = value[:, None] * (a[:, i, :] - b[:, i, :]) * mix
-        onehot = np.zeros((n_leaves, n_inputs))
         present = slot_feature[:, i] >= 0
-        onehot[rows[present], slot_feature[present, i]] = 1.0
-        out += contrib.T @ onehot
-    margin = (value[:, None] * a.prod(axis=1)).sum(axis=0)
-    base = float((value * ratio.prod(axis=1)).sum())
-    return out, margin, base
+        shares[leaves[present], :, slot_feature[present, i]] = (value[:, None] * (a[:, i] - b[:, i]) * mix)[present]
+    shares[:, -1, -1] = value
+    return shares
+
+
+def shapley_block(x: np.ndarray, table, shares: np.ndarray):
+    """(attributions (n, n_inputs), margin (n,), base) for a block of rows, from :func:`leaf_shares`."""
+    value, _, ratio, split_feature, split_threshold, split_left, split_slot = table
+    n_leaves, cases, width = shares.shape
+    columns = np.ascontiguousarray(x.T)
+    case = np.full((n_leaves, len(x)), cases - 1, dtype=np.int32)
+    for f, threshold, left, slot in zip(split_feature.T, split_threshold.T, split_left.T, split_slot.T):
+        fails = ((columns[f] <= threshold[:, None]) != left[:, None]) & (f >= 0)[:, None]
+        case &= ~(fails * (1 << slot).astype(np.int32)[:, None])
+    total = np.zeros((len(x), width))
+    for share, known in zip(shares, case):
+        total += share[known]
+    return total[:, :-1], total[:, -1], float((value * ratio.prod(axis=1)).sum())
 
 
 def explain(rows: DataFrame, inputs: list[str], table, spark: SparkSession) -> DataFrame:
@@ -147,11 +153,12 @@ def explain(rows: DataFrame, inputs: list[str], table, spark: SparkSession) -> D
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tab = shipped.value
+        shares = leaf_shares(tab, len(names))
         for pdf in batches:
             for start in range(0, len(pdf), BLOCK_ROWS):
                 part = pdf.iloc[start:start + BLOCK_ROWS]
                 x = part[names].to_numpy(dtype="float64")
-                phi, _, base = shapley_block(x, tab, len(names))
+                phi, _, base = shapley_block(x, tab, shares)
                 # Equal users in different blocks may differ in the last bits, which must not turn a sign.
                 phi = np.round(phi, 12) + 0.0
                 yield pd.DataFrame({

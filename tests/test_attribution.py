@@ -76,6 +76,18 @@ def test_shapley_matches_enumeration_and_margin(spark):
         assert abs(sums.loc[f"u{i}", "base"] - base) < 1e-9
 
 
+def test_leaf_values_are_worked_out_before_any_row():
+    # One split: a quarter of the training rows went left to 2, the others right to -2.
+    nodes = pd.DataFrame(
+        [(0, 0, 0.0, 4.0, 1, 2, 1, 1.0, -1), (0, 1, 2.0, 1.0, -1, -1, -1, 0.0, -1), (0, 2, -2.0, 3.0, -1, -1, -1, 0.0, -1)],
+        columns=["treeID", "id", "prediction", "cover", "left", "right", "feature", "threshold", "categories"])
+    table = attribution.leaf_table(nodes, [1.0])
+    shares = attribution.leaf_shares(table, 2)
+    assert shares.shape == (2, 2, 3)
+    phi, margin, base = attribution.shapley_block(np.array([[9.0, 0.0], [9.0, 5.0]]), table, shares)
+    assert phi.tolist() == [[0.0, 3.0], [0.0, -1.0]] and margin.tolist() == [2.0, -2.0] and base == -1.0
+
+
 def test_importance_and_top_factors(spark):
     rows = [("u1", "a", 0.5, 0.0), ("u1", "b", -0.7, 0.0), ("u1", "c", 0.5, 0.0),
             ("u2", "a", -0.1, 0.0), ("u2", "b", 0.1, 0.0), ("u2", "c", 0.0, 0.0)]
