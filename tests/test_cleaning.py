@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from altcredit.operators import cleaning
 from altcredit.sources.schemas import CLEANED_TABLES
-from altcredit.sources.tables import read_raw
+from altcredit.sources.tables import read_raw, replaced
 
 
 def test_kept_plus_rejected_is_every_raw_row(spark, odd):
@@ -50,3 +50,24 @@ def test_conflicting_profiles_are_dropped(spark, odd):
     ambiguous = {r.user_id for r in distinct_rows.filter("count > 1").collect()}
     kept = {r.user_id for r in cleaned.collect()}
     assert not (ambiguous & kept)
+
+
+def test_rows_without_repeats_are_not_shuffled(spark, odd, tmp_path):
+    raw, rule = read_raw(spark, odd, "upi_transactions"), cleaning.TRANSACTIONS
+    marks = replaced(rule.repeated(raw), f"{tmp_path}/marks")
+    kept = rule.kept(raw, marks, replaced(rule.settle(raw, marks), f"{tmp_path}/settled"))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    ids, expected = kept.select("txn_id", "received_at"), rule.kept(raw).select("txn_id", "received_at")
+    assert ids.exceptAll(expected).isEmpty() and expected.exceptAll(ids).isEmpty()
+
+
+def test_single_rows_survive_being_taken_for_repeats(spark):
+    # Made-up payments; the second one never got a time of arrival.
+    raw = spark.createDataFrame(
+        [("T1", "U1", 50.0, datetime(2025, 7, 1)), ("T2", "U1", 60.0, None)],
+        "txn_id string, user_id string, amount double, received_at timestamp",
+    ).selectExpr("*", *(f"'x' AS {c}" for c in ("merchant_name", "merchant_category", "txn_type", "timestamp")), "false AS is_p2p")
+    rule = cleaning.TRANSACTIONS
+    everything = rule.usable(raw).select(rule._mark().alias("mark"))
+    assert {(r.txn_id, r.amount) for r in rule.kept(raw, everything).collect()} == {("T1", 50.0), ("T2", 60.0)}
+    assert rule.rejected(raw, rule.settle(raw, everything)).isEmpty()
