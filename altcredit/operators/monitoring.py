@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,19 @@ from altcredit.operators.features import MODEL_INPUTS
 EMPTY_SHARE = 0.0001
 
 
-def clean_period(raw: dict[str, DataFrame], start: date, end: date) -> dict[str, DataFrame]:
+def clean_each(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: CLEANERS[name](table) for name, table in raw.items()}
+
+
+def clean_period(
+    raw: dict[str, DataFrame], start: date, end: date, cleaned: Callable[[dict], dict[str, DataFrame]] = clean_each
+) -> dict[str, DataFrame]:
     """The clean tables from what happened from ``start`` to before ``end`` (00:00 UTC).
 
     Payments and lessons count by arrival, sessions by their own time and
     bills by due date, unpaid if the payment came later; rows without that
-    date are left out.  Profiles and land records count in full.
+    date are left out.  Profiles and land records count in full.  ``cleaned``
+    turns the period's raw tables into clean ones.
     """
     first, last = (F.lit(datetime(d.year, d.month, d.day, tzinfo=timezone.utc)) for d in (start, end))
     raw = dict(raw)
@@ -30,7 +38,7 @@ def clean_period(raw: dict[str, DataFrame], start: date, end: date) -> dict[str,
     due = parse_day("due_date")
     raw["bill_payments"] = raw["bill_payments"].filter((due >= F.lit(start)) & (due < F.lit(end))).withColumn(
         "payment_date", F.when(parse_day("payment_date") < F.lit(end), F.col("payment_date")))
-    clean = {name: CLEANERS[name](table) for name, table in raw.items()}
+    clean = cleaned(raw)
     clean["device_logs"] = clean["device_logs"].filter((F.col("log_ts") >= first) & (F.col("log_ts") < last))
     return clean
 

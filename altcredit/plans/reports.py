@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from altcredit.operators import features, monitoring, reports, scoring
 from altcredit.operators.past_scores import past_scores
+from altcredit.plans.batch import clean_tables
 from altcredit.plans.features import features_from_clean
 from altcredit.plans.inputs import clean
 from altcredit.plans.store import stored_features
@@ -101,14 +102,16 @@ QUARTERS = (date(2025, 7, 1), date(2025, 10, 1), date(2026, 1, 1))
 def input_drift(spark: SparkSession, source_dir: str, quarters: tuple[date, date, date] = QUARTERS) -> DataFrame:
     """How far each model input shifted from one period to the next.
 
-    Both feature tables are written first, so each period's events are read once.
+    Each period's summed payments and features are stored, so its payments are cleaned once.
     """
     raw = read_raw_tables(spark, source_dir, CLEANED_TABLES)
     paths = [f"{workspace(spark, source_dir)}/period_features/{start}" for start in quarters[:2]]
     tables = []
     for start, end in zip(quarters, quarters[1:]):
-        known = monitoring.clean_period(raw, start, end)
-        known["upi_transactions"] = features.payment_activity(features.payment_measures(known["upi_transactions"]))
+        parts = f"{workspace(spark, source_dir)}/period_parts/{start}"
+        known = monitoring.clean_period(raw, start, end, lambda tables: clean_tables(spark, tables, f"{parts}/repeats")[0])
+        payments = features.payment_activity(features.payment_measures(known["upi_transactions"]))
+        known["upi_transactions"] = replaced(payments, f"{parts}/payment_activity")
         tables.append(features_from_clean(known))
     write_tables(list(zip(tables, paths)))
     return monitoring.input_drift(*(read_table(spark, path) for path in paths))

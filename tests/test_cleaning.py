@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from altcredit.operators import cleaning
+from altcredit.plans.batch import clean_tables
 from altcredit.sources.schemas import CLEANED_TABLES
 from altcredit.sources.tables import read_raw, replaced
 
@@ -71,3 +72,11 @@ def test_single_rows_survive_being_taken_for_repeats(spark):
     everything = rule.usable(raw).select(rule._mark().alias("mark"))
     assert {(r.txn_id, r.amount) for r in rule.kept(raw, everything).collect()} == {("T1", 50.0), ("T2", 60.0)}
     assert rule.rejected(raw, rule.settle(raw, everything)).isEmpty()
+
+
+def test_stored_repeats_spare_every_table_a_shuffle(spark, odd, tmp_path):
+    raw = {n: read_raw(spark, odd, n) for n in ("bill_payments", "device_logs")}
+    clean, _ = clean_tables(spark, raw, str(tmp_path))
+    for name, table in clean.items():
+        assert "hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString(), name
+        assert table.count() == cleaning.CLEANERS[name](raw[name]).count(), name
