@@ -80,3 +80,15 @@ def test_stored_repeats_spare_every_table_a_shuffle(spark, odd, tmp_path):
     for name, table in clean.items():
         assert "hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString(), name
         assert table.count() == cleaning.CLEANERS[name](raw[name]).count(), name
+
+
+def test_few_repeats_are_sent_to_every_task_whatever_spark_takes_for_small(spark, odd, tmp_path):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    try:
+        clean, _ = clean_tables(spark, {"device_logs": read_raw(spark, odd, "device_logs")}, str(tmp_path))
+        plan = clean["device_logs"]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
