@@ -4,8 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from altcredit.operators.features import FLAGS, MODEL_INPUTS
+from altcredit.operators.features import FLAGS, MODEL_INPUTS, PAYMENT_MEASURES
+from altcredit.sources.history import write_version
 from altcredit.sources.schemas import RAW_SCHEMAS
+from altcredit.sources.tables import read_table
 from altcredit.streaming import payments
 
 
@@ -35,3 +37,16 @@ def test_first_delivery_counts_once(spark, tmp_path):
     assert (a.savings_ratio, a.expense_to_income_ratio, a.income_diversification, a.p2p_vs_merchant_ratio) == (0.6, 0.4, 1.0, 1.0)
     assert a.nighttime_txn_ratio == 0.0  # counts only for users with app sessions
     assert (b.savings_ratio, b.income_diversification, b.financial_stability_score) == (0.0, 0.0, 0)
+    stored = read_table(spark, payments.paths(work)["payment_sums"]).filter("user_id = 'a'")
+    assert [tuple(r) for r in stored.groupBy("version").agg(F.sum("payments")).sort("version").collect()] == [(1, 1), (3, 1)]
+
+
+def test_sums_of_added_payments(spark, tmp_path):
+    path = str(tmp_path / "sums")
+    for version in range(1, 6):
+        added = spark.createDataFrame([("a", version)], "user_id string, year int").selectExpr(
+            "user_id", "year % 2 AS year", "1 AS month", "'food' AS merchant_category", "CAST(NULL AS string) AS payer",
+            *(f"CAST(year AS decimal(28,2)) AS {m}" for m in PAYMENT_MEASURES), "0 AS user_bucket")
+        write_version(added, path, version, payments.BUCKET, every=2, state=payments.summed)
+    for version, want in ((3, {0: 2, 1: 4}), (4, {0: 6, 1: 4}), (5, {0: 6, 1: 9})):
+        assert {r.year: r.inflow for r in payments.summed(read_table(spark, path), version).collect()} == want
